@@ -127,8 +127,10 @@ def _verdict(e: Expectation, element: Column, missing: Column, unexpected: Colum
     )
 
 
-def evaluate(df: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """Verdict rows for ``expectations`` on ``df``, in the order given."""
+def evaluate(df: DataFrame, expectations: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
+    """Verdict rows for ``expectations`` on ``df`` - or on every group of ``by``, in one pass -
+    ordered by group and then as given."""
+    by = list(by)
     row_level = [(i, e) for i, e in enumerate(expectations) if e.expectation_type != UNIQUE]
     unique = [(i, e) for i, e in enumerate(expectations) if e.expectation_type == UNIQUE]
     parts = []
@@ -137,34 +139,33 @@ def evaluate(df: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
         for i, e in row_level:
             aggs.append(F.count_if(F.col(e.column).isNull()).alias(f"m{i}"))
             aggs.append(F.count_if(_unexpected(e)).alias(f"u{i}"))
-        stats = df.agg(*aggs)
+        stats = df.groupBy(*by).agg(*aggs)
         verdicts = [
             F.struct(F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col(f"m{i}"), F.col(f"u{i}")).alias("v"))
             for i, e in row_level
         ]
-        parts.append(stats.select(F.inline(F.array(*verdicts))))
+        parts.append(stats.select(*by, F.inline(F.array(*verdicts))))
     for i, e in unique:
-        counts = df.groupBy(F.col(e.column).alias("k")).agg(F.count(F.lit(1)).alias("c"))
-        stats = counts.agg(
-            F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
-            F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("c"))), F.lit(0)).alias("m"),
-            F.coalesce(F.sum(F.when(F.col("k").isNotNull() & (F.col("c") > 1), F.col("c"))), F.lit(0)).alias("u"),
+        counts = df.groupBy(*by, F.col(e.column).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
+        stats = counts.groupBy(*by).agg(
+            F.coalesce(F.sum("__c"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__c"))), F.lit(0)).alias("m"),
+            F.coalesce(F.sum(F.when(F.col("__k").isNotNull() & (F.col("__c") > 1), F.col("__c"))), F.lit(0)).alias("u"),
         )
         parts.append(
-            stats.select(
-                F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col("m"), F.col("u")).alias("v")
-            )
+            stats.select(*by, F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col("m"), F.col("u")).alias("v"))
         )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    return result.select("pos", "v.*").orderBy("pos").drop("pos")
+    return result.select(*by, "pos", "v.*").orderBy(*by, "pos").drop("pos")
 
 
-def validate_suite(df: DataFrame, suite: Suite = ORDERS_SUITE) -> DataFrame:
-    """One verdict row per expectation of ``suite`` plus ``suite_success`` on every row."""
-    verdicts = evaluate(df, suite.expectations)
-    overall = Window.partitionBy(F.lit(suite.name))
+def validate_suite(df: DataFrame, suite: Suite = ORDERS_SUITE, by: Sequence[str] = ()) -> DataFrame:
+    """One verdict row per expectation of ``suite`` (per group of ``by``) plus ``suite_success``
+    on every row: true when all of the group's expectations succeed."""
+    verdicts = evaluate(df, suite.expectations, by)
+    overall = Window.partitionBy(*[F.col(c) for c in by]) if by else Window.partitionBy(F.lit(suite.name))
     return verdicts.withColumn("suite_success", F.min(F.col("success").cast("int")).over(overall) == 1)
 
 
@@ -174,3 +175,26 @@ def validate_partition(df: DataFrame, ds: str, suite: Suite = ORDERS_SUITE, ds_c
     day = df.where(F.col(ds_column) == F.lit(ds))
     verdicts = validate_suite(day, suite)
     return verdicts.select(F.lit(run_prefix + ds).alias("run_name"), *verdicts.columns)
+
+
+def validate_partitions(df: DataFrame, suite: Suite = ORDERS_SUITE, ds_column: str = "ds",
+                        run_prefix: str = "fact_orders_validation_") -> DataFrame:
+    """``validate_partition`` for every day present, evaluated in one pass over the table."""
+    verdicts = validate_suite(df, suite, by=[ds_column])
+    return verdicts.select(
+        F.concat(F.lit(run_prefix), F.col(ds_column)).alias("run_name"),
+        *[c for c in verdicts.columns if c != ds_column],
+    )
+
+
+def summarize_runs(history: DataFrame, suite_name: str = "orders_suite") -> DataFrame:
+    """Per suite and run: expectations evaluated, passed and failed, and the run's verdict."""
+    return history.groupBy(
+        F.coalesce(F.col("suite_name"), F.lit(suite_name)).alias("suite_name") if "suite_name" in history.columns
+        else F.lit(suite_name).alias("suite_name"),
+        "run_name",
+    ).agg(
+        F.count(F.lit(1)).alias("evaluated"),
+        F.count_if(F.col("success")).alias("successful"),
+        F.count_if(~F.col("success")).alias("failed"),
+    ).withColumn("success", F.col("failed") == 0)

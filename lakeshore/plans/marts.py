@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore import session
-from lakeshore.operators import marts
+from lakeshore.operators import incremental, marts
+from lakeshore.sources import lake
 from lakeshore.sources.tables import read_table
 
 
@@ -71,6 +75,72 @@ def customer_snapshot_scd2(spark: SparkSession, root: str) -> DataFrame:
     return marts.customer_snapshot_scd2(read_table(spark, root, "raw_customers"))
 
 
+
+def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order facts maintained by merging each raw load batch (by ``_etl_loaded_at``) into a
+    persistent table, the latest version of every order winning."""
+    session.configure(spark)
+    raw = read_table(spark, root, "raw_orders")
+    target = f"{session.work_dir(spark, 'incremental_fct_orders')}/deltas"
+    incremental.merge_batches(
+        raw.withColumn("__batch", F.date_format("_etl_loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
+        target, "order_id", marts.ORDER_VERSION_ORDER, "__batch", marts.RAW_ORDER_COLUMNS,
+    )
+    current = incremental.read_merged(spark, target, raw.schema, "order_id", marts.ORDER_VERSION_ORDER)
+    return marts.fct_orders(marts.stg_orders(current))
+
+
+#: Models of the order and customer marts: name, layer and how each is published.
+MODELS = (
+    ("stg_orders", "staging", "view"),
+    ("stg_customers", "staging", "view"),
+    ("fct_orders", "marts", "table"),
+    ("dim_customers", "marts", "table"),
+)
+
+
+def publish_models(spark: SparkSession, root: str, location: str, suffix: str = "") -> dict[str, str]:
+    """Publish the four models - staging as views, marts rebuilt as tables under ``location`` -
+    each built from the published objects it depends on. Returns model name to catalog name."""
+    names = {m: f"{m}{suffix}" for m, _, _ in MODELS}
+    staged_orders = marts.stg_orders(read_table(spark, root, "raw_orders"))
+    staged_customers = marts.stg_customers(read_table(spark, root, "raw_customers"))
+    lake.materialize(spark, staged_orders, names["stg_orders"], "staging")
+    lake.materialize(spark, staged_customers, names["stg_customers"], "staging")
+    lake.materialize(spark, marts.fct_orders(spark.table(names["stg_orders"])), names["fct_orders"], "marts",
+                     f"{location}/fct_orders")
+    lake.materialize(
+        spark,
+        marts.dim_customers(spark.table(names["stg_customers"]), spark.table(names["stg_orders"])),
+        names["dim_customers"], "marts", f"{location}/dim_customers",
+    )
+    return names
+
+
+def materialize_model(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every model by its layer and report the rows read back from each."""
+    session.configure(spark)
+    suffix = "_" + uuid.uuid4().hex[:8]
+    names = publish_models(spark, root, session.work_dir(spark, "marts"), suffix)
+    rows = [(m, layer, kind, spark.table(names[m]).count()) for m, layer, kind in MODELS]
+    return spark.createDataFrame(rows, "model string, layer string, materialization string, row_count bigint")
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped transitively by shared normalized email."""
+    session.configure(spark)
+    customers = read_table(spark, root, "raw_customers").where(F.col("customer_id").isNotNull())
+    email = F.lower(F.trim(F.col("email")))
+    links = customers.select("customer_id", F.when(email != "", email).alias("email_key"))
+    labels = incremental.connected_components(
+        links, "customer_id", "email_key", nodes=customers.select("customer_id")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        "customer_id", F.col("component").alias("cluster_id"), "cluster_size"
+    )
+
+
 # Reference SQL over the raw tables, for checking the queries above on another engine. --------
 
 STG_ORDERS_SQL = """
@@ -158,3 +228,14 @@ FROM starts
 WINDOW v AS (PARTITION BY customer_id ORDER BY updated_at, email NULLS FIRST,
              first_name NULLS FIRST, last_name NULLS FIRST)
 """
+
+INCREMENTAL_FCT_ORDERS_SQL = f"""
+WITH latest AS ({DEDUP_RAW_ORDERS_SQL}), stg_orders AS (
+    SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, status,
+           CAST(amount AS DECIMAL(10,2)) AS amount FROM latest)
+SELECT order_id, customer_id, order_date, status, amount,
+       CAST(date_trunc('month', order_date) AS TIMESTAMP) AS order_month,
+       CASE WHEN amount > 1000 THEN 'high_value' WHEN amount > 500 THEN 'medium_value'
+            ELSE 'low_value' END AS order_tier
+FROM stg_orders
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import session
-from lakeshore.operators import checks, expectations, marts, profiling
+from lakeshore.operators import checks, expectations, marts, metrics, profiling
 from lakeshore.plans import DEFAULT_AS_OF
 from lakeshore.sources.tables import read_table
 
@@ -410,3 +410,29 @@ WHERE s.hour >= TIMESTAMP '2026-03-02 00:00:00'
   AND abs(s.record_count - b.baseline_mean) > 3 * b.baseline_std
 """
 
+
+
+# Validation history and metric points --------------------------------------------------------
+
+
+def record_validations(spark: SparkSession, verdicts: DataFrame, history: str,
+                       suite_name: str = "orders_suite") -> None:
+    """Append validation result rows to the history store, which keeps every run."""
+    verdicts.withColumn("suite_name", F.lit(suite_name)).withColumn(
+        "recorded_at", F.current_timestamp().cast("timestamp_ntz")
+    ).write.mode("append").parquet(history)
+
+
+def validation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every landing day, append each run to the history, summarise per run."""
+    history = f"{session.work_dir(spark, 'validations')}/history"
+    runs = expectations.validate_partitions(_landed(spark, root), expectations.ORDERS_SUITE)
+    record_validations(spark, runs, history)
+    return expectations.summarize_runs(spark.read.parquet(history))
+
+
+def quality_metric_points(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """FailedTests and StaleData points from the orders suite and table freshness."""
+    verdicts = expectations.validate_suite(_landed(spark, root), expectations.ORDERS_SUITE)
+    freshness = profiling.table_freshness(read_table(spark, root, "data_freshness_log"), as_of, 4)
+    return metrics.quality_metric_points(verdicts, freshness, as_of)
