@@ -9,10 +9,10 @@ import inspect
 
 import pytest
 
-from lakeshore.plans import marts, monitoring, quality
+from lakeshore.plans import lake, marts, monitoring, quality
 from tests.compare import assert_same
 
-MODULES = (marts, monitoring, quality)
+MODULES = (lake, marts, monitoring, quality)
 
 
 def _cases():
