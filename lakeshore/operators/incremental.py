@@ -1,9 +1,9 @@
 """Incremental merges by key where the latest version wins, and connected components.
 
-``merge_batches`` upserts load batches into a persistent table stored as one delta folder per
-batch (merge on read): a batch rewrites only its own folder, so a rerun changes nothing and the
-order in which batches arrive does not matter, because reading keeps the greatest version per
-key with a map-side-combined ``max``.
+``merge_batches`` upserts load batches into a persistent table stored as delta folders (merge on
+read): a merge writes only its own folder, so a rerun changes nothing and the order in which
+batches arrive does not matter, because reading keeps the greatest version per key with a
+map-side-combined ``max``.
 
 ``connected_components`` labels the components of a bipartite entity-attribute graph by
 iterated minimum-label propagation; every iteration is a pair of distributed aggregates and
@@ -12,6 +12,7 @@ joins, and the labels are checkpointed to shared storage to keep the lineage sho
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,41 +24,27 @@ from lakeshore.operators.marts import latest_version
 
 
 def merge_batches(batches: DataFrame, target: str, key: str, order_cols: Sequence[str], batch_col: str,
-                  columns: Sequence[str] | None = None) -> None:
-    """Upsert every load batch present in ``batches`` into ``target``.
+                  columns: Sequence[str] | None = None) -> str:
+    """Upsert the load batches in ``batches`` into the table at ``target``; returns the delta id.
 
-    Each batch is reduced to its latest version per key and written as that batch's own
-    partition of ``target`` (dynamic partition overwrite). Rows whose key is NULL are dropped.
+    The batches are reduced to the latest version per key and written as one delta folder whose
+    name is derived from the batches it holds (first and last batch and row count), so running
+    the same batches again overwrites the same folder. Rows whose key is NULL are dropped.
     """
     columns = list(columns or [c for c in batches.columns if c != batch_col])
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(c) for c in columns if c not in order_cols and c != key])
-    reduced = (
-        batches.where(F.col(key).isNotNull())
-        .groupBy(F.col(batch_col).alias("load_batch"), key)
-        .agg(F.max(packed).alias("v"))
-        .select(
-            "load_batch",
-            key,
-            *[
-                (F.col(f"v.o{list(order_cols).index(c)}") if c in order_cols else F.col(f"v.{c}")).alias(c)
-                for c in columns
-                if c != key
-            ],
-        )
-    )
-    (
-        reduced.repartitionByRange("load_batch", key)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_batch")
-        .parquet(target)
-    )
+    span = batches.agg(
+        F.min(batch_col).cast("string").alias("lo"), F.max(batch_col).cast("string").alias("hi"),
+        F.count(F.lit(1)).alias("n"), F.count(batch_col).alias("loaded"),
+    ).first()
+    delta_id = hashlib.sha1(f"{span.lo}|{span.hi}|{span.n}|{span.loaded}".encode()).hexdigest()[:16]
+    reduced = latest_version(batches, key, order_cols, columns)
+    reduced.write.mode("overwrite").parquet(f"{target.rstrip('/')}/delta={delta_id}")
+    return delta_id
 
 
 def read_merged(spark: SparkSession, target: str, schema: StructType, key: str, order_cols: Sequence[str]) -> DataFrame:
-    """The merged table: per key, the greatest version over every batch written so far."""
-    full = StructType(list(schema.fields)).add("load_batch", "string")
+    """The merged table: per key, the greatest version over every delta written so far."""
+    full = StructType(list(schema.fields)).add("delta", "string")
     deltas = spark.read.schema(full).parquet(target)
     return latest_version(deltas, key, order_cols, [f.name for f in schema.fields])
 

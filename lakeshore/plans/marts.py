@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,16 +77,27 @@ def customer_snapshot_scd2(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-def incremental_fct_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Order facts maintained by merging each raw load batch (by ``_etl_loaded_at``) into a
-    persistent table, the latest version of every order winning."""
+def incremental_fct_orders(spark: SparkSession, root: str,
+                           cutoffs: tuple = (dt.datetime(2026, 1, 1), dt.datetime(2026, 3, 1))) -> DataFrame:
+    """Order facts maintained incrementally: raw load batches (by ``_etl_loaded_at``, NULL first)
+    are merged run by run into a persistent table, the latest version of every order winning.
+
+    Each run takes the batches loaded before the next cutoff (the last run takes the rest), as
+    consecutive scheduled runs would.
+    """
     session.configure(spark)
     raw = read_table(spark, root, "raw_orders")
     target = f"{session.work_dir(spark, 'incremental_fct_orders')}/deltas"
-    incremental.merge_batches(
-        raw.withColumn("__batch", F.date_format("_etl_loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        target, "order_id", marts.ORDER_VERSION_ORDER, "__batch", marts.RAW_ORDER_COLUMNS,
-    )
+    loaded = F.col("_etl_loaded_at")
+    bounds = [None, *cutoffs, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = loaded.isNull() if lo is None else loaded >= F.lit(lo).cast("timestamp_ntz")
+        if lo is None and hi is not None:
+            cond = cond | (loaded < F.lit(hi).cast("timestamp_ntz"))
+        elif hi is not None:
+            cond = cond & (loaded < F.lit(hi).cast("timestamp_ntz"))
+        incremental.merge_batches(raw.where(cond), target, "order_id", marts.ORDER_VERSION_ORDER,
+                                  "_etl_loaded_at", marts.RAW_ORDER_COLUMNS)
     current = incremental.read_merged(spark, target, raw.schema, "order_id", marts.ORDER_VERSION_ORDER)
     return marts.fct_orders(marts.stg_orders(current))
 
