@@ -10,9 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.operators.windows import keyed_row_window
+
 #: Allowed order lifecycle moves: from a state, the states that may follow it.
 ALLOWED_TRANSITIONS = {
     "pending": ("processing", "cancelled"),
@@ -93,20 +95,23 @@ def check_status_transitions(
     key: str = "id",
     tiebreak: Sequence[str] = (),
     allowed: dict | None = None,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """Rows whose move from the previous status breaks the lifecycle, plus ``previous_status``.
 
     Within a key, rows are ordered by the timestamp and then the tie-break columns. Only moves
-    out of a state listed in ``allowed`` are judged; comparisons are exact. The window is
-    partitioned by the entity key (one order's history), which stays small per key.
+    out of a state listed in ``allowed`` are judged; comparisons are exact. The previous row
+    comes from a keyed window that splits any key holding more than ``hot_rows`` rows.
     """
     allowed = allowed or ALLOWED_TRANSITIONS
-    w = Window.partitionBy(key).orderBy(
-        F.col(timestamp_column).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]
-    )
+    order = [F.col(timestamp_column).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
     prev = F.col("previous_status")
     status = F.col(status_column)
     broken = F.lit(False)
     for state, nxt in allowed.items():
         broken = broken | ((prev == F.lit(state)) & ~status.isin(list(nxt)))
-    return df.withColumn("previous_status", F.lag(status).over(w)).where(broken)
+    with_prev = keyed_row_window(
+        df, [key], order, F.date_trunc("day", F.col(timestamp_column)),
+        lambda w: {"previous_status": F.lag(status).over(w)}, lookback=1, hot_rows=hot_rows, nulls_first=False,
+    )
+    return with_prev.where(broken)

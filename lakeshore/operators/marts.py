@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions import month_start
+from lakeshore.operators.windows import keyed_row_window
 
 #: Order tiers: above the first bound is high value, above the second medium, otherwise low.
 HIGH_VALUE_ABOVE = 1000
@@ -171,34 +172,36 @@ def current_order_status(status_log: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshot_scd2(raw_customers: DataFrame) -> DataFrame:
+def customer_snapshot_scd2(raw_customers: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Type-2 history of each customer's email and name.
 
     Rows of one customer are ordered by ``updated_at`` and then the tracked values (NULL
     first); a row opens a new version when its values differ from the previous row's, NULL
     equal to NULL. Each version is valid from its first row's ``updated_at`` until the next
-    version starts. The windows are partitioned by customer, whose history is short.
+    version starts. Both steps use keyed windows that split a customer holding more than
+    ``hot_rows`` rows instead of sending its whole history to one task.
     """
-    from pyspark.sql import Window
-
     tracked = ["email", "first_name", "last_name"]
     rows = raw_customers.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
-    ordered = Window.partitionBy("customer_id").orderBy(
-        F.col("updated_at").asc(), *[F.col(c).asc_nulls_first() for c in tracked]
-    )
-    first_row = F.lag(F.lit(1)).over(ordered).isNull()
+    order = [F.col("updated_at").asc(), *[F.col(c).asc_nulls_first() for c in tracked]]
+    bucket = F.date_trunc("day", F.col("updated_at"))
+
+    def previous(w):
+        cols = {"__first": F.lag(F.lit(1)).over(w).isNull()}
+        cols.update({f"__prev_{c}": F.lag(c).over(w) for c in tracked})
+        return cols
+
+    with_prev = keyed_row_window(rows, ["customer_id"], order, bucket, previous, lookback=1, hot_rows=hot_rows)
     unchanged = F.lit(True)
     for c in tracked:
-        unchanged = unchanged & F.col(c).eqNullSafe(F.lag(c).over(ordered))
-    starts = rows.withColumn("is_start", first_row | ~unchanged).where("is_start")
-    by_start = Window.partitionBy("customer_id").orderBy(
-        F.col("updated_at").asc(), *[F.col(c).asc_nulls_first() for c in tracked]
+        unchanged = unchanged & F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
+    starts = with_prev.where(F.col("__first") | ~unchanged).select("customer_id", *tracked, "updated_at")
+    versions = keyed_row_window(
+        starts, ["customer_id"], order, bucket,
+        lambda w: {"version": (F.col("__pos") + 1).cast("bigint"), "valid_to": F.lead("updated_at").over(w)},
+        lookback=0, lookahead=1, hot_rows=hot_rows,
     )
-    versions = starts.select(
-        "customer_id",
-        F.row_number().over(by_start).cast("bigint").alias("version"),
-        *tracked,
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(by_start).alias("valid_to"),
+    return versions.select(
+        "customer_id", "version", *tracked, F.col("updated_at").alias("valid_from"), "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull())

@@ -25,16 +25,18 @@ from pyspark.sql import functions as F
 
 
 def dense_positions(
-    df: DataFrame, series: Sequence[str], order: Sequence[Column], bucket: Column
+    df: DataFrame, series: Sequence[str], order: Sequence[Column], bucket: Column, nulls_first: bool = True
 ) -> DataFrame:
     """``df`` plus ``__pos``: the 0-based position of each row in its series under ``order``.
 
     ``bucket`` must be non-decreasing in ``order`` within a series (for example the day of the
-    leading timestamp). Rows with equal ordering values get distinct, arbitrary positions.
+    leading timestamp), with NULL buckets first or last as ``nulls_first`` says. Rows with equal
+    ordering values get distinct, arbitrary positions.
     """
     with_bucket = df.withColumn("__bucket", bucket)
     counts = with_bucket.groupBy(*series, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    cumulative = Window.partitionBy(*series).orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(
+    bucket_order = F.col("__bucket").asc_nulls_first() if nulls_first else F.col("__bucket").asc_nulls_last()
+    cumulative = Window.partitionBy(*series).orderBy(bucket_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
@@ -58,23 +60,75 @@ def blocked_row_window(
     lookback: int,
     compute: Callable[[Window], dict[str, Column]],
     block_rows: int = 100_000,
+    lookahead: int = 0,
+    nulls_first: bool = True,
 ) -> DataFrame:
     """Add the columns ``compute(w)`` returns, where ``w`` orders each series and frames can
-    reach at most ``lookback`` rows back (``rowsBetween(-lookback, 0)`` or a ``lag``).
+    reach at most ``lookback`` rows back and ``lookahead`` rows ahead (``rowsBetween``, ``lag``,
+    ``lead``). ``compute`` may also use ``__pos``, the row's 0-based position in its series.
 
     The result has exactly the rows of ``df``, each evaluated over its own series.
     """
-    if block_rows <= lookback:
-        raise ValueError("block_rows must exceed lookback")
-    positioned = dense_positions(df, series, order, bucket)
+    if block_rows <= max(lookback, lookahead):
+        raise ValueError("block_rows must exceed lookback and lookahead")
+    positioned = dense_positions(df, series, order, bucket, nulls_first)
     block = F.floor(F.col("__pos") / F.lit(block_rows))
-    own = positioned.withColumn("__block", block).withColumn("__own", F.lit(True))
-    context = (
-        positioned.where((F.col("__pos") % F.lit(block_rows)) >= F.lit(block_rows - lookback))
-        .withColumn("__block", block + 1)
-        .withColumn("__own", F.lit(False))
-    )
-    both = own.unionByName(context)
+    offset = F.col("__pos") % F.lit(block_rows)
+    parts = [positioned.withColumn("__block", block).withColumn("__own", F.lit(True))]
+    if lookback:
+        parts.append(positioned.where(offset >= F.lit(block_rows - lookback))
+                     .withColumn("__block", block + 1).withColumn("__own", F.lit(False)))
+    if lookahead:
+        parts.append(positioned.where(offset < F.lit(lookahead))
+                     .withColumn("__block", block - 1).withColumn("__own", F.lit(False)))
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
     w = Window.partitionBy(*series, "__block").orderBy("__pos")
     cols = compute(w)
     return both.withColumns(cols).where(F.col("__own")).drop("__block", "__own", "__pos")
+
+
+def keyed_row_window(
+    df: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column],
+    bucket: Column,
+    compute: Callable[[Window], dict[str, Column]],
+    lookback: int = 1,
+    lookahead: int = 0,
+    hot_rows: int = 1_000_000,
+    block_rows: int = 100_000,
+    max_broadcast_keys: int = 100_000,
+    nulls_first: bool = True,
+) -> DataFrame:
+    """Per-entity windows (``lag``, ``lead``, short frames, ``__pos``) that survive hot keys.
+
+    Rows are counted per key first. Keys holding more than ``hot_rows`` rows are evaluated with
+    ``blocked_row_window`` (never one task per key); all other keys use a plain window
+    partitioned by the key. With no hot key the plan is a single keyed window.
+    """
+    key = list(key)
+    hot = (
+        df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(hot_rows)).select(*key)
+    )
+    n_hot = hot.count()
+
+    def plain(part: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*key).orderBy(*order)
+        positioned = part.withColumn("__pos", F.row_number().over(w) - 1)
+        return positioned.withColumns(compute(w)).drop("__pos")
+
+    if n_hot == 0:
+        return plain(df)
+    marker = hot.select(*[F.col(c).alias(f"__hot_{c}") for c in key], F.lit(True).alias("__hot"))
+    if n_hot <= max_broadcast_keys:
+        marker = F.broadcast(marker)
+    tagged = df.join(marker, [F.col(c).eqNullSafe(F.col(f"__hot_{c}")) for c in key], "left")
+    tagged = tagged.drop(*[f"__hot_{c}" for c in key])
+    cold = plain(tagged.where(F.col("__hot").isNull()).drop("__hot"))
+    heavy = blocked_row_window(
+        tagged.where(F.col("__hot")).drop("__hot"), key, order, bucket, lookback, compute, block_rows, lookahead,
+        nulls_first,
+    )
+    return cold.unionByName(heavy.select(*cold.columns))
