@@ -18,6 +18,7 @@ from lakeshore import session
 from lakeshore.operators import checks, expectations, marts, metrics, profiling
 from lakeshore.plans import DEFAULT_AS_OF
 from lakeshore.plans import marts as mart_plans
+from lakeshore.plans import quality as quality_plans
 from lakeshore.sources import lake
 from lakeshore.sources.tables import read_table
 
@@ -88,31 +89,42 @@ DECLARED_CHECKS = (
 )
 
 
-def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECKS) -> DataFrame:
+#: Positivity is judged on the amounts as loaded, before staging rounds them to cents; staged
+#: orders have one row per raw order, so their positivity check reads the raw relation.
+POSITIVE_AT_SOURCE = {"stg_orders": "raw.orders"}
+
+
+def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECKS,
+                        positive_at_source: dict[str, str] | None = None) -> DataFrame:
     """Failures per declared check, ``pass`` or ``fail``.
 
     Row-level checks of one relation share one aggregate over it; each uniqueness check is one
     grouping; the relationship check is an anti join.
     """
     spark = next(iter(relations.values())).sparkSession
+    positive_at_source = POSITIVE_AT_SOURCE if positive_at_source is None else positive_at_source
+    declared = [
+        (positive_at_source.get(r, r), c, col, r) if c == "positive_values" else (r, c, col, r)
+        for r, c, col in declared
+    ]
     parts = []
-    for relation in dict.fromkeys(r for r, _, _ in declared):
+    for relation in dict.fromkeys(r for r, _, _, _ in declared):
         df = relations[relation]
-        row_checks = [(c, col) for r, c, col in declared if r == relation and c in ("not_null", "positive_values",
-                                                                                  "assert_total_orders_positive")]
+        row_checks = [(c, col, shown) for r, c, col, shown in declared
+                      if r == relation and c in ("not_null", "positive_values", "assert_total_orders_positive")]
         if row_checks:
             aggs = []
-            for c, col in row_checks:
+            for c, col, shown in row_checks:
                 if c == "not_null":
                     cond = F.col(col).isNull()
                 elif c == "positive_values":
                     cond = F.col(col) <= 0
                 else:
                     cond = F.col(col) < 0
-                aggs.append(F.struct(F.lit(relation).alias("relation"), F.lit(c).alias("check_name"),
+                aggs.append(F.struct(F.lit(shown).alias("relation"), F.lit(c).alias("check_name"),
                                      F.lit(col).alias("column_name"), F.count_if(cond).alias("failures")))
             parts.append(df.agg(F.array(*aggs).alias("a")).select(F.inline("a")))
-        for r, c, col in declared:
+        for r, c, col, _shown in declared:
             if r != relation:
                 continue
             if c == "unique":
@@ -130,7 +142,7 @@ def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECK
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
-    order = spark.createDataFrame([(r, c, col, i) for i, (r, c, col) in enumerate(declared)],
+    order = spark.createDataFrame([(shown, c, col, i) for i, (_r, c, col, shown) in enumerate(declared)],
                                   "relation string, check_name string, column_name string, pos int")
     return (
         result.join(F.broadcast(order), ["relation", "check_name", "column_name"])
@@ -223,3 +235,54 @@ def catalog_crawl_job(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("status") == "deprecated").alias("deprecated_partitions"),
     )
     return lake.crawl_tables(current).join(status, ["zone", "table_path"], "left")
+
+
+# Reference SQL over the raw tables, for checking the jobs above on another engine. ------------
+
+_STG = """(SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, status,
+           CAST(amount AS DECIMAL(10,2)) AS amount FROM raw_orders)"""
+_FCT = f"""(SELECT order_id, CASE WHEN amount > 1000 THEN 'high_value' WHEN amount > 500 THEN 'medium_value'
+                ELSE 'low_value' END AS order_tier FROM {_STG})"""
+
+
+def _check_sql(relation: str, check: str, column: str, failures: str, pos: int) -> str:
+    return (f"SELECT {pos} AS pos, '{relation}' AS relation, '{check}' AS check_name, '{column}' AS column_name, "
+            f"({failures}) AS failures")
+
+
+def _unique_sql(source: str, column: str) -> str:
+    return (f"SELECT count(*) FROM (SELECT {column} FROM {source} WHERE {column} IS NOT NULL "
+            f"GROUP BY {column} HAVING count(*) > 1)")
+
+
+TRANSFORMATION_JOB_SQL = "SELECT relation, check_name, column_name, failures, " \
+    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + " UNION ALL ".join([
+        _check_sql("raw.orders", "unique", "order_id", _unique_sql("raw_orders", "order_id"), 0),
+        _check_sql("raw.orders", "not_null", "order_id", "SELECT count_if(order_id IS NULL) FROM raw_orders", 1),
+        _check_sql("raw.orders", "not_null", "customer_id", "SELECT count_if(customer_id IS NULL) FROM raw_orders", 2),
+        _check_sql("raw.orders", "not_null", "order_date", "SELECT count_if(order_date IS NULL) FROM raw_orders", 3),
+        _check_sql("raw.orders", "not_null", "amount", "SELECT count_if(amount IS NULL) FROM raw_orders", 4),
+        _check_sql("raw.orders", "positive_values", "amount", "SELECT count_if(amount <= 0) FROM raw_orders", 5),
+        _check_sql("raw.customers", "unique", "customer_id", _unique_sql("raw_customers", "customer_id"), 6),
+        _check_sql("raw.customers", "not_null", "customer_id",
+                   "SELECT count_if(customer_id IS NULL) FROM raw_customers", 7),
+        _check_sql("raw.customers", "not_null", "email", "SELECT count_if(email IS NULL) FROM raw_customers", 8),
+        _check_sql("stg_orders", "unique", "order_id", _unique_sql(_STG, "order_id"), 9),
+        _check_sql("stg_orders", "not_null", "order_id", f"SELECT count_if(order_id IS NULL) FROM {_STG}", 10),
+        _check_sql("stg_orders", "not_null", "customer_id", f"SELECT count_if(customer_id IS NULL) FROM {_STG}", 11),
+        _check_sql("stg_orders", "relationships", "customer_id",
+                   f"SELECT count(*) FROM {_STG} o WHERE customer_id IS NOT NULL AND NOT EXISTS "
+                   f"(SELECT 1 FROM raw_customers c WHERE c.customer_id = o.customer_id)", 12),
+        _check_sql("stg_orders", "not_null", "amount", f"SELECT count_if(amount IS NULL) FROM {_STG}", 13),
+        _check_sql("stg_orders", "positive_values", "amount", "SELECT count_if(amount <= 0) FROM raw_orders", 14),
+        _check_sql("fct_orders", "unique", "order_id", _unique_sql(_STG, "order_id"), 15),
+        _check_sql("fct_orders", "not_null", "order_id", f"SELECT count_if(order_id IS NULL) FROM {_STG}", 16),
+        _check_sql("fct_orders", "accepted_values", "order_tier",
+                   f"SELECT count(DISTINCT order_tier) FROM {_FCT} "
+                   f"WHERE order_tier NOT IN ('high_value', 'medium_value', 'low_value')", 17),
+        _check_sql("dim_customers", "assert_total_orders_positive", "total_orders", "SELECT 0", 18),
+    ]) + ") ORDER BY pos"
+
+
+#: The quality job returns the data-quality metric points, the same rows as the metric query.
+QUALITY_JOB_SQL = quality_plans.QUALITY_METRIC_POINTS_SQL

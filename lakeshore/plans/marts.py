@@ -142,7 +142,7 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped transitively by shared normalized email."""
     session.configure(spark)
     customers = read_table(spark, root, "raw_customers").where(F.col("customer_id").isNotNull())
-    email = F.lower(F.trim(F.col("email")))
+    email = F.lower(F.regexp_replace(F.col("email"), r"^\s+|\s+$", ""))
     links = customers.select("customer_id", F.when(email != "", email).alias("email_key"))
     labels = incremental.connected_components(
         links, "customer_id", "email_key", nodes=customers.select("customer_id")

@@ -436,3 +436,13 @@ def quality_metric_points(spark: SparkSession, root: str, as_of: dt.datetime = D
     verdicts = expectations.validate_suite(_landed(spark, root), expectations.ORDERS_SUITE)
     freshness = profiling.table_freshness(read_table(spark, root, "data_freshness_log"), as_of, 4)
     return metrics.quality_metric_points(verdicts, freshness, as_of)
+
+
+QUALITY_METRIC_POINTS_SQL = f"""
+WITH v AS ({VALIDATE_SUITE_SQL}), f AS ({TABLE_FRESHNESS_SQL})
+SELECT TIMESTAMP '2026-04-01 00:00:00' AS ts, 'DataQuality' AS namespace, 'FailedTests' AS metric_name,
+       'Pipeline' AS dim_name, 'Production' AS dim_value, CAST(count_if(NOT success) AS DOUBLE) AS value FROM v
+UNION ALL
+SELECT TIMESTAMP '2026-04-01 00:00:00', 'DataQuality', 'StaleData', 'Pipeline', 'Production',
+       CAST(count_if(freshness_status = 'STALE') AS DOUBLE) FROM f
+"""

@@ -196,3 +196,28 @@ def monitoring_alarm_job(spark: SparkSession, root: str) -> DataFrame:
     run_batches(_stream(spark, root, "metric_points"),
                 lambda df, bid: stream_jobs.alarm_batch(df, bid, f"{work}/partials"), f"{work}/_checkpoint")
     return stream_jobs.alarm_table(spark, f"{work}/partials")
+
+
+# Reference SQL over the raw tables, for checking the stream jobs above on another engine. -----
+
+STREAM_SOURCE_SQL = "SELECT seq, stream_name, shard_id, partition_key, arrival_ts, data FROM stream_records"
+
+STREAM_ARCHIVE_SQL = """
+SELECT strftime(arrival_ts, '%Y') AS year, strftime(arrival_ts, '%m') AS month,
+       strftime(arrival_ts, '%d') AS day, strftime(arrival_ts, '%H') AS hour,
+       count(*) AS records, sum(octet_length(data)) AS bytes
+FROM stream_records GROUP BY 1, 2, 3, 4
+"""
+
+_PRODUCTION = "namespace = 'DataQuality' AND dim_name = 'Pipeline' AND dim_value = 'Production'"
+
+MONITORING_ALARM_JOB_SQL = f"""
+SELECT 'data-quality-failures' AS alarm_name,
+       to_timestamp(floor(epoch(ts) / 300) * 300)::TIMESTAMP AS window_start, sum(value) AS value,
+       CASE WHEN sum(value) > 0 THEN 'ALARM' ELSE 'OK' END AS state
+FROM metric_points WHERE {_PRODUCTION} AND metric_name = 'FailedTests' GROUP BY 1, 2
+UNION ALL
+SELECT 'data-freshness-check', to_timestamp(floor(epoch(ts) / 3600) * 3600)::TIMESTAMP, max(value),
+       CASE WHEN max(value) > 0 THEN 'ALARM' ELSE 'OK' END
+FROM metric_points WHERE {_PRODUCTION} AND metric_name = 'StaleData' GROUP BY 1, 2
+"""

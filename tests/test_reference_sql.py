@@ -9,10 +9,10 @@ import inspect
 
 import pytest
 
-from lakeshore.plans import lake, marts, monitoring, quality
+from lakeshore.plans import jobs, lake, marts, monitoring, quality, streams
 from tests.compare import assert_same
 
-MODULES = (lake, marts, monitoring, quality)
+MODULES = (jobs, lake, marts, monitoring, quality, streams)
 
 
 def _cases():
