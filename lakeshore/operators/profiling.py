@@ -20,19 +20,36 @@ PROFILE_COLUMNS = ("column_name", "total_rows", "null_percentage", "duplicate_pe
 
 def _profile_aggs(df: DataFrame, columns: Sequence[str], approx_rsd: float | None) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("__total"), F.count_distinct(F.struct(*df.columns)).alias("__distinct_rows")]
+    aggs = [F.count(F.lit(1)).alias("__total")]
+    if approx_rsd is None:
+        aggs.append(F.count_distinct(F.struct(*df.columns)).alias("__distinct_rows"))
     for i, c in enumerate(columns):
         missing = is_missing(F.col(c), types[c])
         present = F.when(~missing, F.col(c))
         aggs.append(F.count_if(missing).alias(f"__m{i}"))
         if approx_rsd is None:
             aggs.append(F.count_distinct(present).alias(f"__u{i}"))
-        else:
-            aggs.append(F.approx_count_distinct(present, approx_rsd).alias(f"__u{i}"))
     return aggs
 
 
-def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+def _approx_unique(df: DataFrame, columns: Sequence[str], by: Sequence[str], rsd: float) -> DataFrame:
+    """HyperLogLog++ distinct counts of every column's non-missing values, per group.
+
+    Values are laid out long (one row per group, column and value hash) so that one small sketch
+    per (group, column) is built and merged map-side, rather than one wide aggregate buffer
+    holding a sketch for every column.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    entries = [
+        F.struct(F.lit(c).alias("column_name"),
+                 F.when(~is_missing(F.col(c), types[c]), F.xxhash64(F.col(c))).alias("__h"))
+        for c in columns
+    ]
+    long = df.select(*by, F.inline(F.array(*entries)))
+    return long.groupBy(*by, "column_name").agg(F.approx_count_distinct("__h", rsd).alias("__approx_unique"))
+
+
+def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), exact: bool = True) -> DataFrame:
     total = F.col("__total")
     dup_pct = F.when(total > 0, F.lit(100.0) * (total - F.col("__distinct_rows")) / total)
     rows = [
@@ -41,30 +58,55 @@ def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
             total.cast("bigint").alias("total_rows"),
             F.when(total > 0, F.lit(100.0) * F.col(f"__m{i}") / total).cast("double").alias("null_percentage"),
             dup_pct.cast("double").alias("duplicate_percentage"),
-            F.col(f"__u{i}").cast("bigint").alias("unique_values"),
+            (F.col(f"__u{i}") if exact else F.lit(None)).cast("bigint").alias("unique_values"),
         )
         for i, c in enumerate(columns)
     ]
     return stats.select(*keys, F.inline(F.array(*rows)))
 
 
+def _with_distinct_rows(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``__distinct_rows`` to approximate statistics.
+
+    Mixing an exact distinct count with HyperLogLog sketches in one aggregate would group by the
+    distinct rows first and build a sketch per distinct row; the row count is therefore a
+    separate aggregate, combined by key with a union and ``max`` instead of a join.
+    """
+    rows = df.groupBy(*df.columns).agg(F.lit(1).alias("__one"))
+    distinct = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__distinct_rows"))
+    if not by:
+        distinct = rows.agg(F.count(F.lit(1)).alias("__distinct_rows"))
+    both = stats.unionByName(distinct, allowMissingColumns=True)
+    others = [c for c in stats.columns if c not in by]
+    combined = both.groupBy(*by).agg(*[F.max(c).alias(c) for c in others],
+                                     F.coalesce(F.max("__distinct_rows"), F.lit(0)).alias("__distinct_rows"))
+    return combined.where(F.col("__total").isNotNull())
+
+
 def quality_profile(df: DataFrame, approx_rsd: float | None = None) -> DataFrame:
     """One row per column: row total, percentage of missing values (NULL, or NaN for floats),
     percentage of duplicate rows (rows equal to an earlier row, NULL matching NULL) and the
     number of distinct non-missing values, exact or - with ``approx_rsd`` - a HyperLogLog++
     estimate with that relative standard deviation. An empty table gives zero counts and
     NULL percentages."""
-    columns = list(df.columns)
-    stats = df.agg(*_profile_aggs(df, columns, approx_rsd))
-    return _reshape(stats, columns)
+    return grouped_quality_profile(df, [], approx_rsd)
 
 
 def grouped_quality_profile(df: DataFrame, by: Sequence[str], approx_rsd: float | None = None) -> DataFrame:
     """``quality_profile`` of every group of ``by``, for the columns other than ``by``;
     duplicates are judged on all columns within the group."""
+    by = list(by)
     columns = [c for c in df.columns if c not in by]
     stats = df.groupBy(*by).agg(*_profile_aggs(df, columns, approx_rsd))
-    return _reshape(stats, columns, keys=list(by))
+    if approx_rsd is None:
+        return _reshape(stats, columns, keys=by)
+    profile = _reshape(_with_distinct_rows(df, stats, by), columns, keys=by, exact=False)
+    estimates = _approx_unique(df, columns, by, approx_rsd)
+    joined = profile.join(estimates, [*by, "column_name"], "left")
+    return joined.select(
+        *by, *[c for c in PROFILE_COLUMNS if c != "unique_values"],
+        F.coalesce(F.col("__approx_unique"), F.lit(0)).cast("bigint").alias("unique_values"),
+    )
 
 
 def table_freshness(log: DataFrame, as_of: dt.datetime, max_age_hours: float = 4,

@@ -79,8 +79,9 @@ def write_archive(df: DataFrame, root: str, batch_id: int, value: str, folders:
                   max_records_per_file: int = 1_000_000) -> None:
     """Write ``value`` (one delivery per line) as GZIP text under ``root/k=v/.../batch=N/``.
 
-    Rows are range-partitioned on the folder keys first, so each folder is written by one or a
-    few tasks (a hot hour is split, never funnelled). Dynamic partition overwrite replaces only
+    Rows are range-partitioned on the folder keys into a fixed number of tasks first, so each
+    folder is written by one or a few tasks (a hot hour is split, never funnelled) and a small
+    batch spanning many folders is not coalesced into a single writing task. Dynamic partition overwrite replaces only
     this batch's folders, so a replayed batch rewrites its own files and leaves every other
     batch alone.
     """
@@ -90,7 +91,7 @@ def write_archive(df: DataFrame, root: str, batch_id: int, value: str, folders:
     try:
         (
             df.select(F.col(value).alias("value"), *folders, F.lit(f"{int(batch_id):012d}").alias("batch"))
-            .repartitionByRange(*folders)
+            .repartitionByRange(max(spark.sparkContext.defaultParallelism, 1), *folders)
             .write.mode("overwrite")
             .option("compression", "gzip")
             .option("maxRecordsPerFile", max_records_per_file)
