@@ -247,7 +247,7 @@ _FCT = f"""(SELECT order_id, CASE WHEN amount > 1000 THEN 'high_value' WHEN amou
 
 def _check_sql(relation: str, check: str, column: str, failures: str, pos: int) -> str:
     return (f"SELECT {pos} AS pos, '{relation}' AS relation, '{check}' AS check_name, '{column}' AS column_name, "
-            f"({failures}) AS failures")
+            f"CAST(({failures}) AS BIGINT) AS failures")
 
 
 def _unique_sql(source: str, column: str) -> str:

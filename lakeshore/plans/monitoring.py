@@ -116,14 +116,14 @@ FROM app_logs WHERE contains(message, 'ERROR') GROUP BY 1, 2
 DASHBOARD_DAILY_ROLLUP_SQL = """
 SELECT year, month, day, event_type, count(*) AS events, count(DISTINCT user_id) AS users,
        sum(value) FILTER (WHERE NOT isnan(value)) AS value_sum,
-       count_if(NOT coalesce(year(timestamp) = try_cast(year AS INT) AND month(timestamp) = try_cast(month AS INT)
-                             AND day(timestamp) = try_cast(day AS INT), false)) AS late_events
+       CAST(count_if(NOT coalesce(year(timestamp) = try_cast(year AS INT) AND month(timestamp) = try_cast(month AS INT)
+                                  AND day(timestamp) = try_cast(day AS INT), false)) AS BIGINT) AS late_events
 FROM dashboard_metrics GROUP BY 1, 2, 3, 4
 """
 
 LAKE_ZONE_INVENTORY_SQL = """
-SELECT split_part(key, '/', 1) AS zone, storage_class, count(*) AS objects, sum(size) AS total_bytes,
-       count_if(size = 0) AS empty_objects,
-       count_if(suffix(key, '.parquet') OR suffix(key, '.gz')) AS data_files
+SELECT split_part(key, '/', 1) AS zone, storage_class, count(*) AS objects, CAST(sum(size) AS BIGINT) AS total_bytes,
+       CAST(count_if(size = 0) AS BIGINT) AS empty_objects,
+       CAST(count_if(suffix(key, '.parquet') OR suffix(key, '.gz')) AS BIGINT) AS data_files
 FROM lake_objects GROUP BY 1, 2
 """

@@ -257,7 +257,7 @@ WHERE (previous_status = 'pending' AND status NOT IN ('processing', 'cancelled')
 
 def _verdict_sql(expectation_type: str, column: str, missing: str, unexpected: str, denominator: str,
                  source: str = "landed_orders") -> str:
-    missing, unexpected = f"coalesce({missing}, 0)", f"coalesce({unexpected}, 0)"
+    missing, unexpected = f"CAST(coalesce({missing}, 0) AS BIGINT)", f"CAST(coalesce({unexpected}, 0) AS BIGINT)"
     return f"""
 SELECT '{expectation_type}' AS expectation_type, '{column}' AS column_name,
        count(*) AS element_count, {missing} AS missing_count, {unexpected} AS unexpected_count,
@@ -274,9 +274,9 @@ EXPECT_NOT_NULL_SQL = _verdict_sql(
 EXPECT_UNIQUE_SQL = """
 WITH k AS (SELECT order_id, count(*) AS c FROM landed_orders GROUP BY order_id)
 SELECT 'expect_column_values_to_be_unique' AS expectation_type, 'order_id' AS column_name,
-       coalesce(sum(c), 0) AS element_count,
-       coalesce(sum(c) FILTER (WHERE order_id IS NULL), 0) AS missing_count,
-       coalesce(sum(c) FILTER (WHERE order_id IS NOT NULL AND c > 1), 0) AS unexpected_count,
+       CAST(coalesce(sum(c), 0) AS BIGINT) AS element_count,
+       CAST(coalesce(sum(c) FILTER (WHERE order_id IS NULL), 0) AS BIGINT) AS missing_count,
+       CAST(coalesce(sum(c) FILTER (WHERE order_id IS NOT NULL AND c > 1), 0) AS BIGINT) AS unexpected_count,
        CASE WHEN coalesce(sum(c) FILTER (WHERE order_id IS NOT NULL), 0) > 0
             THEN 100.0 * coalesce(sum(c) FILTER (WHERE order_id IS NOT NULL AND c > 1), 0)
                  / sum(c) FILTER (WHERE order_id IS NOT NULL) END AS unexpected_percent,

@@ -205,7 +205,7 @@ STREAM_SOURCE_SQL = "SELECT seq, stream_name, shard_id, partition_key, arrival_t
 STREAM_ARCHIVE_SQL = """
 SELECT strftime(arrival_ts, '%Y') AS year, strftime(arrival_ts, '%m') AS month,
        strftime(arrival_ts, '%d') AS day, strftime(arrival_ts, '%H') AS hour,
-       count(*) AS records, sum(octet_length(data)) AS bytes
+       count(*) AS records, CAST(sum(octet_length(data)) AS BIGINT) AS bytes
 FROM stream_records GROUP BY 1, 2, 3, 4
 """
 

@@ -147,9 +147,19 @@ def decode_payloads(data: pd.Series) -> pd.DataFrame:
 ENVELOPE = ("stream_name", "shard_id", "seq", "arrival_ts")
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread records over the cluster's cores when the input has fewer partitions than that
+    (a few large files, one micro-batch file), so the Python decoding runs on every core. Input
+    that already has enough splits is left as it is, with no shuffle."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def with_decoded(records: DataFrame, data_col: str = "data") -> DataFrame:
     """``records`` plus a ``decoded`` struct column (the payload decoded once)."""
-    return records.withColumn("decoded", decode_payloads(F.col(data_col)))
+    return spread(records).withColumn("decoded", decode_payloads(F.col(data_col)))
 
 
 def typed_field(name: str, decoded: Column | None = None) -> Column:
