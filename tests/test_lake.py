@@ -130,3 +130,26 @@ def test_approximate_results_within_bounds(spark, data_root, scale):
             lo = values.index(est) + 1
             hi = n - values[::-1].index(est)
             assert lo <= rank + 0.01 * n and hi >= rank - 0.01 * n
+
+
+def test_crawl_registers_tables_and_evolves_them(spark, scratch_dir):
+    from lakeshore.sources import catalog
+
+    zone = f"{scratch_dir}/curated"
+    base = spark.createDataFrame([(1, "a", "2026-03-01"), (2, "b", "2026-03-01"), (3, "c", "2026-03-02")],
+                                 "id bigint, name string, ds string")
+    base.write.partitionBy("ds").parquet(f"{zone}/orders")
+    spark.createDataFrame([(1,)], "x bigint").write.parquet(f"{zone}/flat")
+    counts = {(r.table_name, r.partition): r.row_count for r in catalog.crawl_zone(spark, zone, "curated_db").collect()}
+    assert counts == {("orders", "ds=2026-03-01"): 2, ("orders", "ds=2026-03-02"): 1, ("flat", ""): 1}
+    # A new day arrives with an extra column; the catalog also lists a day that has no files.
+    spark.createDataFrame([(4, "d", 9.5)], "id bigint, name string, score double") \
+        .write.parquet(f"{zone}/orders/ds=2026-03-03")
+    spark.sql("ALTER TABLE curated_db.orders ADD PARTITION (ds='2026-02-28')")
+    changes = catalog.evolve_table(spark, "curated_db", "orders", f"{zone}/orders")
+    assert changes == {"added_columns": ["score"], "deprecated_partitions": ["ds=2026-02-28"]}
+    table = spark.table("curated_db.orders")
+    assert sorted((r.id, r.score) for r in table.collect()) == [(1, None), (2, None), (3, None), (4, 9.5)]
+    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES curated_db.orders").collect()}
+    assert "2026-02-28" in props["deprecated_partitions"]
+    assert len(spark.sql("SHOW PARTITIONS curated_db.orders").collect()) == 3
