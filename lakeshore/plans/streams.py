@@ -17,7 +17,7 @@ from lakeshore import session
 from lakeshore.sources.tables import read_table
 from lakeshore.streaming import decode, sinks
 from lakeshore.streaming import jobs as stream_jobs
-from lakeshore.streaming.source import file_stream, run_batches
+from lakeshore.streaming.source import ARCHIVE_BATCH_BYTES, file_stream, run_batches
 
 
 def _records(spark, root):
@@ -25,9 +25,9 @@ def _records(spark, root):
     return read_table(spark, root, "stream_records")
 
 
-def _stream(spark, root, table="stream_records"):
+def _stream(spark, root, table="stream_records", max_bytes=None):
     session.configure(spark)
-    return file_stream(spark, root, f"{table}.parquet")
+    return file_stream(spark, root, f"{table}.parquet", max_bytes_per_trigger=max_bytes)
 
 
 # Batch transforms -----------------------------------------------------------------------------
@@ -159,23 +159,28 @@ def stream_hourly_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.hourly_outcome_counts(spark, f"{work}/counts")
 
 
-def run_archive(spark: SparkSession, stream: DataFrame, work: str, errors: bool = True) -> str:
+def run_archive(spark: SparkSession, stream: DataFrame, work: str, errors: bool = True,
+                available_now: bool = True) -> str:
+    """Archive a record stream under ``work/lake``: with ``available_now`` everything present is
+    delivered and the query stops; otherwise a micro-batch is delivered every 60 seconds, each
+    taking at most ``ARCHIVE_BATCH_BYTES`` of input."""
     archive = f"{work}/lake"
-    run_batches(stream, lambda df, bid: stream_jobs.archive_batch(df, bid, archive, errors), f"{work}/_checkpoint")
+    run_batches(stream, lambda df, bid: stream_jobs.archive_batch(df, bid, archive, errors), f"{work}/_checkpoint",
+                available_now=available_now, interval="60 seconds")
     return archive
 
 
 def stream_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """Archive every delivery under hourly raw prefixes and failures under error prefixes."""
     work = session.work_dir(spark, "stream_archive_job")
-    archive = run_archive(spark, _stream(spark, root), work, errors=True)
+    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=True)
     return stream_jobs.archive_stats(spark, archive)
 
 
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every delivery under hourly raw prefixes; records and bytes per folder."""
     work = session.work_dir(spark, "stream_archive")
-    archive = run_archive(spark, _stream(spark, root), work, errors=False)
+    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=False)
     return stream_jobs.archive_stats(spark, archive).where(F.col("archive") == "raw").select(
         "year", "month", "day", "hour", "records", "bytes"
     )
@@ -184,7 +189,7 @@ def stream_archive(spark: SparkSession, root: str) -> DataFrame:
 def stream_error_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive failed deliveries under error prefixes; records and bytes per folder."""
     work = session.work_dir(spark, "stream_error_archive")
-    archive = run_archive(spark, _stream(spark, root), work, errors=True)
+    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=True)
     return stream_jobs.archive_stats(spark, archive).where(F.col("archive") == "errors").select(
         "year", "month", "day", "hour", "error_type", "records", "bytes"
     )

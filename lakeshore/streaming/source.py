@@ -13,17 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+#: Delivery buffer of the archive: a micro-batch takes at most this many bytes of input.
+ARCHIVE_BATCH_BYTES = 128 * 1024 * 1024
+
+
 def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schema=None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``folder`` whose names match ``glob``.
 
-    The schema is taken from the files' footers when not given.
+    The schema is taken from the files' footers when not given. A micro-batch takes at most
+    ``max_files_per_trigger`` files or roughly ``max_bytes_per_trigger`` bytes of files.
     """
     if schema is None:
         schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
