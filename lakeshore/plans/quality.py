@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import session
-from lakeshore.operators import checks, expectations, marts, metrics, profiling
+from lakeshore.operators import checks, expectations, lifecycle, marts, metrics, profiling
 from lakeshore.plans import DEFAULT_AS_OF
 from lakeshore.sources.tables import read_table
 
@@ -446,3 +446,44 @@ UNION ALL
 SELECT TIMESTAMP '2026-04-01 00:00:00', 'DataQuality', 'StaleData', 'Pipeline', 'Production',
        CAST(count_if(freshness_status = 'STALE') AS DOUBLE) FROM f
 """
+
+
+# Load lateness and order lifecycle -----------------------------------------------------------
+
+
+def late_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows per load day, and how many arrived more than a day after creation."""
+    return lifecycle.late_load_report(_raw_orders(spark, root), 24.0)
+
+
+def order_lifecycle_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly counts and average hours from pending to processing and to a final state."""
+    session.configure(spark)
+    return lifecycle.order_lifecycle_durations(read_table(spark, root, "order_status_log"))
+
+
+LATE_LOAD_REPORT_SQL = """
+SELECT CAST(_etl_loaded_at AS DATE) AS load_day, count(*) AS rows_loaded,
+       CAST(coalesce(count_if((epoch_us(_etl_loaded_at) - epoch_us(created_at)) / 3.6e9 > 24), 0) AS BIGINT)
+           AS late_rows,
+       max((epoch_us(_etl_loaded_at) - epoch_us(created_at)) / 3.6e9) AS max_delay_hours
+FROM raw_orders GROUP BY 1
+"""
+
+ORDER_LIFECYCLE_DURATIONS_SQL = """
+WITH per_order AS (
+    SELECT id, min(changed_at) FILTER (WHERE status = 'pending') AS pending_at,
+           min(changed_at) FILTER (WHERE status = 'processing') AS processing_at,
+           min(changed_at) FILTER (WHERE status IN ('completed', 'failed', 'cancelled')) AS final_at
+    FROM order_status_log GROUP BY id),
+d AS (
+    SELECT pending_at,
+           CASE WHEN processing_at >= pending_at
+                THEN (epoch_us(processing_at) - epoch_us(pending_at)) / 3.6e9 END AS to_processing,
+           CASE WHEN final_at >= pending_at THEN (epoch_us(final_at) - epoch_us(pending_at)) / 3.6e9 END AS to_final
+    FROM per_order WHERE pending_at IS NOT NULL)
+SELECT CAST(date_trunc('month', pending_at) AS TIMESTAMP) AS month, count(*) AS orders,
+       count(to_processing) AS reached_processing, count(to_final) AS reached_final,
+       avg(to_processing) AS avg_hours_to_processing, avg(to_final) AS avg_hours_to_final
+FROM d GROUP BY 1
+"""
