@@ -6,8 +6,9 @@ batches arrive does not matter, because reading keeps the greatest version per k
 map-side-combined ``max``.
 
 ``connected_components`` labels the components of a bipartite entity-attribute graph by
-iterated minimum-label propagation; every iteration is a pair of distributed aggregates and
-joins, and the labels are checkpointed to shared storage to keep the lineage short.
+iterated minimum-label propagation with pointer jumping; every iteration is a few distributed
+aggregates and joins, and the labels are checkpointed to shared storage to keep the lineage
+short.
 """
 
 from __future__ import annotations
@@ -65,9 +66,15 @@ def connected_components(edges: DataFrame, node_col: str, attr_col: str, nodes:
     for i in range(max_iterations):
         attr_label = links.join(labels, node_col).groupBy(attr_col).agg(F.min("component").alias("c"))
         offered = links.join(attr_label, attr_col).groupBy(node_col).agg(F.min("c").alias("offer"))
-        updated = labels.join(offered, node_col, "left").select(
+        hopped = labels.join(offered, node_col, "left").select(
             node_col, F.least("component", F.coalesce("offer", "component")).alias("component")
         )
+        # Pointer jumping: also take the label of the node named by one's label, which halves
+        # label chains each round instead of advancing them one hop.
+        of_label = hopped.select(F.col(node_col).alias("component"), F.col("component").alias("__jump"))
+        updated = hopped.join(of_label, "component", "left").select(
+            node_col, F.least("component", F.coalesce("__jump", "component")).alias("component")
+        )
         updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated
         changed = updated.alias("n").join(labels.alias("o"), node_col).where(
             F.col("n.component") != F.col("o.component")

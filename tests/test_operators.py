@@ -258,3 +258,11 @@ def test_status_transitions_and_scd2_agree_when_keys_are_split(spark, data_root)
     customers = spark.read.parquet(f"{folder}/raw_customers.parquet")
     assert sorted(marts.customer_snapshot_scd2(customers).collect()) == sorted(
         marts.customer_snapshot_scd2(customers, hot_rows=1).collect())
+
+
+def test_connected_components_on_a_long_chain(spark):
+    n = 200
+    links = [(i, f"e{i}") for i in range(n)] + [(i + 1, f"e{i}") for i in range(n - 1)]
+    edges = spark.createDataFrame(links, "customer_id bigint, email string")
+    got = {r.component for r in connected_components(edges, "customer_id", "email").collect()}
+    assert got == {0}
