@@ -111,7 +111,7 @@ def check_status_transitions(
     for state, nxt in allowed.items():
         broken = broken | ((prev == F.lit(state)) & ~status.isin(list(nxt)))
     with_prev = keyed_row_window(
-        df, [key], order, F.date_trunc("day", F.col(timestamp_column)),
+        df, [key], order, F.date_trunc("minute", F.col(timestamp_column)),
         lambda w: {"previous_status": F.lag(status).over(w)}, lookback=1, hot_rows=hot_rows, nulls_first=False,
     )
     return with_prev.where(broken)

@@ -184,7 +184,7 @@ def customer_snapshot_scd2(raw_customers: DataFrame, hot_rows: int = 1_000_000)
     tracked = ["email", "first_name", "last_name"]
     rows = raw_customers.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
     order = [F.col("updated_at").asc(), *[F.col(c).asc_nulls_first() for c in tracked]]
-    bucket = F.date_trunc("day", F.col("updated_at"))
+    bucket = F.date_trunc("minute", F.col("updated_at"))
 
     def previous(w):
         cols = {"__first": F.lag(F.lit(1)).over(w).isNull()}

@@ -4,8 +4,9 @@ A plain ``Window.partitionBy(series).orderBy(...)`` sends every row of a series
 a monitoring series or a single global series of hourly counts can be a large share of the
 data. ``blocked_row_window`` instead:
 
-1. cuts each series into coarse, ordered *buckets* (a column such as the day of the timestamp)
-   and counts rows per (series, bucket) - a small table aggregated map-side;
+1. cuts each series into ordered *buckets* (a column such as the minute of the timestamp) and
+   counts rows per (series, bucket) - a table aggregated map-side, far smaller than the data;
+   buckets should be fine enough that one bucket of the hottest series fits a task;
 2. turns the counts into each bucket's starting row index with a window over that small table;
 3. numbers the rows inside a bucket with a window partitioned by (series, bucket), giving every
    row its dense position in the series;

@@ -161,7 +161,7 @@ def rolling_anomalies(spark: SparkSession, root: str) -> DataFrame:
     series = ["namespace", "metric_name", "dim_name", "dim_value"]
     order = [F.col("ts").asc(), F.col("received_at").asc(), F.col("value").asc_nulls_first(), F.col("unit").asc()]
     flagged = profiling.rolling_anomalies(
-        points, "value", order, F.date_trunc("hour", F.col("ts")), window=24, k=3, partition_by=series
+        points, "value", order, F.date_trunc("minute", F.col("ts")), window=24, k=3, partition_by=series
     )
     return flagged.select(*points.columns, "rolling_mean", "rolling_std")
 
