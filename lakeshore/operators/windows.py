@@ -73,18 +73,21 @@ def blocked_row_window(
     if block_rows <= max(lookback, lookahead):
         raise ValueError("block_rows must exceed lookback and lookahead")
     positioned = dense_positions(df, series, order, bucket, nulls_first)
-    block = F.floor(F.col("__pos") / F.lit(block_rows))
+    block = F.floor(F.col("__pos") / F.lit(block_rows)).cast("bigint")
     offset = F.col("__pos") % F.lit(block_rows)
-    parts = [positioned.withColumn("__block", block).withColumn("__own", F.lit(True))]
+
+    def copy(target, own):
+        return F.array(F.struct(target.alias("__block"), F.lit(own).alias("__own")))
+
+    none = F.array().cast("array<struct<__block:bigint,__own:boolean>>")
+    copies = [copy(block, True)]
     if lookback:
-        parts.append(positioned.where(offset >= F.lit(block_rows - lookback))
-                     .withColumn("__block", block + 1).withColumn("__own", F.lit(False)))
+        copies.append(F.when(offset >= F.lit(block_rows - lookback), copy(block + 1, False)).otherwise(none))
     if lookahead:
-        parts.append(positioned.where(offset < F.lit(lookahead))
-                     .withColumn("__block", block - 1).withColumn("__own", F.lit(False)))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
+        copies.append(F.when(offset < F.lit(lookahead), copy(block - 1, False)).otherwise(none))
+    # Each row is emitted once for its own block and once more for each neighbouring block
+    # whose frames reach it, in a single pass over the numbered rows.
+    both = positioned.select(*positioned.columns, F.inline(F.concat(*copies)))
     w = Window.partitionBy(*series, "__block").orderBy("__pos")
     cols = compute(w)
     return both.withColumns(cols).where(F.col("__own")).drop("__block", "__own", "__pos")
