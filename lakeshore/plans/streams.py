@@ -159,40 +159,56 @@ def stream_hourly_type_counts(spark: SparkSession, root: str) -> DataFrame:
     return stream_jobs.hourly_outcome_counts(spark, f"{work}/counts")
 
 
-def run_archive(spark: SparkSession, stream: DataFrame, work: str, errors: bool = True,
+def run_archive(spark: SparkSession, root: str, work: str, raw: bool = True, errors: bool = True,
                 available_now: bool = True) -> str:
-    """Archive a record stream under ``work/lake``: with ``available_now`` everything present is
-    delivered and the query stops; otherwise a micro-batch is delivered every 60 seconds, each
-    taking at most ``ARCHIVE_BATCH_BYTES`` of input."""
+    """Archive the record stream under ``work/lake``: every delivery under ``raw/`` and failed
+    deliveries under ``errors/``, each by a checkpointed file sink, plus per-batch counts of the
+    raw folders. With ``available_now`` everything present is delivered and the queries stop;
+    otherwise a micro-batch is delivered every 60 seconds, each taking at most
+    ``ARCHIVE_BATCH_BYTES`` of input."""
     archive = f"{work}/lake"
-    run_batches(stream, lambda df, bid: stream_jobs.archive_batch(df, bid, archive, errors), f"{work}/_checkpoint",
-                available_now=available_now, interval="60 seconds")
+    queries = []
+    if raw:
+        queries.append(stream_jobs.start_archive(
+            stream_jobs.raw_archive_rows(_stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES)), f"{archive}/raw",
+            stream_jobs.ARCHIVE_KEYS, f"{work}/_checkpoints/raw", available_now))
+        queries.append(run_batches(
+            _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES),
+            lambda df, bid: stream_jobs.raw_stats_batch(df, bid, archive), f"{work}/_checkpoints/raw_stats",
+            available_now=available_now, wait=False))
+    if errors:
+        queries.append(stream_jobs.start_archive(
+            stream_jobs.error_archive_rows(_stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES)), f"{archive}/errors",
+            [*stream_jobs.ARCHIVE_KEYS, "error_type"], f"{work}/_checkpoints/errors", available_now))
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+            if q.exception() is not None:
+                raise q.exception()
     return archive
 
 
 def stream_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """Archive every delivery under hourly raw prefixes and failures under error prefixes."""
     work = session.work_dir(spark, "stream_archive_job")
-    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=True)
+    archive = run_archive(spark, root, work)
     return stream_jobs.archive_stats(spark, archive)
 
 
 def stream_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive every delivery under hourly raw prefixes; records and bytes per folder."""
     work = session.work_dir(spark, "stream_archive")
-    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=False)
-    return stream_jobs.archive_stats(spark, archive).where(F.col("archive") == "raw").select(
-        "year", "month", "day", "hour", "records", "bytes"
-    )
+    archive = run_archive(spark, root, work, errors=False)
+    return stream_jobs.archive_stats(spark, archive, errors=False).select(
+        "year", "month", "day", "hour", "records", "bytes")
 
 
 def stream_error_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archive failed deliveries under error prefixes; records and bytes per folder."""
     work = session.work_dir(spark, "stream_error_archive")
-    archive = run_archive(spark, _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES), work, errors=True)
-    return stream_jobs.archive_stats(spark, archive).where(F.col("archive") == "errors").select(
-        "year", "month", "day", "hour", "error_type", "records", "bytes"
-    )
+    archive = run_archive(spark, root, work, raw=False)
+    return stream_jobs.archive_stats(spark, archive, raw=False).select(
+        "year", "month", "day", "hour", "error_type", "records", "bytes")
 
 
 def monitoring_alarm_job(spark: SparkSession, root: str) -> DataFrame:

@@ -150,8 +150,11 @@ ENVELOPE = ("stream_name", "shard_id", "seq", "arrival_ts")
 def spread(records: DataFrame) -> DataFrame:
     """Spread records over the cluster's cores when the input has fewer partitions than that
     (a few large files, one micro-batch file), so the Python decoding runs on every core. Input
-    that already has enough splits is left as it is, with no shuffle."""
+    that already has enough splits is left as it is, with no shuffle; so is a streaming input,
+    whose micro-batches are handled by the caller."""
     cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.isStreaming:
+        return records
     if records.rdd.getNumPartitions() < cores:
         return records.repartition(cores)
     return records

@@ -86,16 +86,6 @@ PRODUCT_SCHEMA = _fields(
 OUTCOME_SCHEMA = _fields(*ENVELOPE_FIELDS, ("outcome", StringType()))
 DEAD_LETTER_SCHEMA = _fields(*ENVELOPE_FIELDS, ("data", BinaryType()), ("error_type", StringType()))
 COUNT_SCHEMA = _fields(("hour", TimestampNTZType()), ("outcome", StringType()), ("deliveries", LongType()))
-ARCHIVE_STATS_SCHEMA = _fields(
-    ("archive", StringType()),
-    ("year", StringType()),
-    ("month", StringType()),
-    ("day", StringType()),
-    ("hour", StringType()),
-    ("error_type", StringType()),
-    ("records", LongType()),
-    ("bytes", LongType()),
-)
 ALARM_PARTIAL_SCHEMA = _fields(
     ("alarm_name", StringType()),
     ("window_start", TimestampNTZType()),
@@ -234,54 +224,93 @@ def hourly_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # Archive --------------------------------------------------------------------------------------
 
+ARCHIVE_KEYS = ("year", "month", "day", "hour")
+RAW_STATS_SCHEMA = _fields(*[(k, StringType()) for k in ARCHIVE_KEYS], ("records", LongType()), ("bytes", LongType()))
+
+
+def _spread_by_folder(rows: DataFrame, keys) -> DataFrame:
+    """Hash rows of a micro-batch to the cores by folder, so folders are written in parallel and
+    each folder gets one file per batch. A batch is capped in size, so a hot hour stays bounded."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1), *keys)
 
-def archive_batch(batch: DataFrame, batch_id: int, root: str, errors: bool = True) -> None:
-    """Archive one micro-batch: every delivery byte for byte under ``raw/year=/month=/day=/hour=/``
-    and - with ``errors`` - failed deliveries base64-encoded under
-    ``errors/year=/month=/day=/hour=/error_type=/``, plus per-folder statistics."""
+
+def raw_archive_rows(records: DataFrame) -> DataFrame:
+    """Archive lines of every delivery: the payload bytes as they arrived, with the zero-padded
+    UTC ``year, month, day, hour`` of the arrival time."""
     folders = sinks.archive_folders("arrival_ts")
-    staged = batch.withColumns(folders).withColumn("payload_bytes", F.octet_length("data"))
-    if errors:
-        staged = with_decoded(staged).withColumn("error_type", F.col("decoded.error_type"))
-    staged = staged.persist()
-    try:
-        keys = ["year", "month", "day", "hour"]
-        sinks.write_archive(staged.withColumn("raw_value", F.col("data").cast("string")),
-                            f"{root}/raw", batch_id, "raw_value", keys)
-        stats = staged.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("records"), F.sum("payload_bytes").alias("bytes")
-        ).select(F.lit("raw").alias("archive"), *keys, F.lit(None).cast("string").alias("error_type"),
-                 "records", "bytes")
-        if errors:
-            failed = staged.where(F.col("error_type").isNotNull()).withColumn("b64", F.base64("data"))
-            sinks.write_archive(failed, f"{root}/errors", batch_id, "b64", [*keys, "error_type"])
-            stats = stats.unionByName(
-                failed.groupBy(*keys, "error_type").agg(
-                    F.count(F.lit(1)).alias("records"), F.sum("payload_bytes").alias("bytes")
-                ).select(F.lit("errors").alias("archive"), *keys, "error_type", "records", "bytes")
-            )
-        sinks.write_batch(stats, f"{root}/_stats", batch_id)
-    finally:
-        staged.unpersist()
+    rows = records.select(F.col("data").cast("string").alias("value"), *[c.alias(k) for k, c in folders.items()])
+    return _spread_by_folder(rows, ARCHIVE_KEYS)
 
 
-def archive_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Records and payload bytes per archive folder over all batches."""
-    return (
-        sinks.read_batches(spark, f"{root}/_stats", ARCHIVE_STATS_SCHEMA)
-        .groupBy("archive", "year", "month", "day", "hour", "error_type")
-        .agg(F.sum("records").cast("bigint").alias("records"), F.sum("bytes").cast("bigint").alias("bytes"))
+def error_archive_rows(records: DataFrame) -> DataFrame:
+    """Archive lines of the deliveries that fail decoding: base64 payload, folder values and
+    ``error_type``."""
+    folders = sinks.archive_folders("arrival_ts")
+    # Micro-batches are capped in size, so spreading them round-robin before decoding is cheap.
+    decoded = with_decoded(records.repartition(max(records.sparkSession.sparkContext.defaultParallelism, 1)))
+    rows = decoded.where(F.col("decoded.error_type").isNotNull()).select(
+        F.base64("data").alias("value"), *[c.alias(k) for k, c in folders.items()],
+        F.col("decoded.error_type").alias("error_type"),
     )
+    return _spread_by_folder(rows, [*ARCHIVE_KEYS, "error_type"])
+
+
+def start_archive(rows: DataFrame, path: str, partition_by, checkpoint: str, available_now: bool = True,
+                  interval: str = "60 seconds", max_records_per_file: int = 1_000_000):
+    """Start a GZIP text file sink writing ``rows`` under ``path/k=v/...``.
+
+    Spark's file sink is exactly-once: tasks write into the final folders and each micro-batch
+    is committed by one entry in ``path/_spark_metadata``, which readers of ``path`` follow, so
+    a replayed or failed batch never shows twice.
+    """
+    writer = (
+        rows.writeStream.format("text")
+        .option("compression", "gzip")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .partitionBy(*partition_by)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
+
+
+def raw_stats_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Partial deliveries and payload bytes per raw archive folder of one micro-batch."""
+    folders = sinks.archive_folders("arrival_ts")
+    stats = batch.groupBy(*[c.alias(k) for k, c in folders.items()]).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("data")).alias("bytes")
+    )
+    sinks.write_batch(stats, f"{root}/_raw_stats", batch_id)
 
 
 def read_archive(spark: SparkSession, root: str, archive: str = "raw") -> DataFrame:
-    """The archived lines with their folder values, as text."""
-    keys = ["year", "month", "day", "hour"] + (["error_type"] if archive == "errors" else [])
-    schema = StructType([StructField("value", StringType())] + [StructField(k, StringType()) for k in keys]
-                        + [StructField("batch", StringType())])
+    """The committed archive lines with their folder values, as text."""
+    keys = list(ARCHIVE_KEYS) + (["error_type"] if archive == "errors" else [])
+    schema = StructType([StructField("value", StringType())] + [StructField(k, StringType()) for k in keys])
     return spark.read.schema(schema).text(f"{root}/{archive}")
 
 
+def archive_stats(spark: SparkSession, root: str, raw: bool = True, errors: bool = True) -> DataFrame:
+    """Records and payload bytes per archive folder: raw folders from the per-batch counts
+    (payload bytes may contain line breaks), error folders read back from the archive itself
+    (base64 lines decode to the original payload lengths)."""
+    parts = []
+    if raw:
+        raw_stats = sinks.read_batches(spark, f"{root}/_raw_stats", RAW_STATS_SCHEMA).groupBy(*ARCHIVE_KEYS).agg(
+            F.sum("records").cast("bigint").alias("records"), F.sum("bytes").cast("bigint").alias("bytes"))
+        parts.append(raw_stats.select(F.lit("raw").alias("archive"), *ARCHIVE_KEYS,
+                                      F.lit(None).cast("string").alias("error_type"), "records", "bytes"))
+    if errors:
+        err = read_archive(spark, root, "errors").groupBy(*ARCHIVE_KEYS, "error_type").agg(
+            F.count(F.lit(1)).alias("records"), F.sum(F.octet_length(F.unbase64("value"))).cast("bigint").alias("bytes"))
+        parts.append(err.select(F.lit("errors").alias("archive"), *ARCHIVE_KEYS, "error_type", "records", "bytes"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
 # Data-quality alarms --------------------------------------------------------------------------
 
 

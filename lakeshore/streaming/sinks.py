@@ -3,7 +3,8 @@
 Structured Streaming may run a micro-batch again after a failure, and ``foreachBatch`` then
 receives the same ``batch_id`` with the same rows. Every sink here writes a batch into a folder
 named by its batch id with overwrite semantics, so a replay rewrites the same files instead of
-adding rows. Tables are read by combining the batch folders:
+adding rows. (Archives of raw lines use Spark's own exactly-once file sink instead.) Tables are
+read by combining the batch folders:
 
 * append sinks keep one row per record key (a record delivered twice is stored once);
 * keyed upserts keep, per key, the row greatest in an ordering - merge on read, so a batch
@@ -73,30 +74,3 @@ def archive_folders(arrival_ts: str = "arrival_ts") -> dict:
         "day": F.date_format(ts, "dd"),
         "hour": F.date_format(ts, "HH"),
     }
-
-
-def write_archive(df: DataFrame, root: str, batch_id: int, value: str, folders: Sequence[str],
-                  max_records_per_file: int = 1_000_000) -> None:
-    """Write ``value`` (one delivery per line) as GZIP text under ``root/k=v/.../batch=N/``.
-
-    Rows are range-partitioned on the folder keys into a fixed number of tasks first, so each
-    folder is written by one or a few tasks (a hot hour is split, never funnelled) and a small
-    batch spanning many folders is not coalesced into a single writing task. Dynamic partition overwrite replaces only
-    this batch's folders, so a replayed batch rewrites its own files and leaves every other
-    batch alone.
-    """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            df.select(F.col(value).alias("value"), *folders, F.lit(f"{int(batch_id):012d}").alias("batch"))
-            .repartitionByRange(max(spark.sparkContext.defaultParallelism, 1), *folders)
-            .write.mode("overwrite")
-            .option("compression", "gzip")
-            .option("maxRecordsPerFile", max_records_per_file)
-            .partitionBy(*folders, "batch")
-            .text(root)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

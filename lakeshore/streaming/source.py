@@ -35,17 +35,19 @@ def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                available_now: bool = True, interval: str = "60 seconds", name: str | None = None) -> StreamingQuery:
+                available_now: bool = True, interval: str = "60 seconds", name: str | None = None,
+                wait: bool = True) -> StreamingQuery:
     """Run ``handle(batch_df, batch_id)`` for every micro-batch, with offsets and commits kept
     in ``checkpoint``. With ``available_now`` the query processes everything present and stops;
     otherwise it triggers every ``interval``. A restart resumes after the last committed batch.
+    With ``wait`` (and ``available_now``) the call returns once the input is exhausted.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()

@@ -153,18 +153,39 @@ def test_batch_log_replay_overwrites(spark, scratch_dir):
     assert sinks.read_batches(spark, f"{scratch_dir}/missing", df.schema).count() == 0
 
 
-def test_archive_round_trip(spark, scratch_dir):
-    payloads = [b'{"type":"order"}', b"\xff\xfe", b"[1]", b"plain"]
-    records = _records(spark, payloads)
-    jobs.archive_batch(records, 0, scratch_dir, errors=True)
-    jobs.archive_batch(records, 0, scratch_dir, errors=True)
-    stats = {(r.archive, r.error_type): (r.records, r.bytes) for r in jobs.archive_stats(spark, scratch_dir).collect()}
-    assert stats[("raw", None)] == (4, sum(len(p) for p in payloads))
-    assert stats[("errors", "invalid_utf8")] == (1, 2)
-    raw = jobs.read_archive(spark, scratch_dir, "raw")
-    assert sorted(bytes(r[0]) for r in raw.select(F.col("value").cast("binary")).collect()) == sorted(payloads)
-    assert {(r.year, r.month, r.day, r.hour) for r in raw.collect()} == {("2026", "03", "01", "10")}
-    gz = [n for _, _, names in os.walk(f"{scratch_dir}/raw") for n in names if n.endswith(".gz")]
+def test_archive_round_trip_and_restart(spark, scratch_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from lakeshore.plans.streams import run_archive
+
+    payloads = [b'{"type":"order"}', b"\xff\xfe", b"[1]", b"plain", b"line\nbreak"]
+    table = pa.table({
+        "seq": pa.array(range(len(payloads)), pa.int64()),
+        "stream_name": ["transactions"] * len(payloads), "shard_id": ["s0"] * len(payloads),
+        "partition_key": ["k"] * len(payloads),
+        "arrival_ts": pa.array([T0 + dt.timedelta(minutes=30 * i) for i in range(len(payloads))], pa.timestamp("us")),
+        "data": pa.array(payloads, pa.binary()),
+    })
+    src = f"{scratch_dir}/src"
+    os.makedirs(src)
+    pq.write_table(table, f"{src}/stream_records.parquet")
+    work = f"{scratch_dir}/work"
+    archive = run_archive(spark, src, work)
+    run_archive(spark, src, work)  # a restart from the checkpoints finds nothing new
+    stats = {(r.archive, r.hour, r.error_type): (r.records, r.bytes) for r in jobs.archive_stats(spark, archive).collect()}
+    assert sum(v[0] for k, v in stats.items() if k[0] == "raw") == len(payloads)
+    assert sum(v[1] for k, v in stats.items() if k[0] == "raw") == sum(len(p) for p in payloads)
+    assert stats[("errors", "10", "invalid_utf8")] == (1, 2)
+    assert sum(v[0] for k, v in stats.items() if k[0] == "errors") == 4
+    raw = jobs.read_archive(spark, archive, "raw")
+    got = b"\n".join(sorted(bytes(r[0]) for r in raw.select(F.col("value").cast("binary")).collect()))
+    assert sorted(got.split(b"\n")) == sorted(b"\n".join(payloads).split(b"\n"))
+    assert {(r.year, r.month, r.day) for r in raw.collect()} == {("2026", "03", "01")}
+    errors = jobs.read_archive(spark, archive, "errors")
+    assert sorted(bytes(r[0]) for r in errors.select(F.unbase64("value")).collect()) == sorted(
+        [b"\xff\xfe", b"[1]", b"plain", b"line\nbreak"])
+    gz = [n for _, _, names in os.walk(f"{archive}/raw") for n in names if n.endswith(".gz")]
     assert gz
 
 
