@@ -191,14 +191,18 @@ def order_table(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
 
 def customer_profiles(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
     """Current customer profiles: per customer, its latest record."""
-    log = sinks.read_batches(spark, out.customers, CUSTOMER_SCHEMA)
-    return sinks.latest_per_key(log, "customer_id", RECORD_ORDER)
+    return sinks.read_latest(spark, out.customers, CUSTOMER_SCHEMA, "customer_id", RECORD_ORDER)
 
 
 def product_inventory(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
     """Current inventory: per product, its latest reported record."""
-    log = sinks.read_batches(spark, out.products, PRODUCT_SCHEMA)
-    return sinks.latest_per_key(log, "product_id", RECORD_ORDER)
+    return sinks.read_latest(spark, out.products, PRODUCT_SCHEMA, "product_id", RECORD_ORDER)
+
+
+def compact_profiles(spark: SparkSession, out: ProcessingSinks) -> None:
+    """Fold the customer and product upserts written so far into snapshots."""
+    sinks.compact_latest(spark, out.customers, CUSTOMER_SCHEMA, "customer_id", RECORD_ORDER)
+    sinks.compact_latest(spark, out.products, PRODUCT_SCHEMA, "product_id", RECORD_ORDER)
 
 
 # Hourly outcome counts ------------------------------------------------------------------------

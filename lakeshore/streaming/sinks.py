@@ -74,3 +74,51 @@ def archive_folders(arrival_ts: str = "arrival_ts") -> dict:
         "day": F.date_format(ts, "dd"),
         "hour": F.date_format(ts, "HH"),
     }
+
+
+def snapshot_folder(root: str, upto: int) -> str:
+    return f"{root.rstrip('/')}/_snapshots/upto={int(upto):012d}"
+
+
+def compact_latest(spark: SparkSession, root: str, schema: StructType, key: str, order: Sequence[str]) -> int | None:
+    """Fold every batch written so far into a snapshot holding the latest row per key.
+
+    The snapshot is named by the last batch it covers and written with overwrite semantics, so
+    compacting twice is harmless; batch folders are kept (nothing is deleted) but readers skip
+    those the newest snapshot covers. Returns the last covered batch id, or None when there is
+    nothing to compact.
+    """
+    current = read_latest(spark, root, schema, key, order)
+    upto = max_batch_id(spark, root, schema)
+    if upto is None:
+        return None
+    current.write.mode("overwrite").parquet(snapshot_folder(root, upto))
+    return upto
+
+
+def max_batch_id(spark: SparkSession, root: str, schema: StructType) -> int | None:
+    """The largest batch id written under ``root``."""
+    return read_batches(spark, root, schema).agg(F.max("batch_id")).first()[0]
+
+
+def latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> tuple[int | None, DataFrame | None]:
+    """The newest snapshot under ``root`` and the batch id it covers."""
+    try:
+        marks = spark.read.schema(StructType(list(schema.fields)).add("upto", "long")).parquet(f"{root.rstrip('/')}/_snapshots")
+        upto = marks.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None, None
+    if upto is None:
+        return None, None
+    return upto, spark.read.schema(schema).parquet(snapshot_folder(root, upto))
+
+
+def read_latest(spark: SparkSession, root: str, schema: StructType, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the latest row over the newest snapshot and the batches written after it."""
+    upto, snapshot = latest_snapshot(spark, root, schema)
+    log = read_batches(spark, root, schema)
+    if upto is not None:
+        log = log.where(F.col("batch_id") > F.lit(upto)).unionByName(snapshot.withColumn("batch_id", F.lit(upto)))
+    return latest_per_key(log, key, order)

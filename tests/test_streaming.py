@@ -207,3 +207,21 @@ def test_transform_hook_switch(spark, enabled):
     out = streams.transform_hook(records, streams.default_delivery_transform, enabled)
     assert ("processed_at" in out.columns) is enabled
     assert out.count() == (1 if enabled else 2)
+
+
+def test_compaction_keeps_the_latest_rows(spark, scratch_dir):
+    out = jobs.ProcessingSinks(scratch_dir)
+
+    def record(seq, minutes, email):
+        payload = ('{"type":"customer","customer_id":1,"email":"%s"}' % email).encode()
+        return spark.createDataFrame([(seq, "transactions", "s0", "k", T0 + dt.timedelta(minutes=minutes), payload)],
+                                     RECORD_SCHEMA)
+
+    jobs.process_batch(record(1, 0, "a@x.test"), 0, out)
+    jobs.process_batch(record(2, 5, "b@x.test"), 1, out)
+    jobs.compact_profiles(spark, out)
+    jobs.compact_profiles(spark, out)
+    jobs.process_batch(record(3, 1, "older@x.test"), 2, out)
+    assert [p.email for p in jobs.customer_profiles(spark, out).collect()] == ["b@x.test"]
+    jobs.process_batch(record(4, 9, "c@x.test"), 3, out)
+    assert [p.email for p in jobs.customer_profiles(spark, out).collect()] == ["c@x.test"]
