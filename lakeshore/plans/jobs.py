@@ -286,3 +286,9 @@ TRANSFORMATION_JOB_SQL = "SELECT relation, check_name, column_name, failures, "
 
 #: The quality job returns the data-quality metric points, the same rows as the metric query.
 QUALITY_JOB_SQL = quality_plans.QUALITY_METRIC_POINTS_SQL
+
+#: The ingestion job's verdicts: the day's suite results, only when its files have arrived.
+INGESTION_JOB_SQL = (
+    "SELECT * FROM (" + quality_plans.VALIDATE_PARTITION_SQL + ") v WHERE EXISTS ("
+    "SELECT 1 FROM lake_objects WHERE regexp_matches(key, '^raw/2026-03-05/[^/]*\\.parquet$'))"
+)

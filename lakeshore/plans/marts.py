@@ -251,3 +251,29 @@ SELECT order_id, customer_id, order_date, status, amount,
             ELSE 'low_value' END AS order_tier
 FROM stg_orders
 """
+
+MATERIALIZE_MODEL_SQL = """
+SELECT 'stg_orders' AS model, 'staging' AS layer, 'view' AS materialization, count(*) AS row_count FROM raw_orders
+UNION ALL SELECT 'stg_customers', 'staging', 'view', count(*) FROM raw_customers
+UNION ALL SELECT 'fct_orders', 'marts', 'table', count(*) FROM raw_orders
+UNION ALL SELECT 'dim_customers', 'marts', 'table', count(*) FROM raw_customers
+"""
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = r"""
+WITH RECURSIVE nodes AS (
+    SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id IS NOT NULL),
+links AS (
+    SELECT DISTINCT customer_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email_key
+    FROM raw_customers WHERE customer_id IS NOT NULL AND email IS NOT NULL),
+pairs AS (
+    SELECT DISTINCT a.customer_id AS x, b.customer_id AS y
+    FROM links a JOIN links b ON a.email_key = b.email_key WHERE a.email_key <> ''),
+reach(x, y) AS (
+    SELECT x, y FROM pairs
+    UNION
+    SELECT r.x, p.y FROM reach r JOIN pairs p ON r.y = p.x),
+clusters AS (SELECT x, min(y) AS cluster_id, count(DISTINCT y) AS cluster_size FROM reach GROUP BY x)
+SELECT n.customer_id, coalesce(c.cluster_id, n.customer_id) AS cluster_id,
+       coalesce(c.cluster_size, 1) AS cluster_size
+FROM nodes n LEFT JOIN clusters c ON n.customer_id = c.x
+"""
