@@ -487,3 +487,22 @@ SELECT CAST(date_trunc('month', pending_at) AS TIMESTAMP) AS month, count(*) AS
        avg(to_processing) AS avg_hours_to_processing, avg(to_final) AS avg_hours_to_final
 FROM d GROUP BY 1
 """
+
+VALIDATION_HISTORY_SQL = f"""
+WITH verdicts AS (
+    SELECT ds, count_if(order_id IS NULL) = 0 AS ok FROM landed_orders GROUP BY ds
+    UNION ALL
+    SELECT ds, coalesce(sum(c) FILTER (WHERE order_id IS NOT NULL AND c > 1), 0) = 0
+    FROM (SELECT ds, order_id, count(*) AS c FROM landed_orders GROUP BY ds, order_id) GROUP BY ds
+    UNION ALL
+    SELECT ds, coalesce(count_if(total_amount < 0 OR total_amount > 1000000), 0) = 0 FROM landed_orders GROUP BY ds
+    UNION ALL
+    SELECT ds, coalesce(count_if(status NOT IN ({_STATUSES})), 0) = 0 FROM landed_orders GROUP BY ds
+    UNION ALL
+    SELECT ds, coalesce(count_if(created_at IS NOT NULL AND NOT coalesce({_STRFTIME_OK}, false)), 0) = 0
+    FROM landed_orders GROUP BY ds)
+SELECT 'orders_suite' AS suite_name, 'fact_orders_validation_' || ds AS run_name, count(*) AS evaluated,
+       CAST(count_if(ok) AS BIGINT) AS successful, CAST(count_if(NOT ok) AS BIGINT) AS failed,
+       count_if(NOT ok) = 0 AS success
+FROM verdicts GROUP BY ds
+"""
