@@ -153,3 +153,34 @@ def test_crawl_registers_tables_and_evolves_them(spark, scratch_dir):
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES curated_db.orders").collect()}
     assert "2026-02-28" in props["deprecated_partitions"]
     assert len(spark.sql("SHOW PARTITIONS curated_db.orders").collect()) == 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_partition_preview_returns_rows_of_the_partition(spark, data_root, scale):
+    from collections import Counter
+
+    folder = f"{data_root}/{scale}"
+    events = spark.read.parquet(f"{folder}/dashboard_metrics.parquet")
+    part = events.where((F.col("year") == "2026") & (F.col("month") == "03") & (F.col("day") == "15"))
+
+    def key(r):
+        return tuple(repr(v) for v in r)
+
+    available = Counter(key(r) for r in part.collect())
+    got = Counter(key(r) for r in lake_plans.partition_preview(spark, folder).collect())
+    assert sum(got.values()) == min(10, sum(available.values()))
+    assert all(available[k] >= n for k, n in got.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hourly_active_users_within_bounds(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    events = spark.read.parquet(f"{folder}/dashboard_metrics.parquet")
+    exact = {r.hour: (r.events, r.users) for r in events.groupBy(
+        F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")).collect()}
+    got = {r.hour: (r.events, r.users) for r in quality.approx_hourly_active_users(spark, folder).collect()}
+    assert got.keys() == exact.keys()
+    for hour, (events_n, users) in exact.items():
+        assert got[hour][0] == events_n
+        assert (got[hour][1] == 0) if users == 0 else abs(got[hour][1] - users) <= 0.05 * users
