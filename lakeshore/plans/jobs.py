@@ -227,8 +227,7 @@ def catalog_crawl_job(spark: SparkSession, root: str) -> DataFrame:
     session.configure(spark)
     objects = read_table(spark, root, "lake_objects")
     current = lake.crawl_listing(objects)
-    cutoff = objects.agg(F.max(F.to_date("last_modified")).alias("d"))
-    earlier = objects.join(F.broadcast(cutoff), F.to_date("last_modified") < F.col("d"), "left_semi")
+    earlier = lake.listing_before_last_day(objects)
     changes = lake.evolve_catalog(lake.crawl_listing(earlier), current)
     status = changes.groupBy("zone", "table_path").agg(
         F.count_if(F.col("status") == "new").alias("new_partitions"),

@@ -103,8 +103,7 @@ def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
     """
     session.configure(spark)
     objects = read_table(spark, root, "lake_objects")
-    cutoff = objects.agg(F.max(F.to_date("last_modified")).alias("d"))
-    earlier = objects.join(F.broadcast(cutoff), F.to_date("last_modified") < F.col("d"), "left_semi")
+    earlier = lake.listing_before_last_day(objects)
     return lake.evolve_catalog(lake.crawl_listing(earlier), lake.crawl_listing(objects))
 
 

@@ -273,3 +273,13 @@ def evolve_catalog(previous: DataFrame, current: DataFrame) -> DataFrame:
         .otherwise(F.lit("active"))
         .alias("status"),
     )
+
+
+def listing_before_last_day(objects: DataFrame) -> DataFrame:
+    """The objects last modified before the listing's latest day: the listing as a crawl one
+    day earlier would have seen it. The latest day is one scalar, read once and applied as a
+    pushed-down filter."""
+    last_day = objects.agg(F.max(F.to_date("last_modified"))).first()[0]
+    if last_day is None:
+        return objects.limit(0)
+    return objects.where(F.col("last_modified") < F.lit(dt.datetime.combine(last_day, dt.time())).cast("timestamp_ntz"))
