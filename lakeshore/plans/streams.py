@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import session
+from lakeshore.functions import hour_start
 from lakeshore.sources.tables import read_table
 from lakeshore.streaming import decode, sinks
 from lakeshore.streaming import jobs as stream_jobs
@@ -94,6 +95,27 @@ def stream_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+
+def event_time(decoded: str = "decoded"):
+    """The event time a record carries: ``created_at`` for orders, ``updated_at`` for customers
+    and products, ``ts`` otherwise; ISO-8601 text read as a UTC timestamp, NULL if unreadable."""
+    d = F.col(decoded)
+    text = F.coalesce(d["created_at"], d["updated_at"], d["ts"])
+    return F.try_to_timestamp(F.regexp_replace(text, "T", " ")).cast("timestamp_ntz")
+
+
+def stream_event_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per stream and arrival hour: decoded records, records with a readable event time, and the
+    approximate median and 95th percentile of the arrival lag in seconds."""
+    decoded = decode.with_decoded(_records(spark, root)).where(F.col("decoded.error_type").isNull())
+    lag = (F.unix_micros(F.col("arrival_ts").cast("timestamp")) - F.unix_micros(event_time().cast("timestamp"))) / F.lit(1e6)
+    return decoded.groupBy("stream_name", hour_start(F.col("arrival_ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(lag).alias("timed_records"),
+        F.percentile_approx(lag, [0.5, 0.95], 10000).alias("__p"),
+    ).select("stream_name", "hour", "records", "timed_records",
+             F.col("__p")[0].alias("p50_lag_seconds"), F.col("__p")[1].alias("p95_lag_seconds"))
+
 # Stream jobs ----------------------------------------------------------------------------------
 
 

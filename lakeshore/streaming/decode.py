@@ -48,6 +48,7 @@ FIELDS = (
     ("sku", "text"),
     ("warehouse", "text"),
     ("quantity", "int"),
+    ("ts", "text"),
 )
 
 _KIND_TYPES = {"int": LongType(), "text": StringType(), "number": DoubleType()}

@@ -172,3 +172,17 @@ def test_stamped_records_share_one_time(spark, case):
     assert len(stamps) == 1
     stamp = dt.datetime.strptime(stamps.pop(), "%Y-%m-%dT%H:%M:%S.%f")
     assert started - dt.timedelta(seconds=1) <= stamp <= finished
+
+
+def test_event_lag_counts(spark, case):
+    folder, rows = case
+    expected = {}
+    for r in rows:
+        if r["value"] is not None:
+            hour = r["arrival_ts"].replace(minute=0, second=0, microsecond=0)
+            expected[(r["stream_name"], hour)] = expected.get((r["stream_name"], hour), 0) + 1
+    got = streams.stream_event_lag(spark, folder).collect()
+    assert {(g.stream_name, g.hour): g.records for g in got} == expected
+    for g in got:
+        assert g.timed_records <= g.records
+        assert g.timed_records == 0 or g.p50_lag_seconds <= g.p95_lag_seconds
