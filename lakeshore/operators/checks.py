@@ -76,11 +76,17 @@ def check_date_not_in_future(df: DataFrame, column_name: str, as_of: dt.datetime
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key (an anti join)."""
+    """Child rows whose non-NULL key matches no parent key.
+
+    Only the child's distinct keys (deduplicated map-side) meet the parent keys in the anti
+    join; the orphan keys then select the child rows through a semi join, which adaptive
+    execution broadcasts when the orphans are few, so the child rows themselves need not be
+    shuffled and a hot key costs one row per task.
+    """
     parents = parent.select(F.col(field).alias("__parent_key")).where(F.col("__parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        parents, F.col(column) == F.col("__parent_key"), "left_anti"
-    )
+    keys = child.select(F.col(column).alias("__orphan_key")).where(F.col("__orphan_key").isNotNull()).distinct()
+    orphans = keys.join(parents, F.col("__orphan_key") == F.col("__parent_key"), "left_anti")
+    return child.join(orphans, F.col(column) == F.col("__orphan_key"), "left_semi")
 
 
 def check_total_orders(dim: DataFrame) -> DataFrame:
