@@ -51,3 +51,11 @@ def test_transformation_checks_run_on_published_models(spark, data_root, scratch
     assert len(rows) == 19
     assert {r.status for r in rows} <= {"pass", "fail"}
     assert os.path.exists(f"{scratch_dir}/marts/dim_customers") and os.path.exists(f"{scratch_dir}/raw/raw_orders")
+
+
+def test_command_line_lists_every_named_query():
+    from lakeshore.__main__ import named_queries
+
+    names = named_queries()
+    assert {"dim_customers", "validate_suite", "stream_processing_job", "quality_job"} <= set(names)
+    assert "publish_models" not in names and "run_archive" not in names
