@@ -225,3 +225,27 @@ def test_compaction_keeps_the_latest_rows(spark, scratch_dir):
     assert [p.email for p in jobs.customer_profiles(spark, out).collect()] == ["b@x.test"]
     jobs.process_batch(record(4, 9, "c@x.test"), 3, out)
     assert [p.email for p in jobs.customer_profiles(spark, out).collect()] == ["c@x.test"]
+
+
+def test_late_points_revise_their_own_alarm_period(spark, scratch_dir):
+    schema = ("ts timestamp_ntz, namespace string, metric_name string, dim_name string, dim_value string, "
+              "value double, unit string, received_at timestamp_ntz")
+
+    def points(rows):
+        return spark.createDataFrame(
+            [(ts, "DataQuality", m, "Pipeline", "Production", v, "Count", ts + dt.timedelta(days=lag))
+             for ts, m, v, lag in rows], schema)
+
+    jobs.alarm_batch(points([(T0, "FailedTests", 0.0, 0), (T0 + dt.timedelta(minutes=10), "StaleData", None, 0)]),
+                     0, scratch_dir)
+    first = {(r.alarm_name, r.window_start): (r.value, r.state) for r in jobs.alarm_table(spark, scratch_dir).collect()}
+    assert first[("data-quality-failures", T0)] == (0.0, "OK")
+    assert first[("data-freshness-check", T0)] == (None, "OK")
+    # Points for the same periods arrive three days late, in a later micro-batch.
+    jobs.alarm_batch(points([(T0 + dt.timedelta(minutes=2), "FailedTests", 2.0, 3), (T0, "StaleData", 1.0, 3)]),
+                     1, scratch_dir)
+    jobs.alarm_batch(points([(T0 + dt.timedelta(minutes=2), "FailedTests", 2.0, 3), (T0, "StaleData", 1.0, 3)]),
+                     1, scratch_dir)
+    later = {(r.alarm_name, r.window_start): (r.value, r.state) for r in jobs.alarm_table(spark, scratch_dir).collect()}
+    assert later[("data-quality-failures", T0)] == (2.0, "ALARM")
+    assert later[("data-freshness-check", T0)] == (1.0, "ALARM")
