@@ -186,3 +186,16 @@ def test_event_lag_counts(spark, case):
     for g in got:
         assert g.timed_records <= g.records
         assert g.timed_records == 0 or g.p50_lag_seconds <= g.p95_lag_seconds
+
+
+def test_error_archive_matches_failures(spark, case):
+    folder, rows = case
+    expected = {}
+    for r in rows:
+        if r["outcome"] in ("invalid_utf8", "invalid_json", "not_an_object"):
+            key = (r["arrival_ts"].strftime("%Y/%m/%d/%H"), r["outcome"])
+            n, b = expected.get(key, (0, 0))
+            expected[key] = (n + 1, b + len(r["data"]))
+    got = {(f"{g.year}/{g.month}/{g.day}/{g.hour}", g.error_type): (g.records, g.bytes)
+           for g in streams.stream_error_archive(spark, folder).collect()}
+    assert got == expected
