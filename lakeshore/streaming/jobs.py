@@ -247,13 +247,13 @@ def raw_archive_rows(records: DataFrame) -> DataFrame:
 
 
 def error_archive_rows(records: DataFrame) -> DataFrame:
-    """Archive lines of the deliveries that fail decoding: base64 payload, folder values and
-    ``error_type``."""
+    """Archive lines of the deliveries that fail decoding: base64 payload (one line each, without
+    the line breaks Spark inserts into long encodings), folder values and ``error_type``."""
     folders = sinks.archive_folders("arrival_ts")
     # Micro-batches are capped in size, so spreading them round-robin before decoding is cheap.
     decoded = with_decoded(records.repartition(max(records.sparkSession.sparkContext.defaultParallelism, 1)))
     rows = decoded.where(F.col("decoded.error_type").isNotNull()).select(
-        F.base64("data").alias("value"), *[c.alias(k) for k, c in folders.items()],
+        F.regexp_replace(F.base64("data"), "[\r\n]", "").alias("value"), *[c.alias(k) for k, c in folders.items()],
         F.col("decoded.error_type").alias("error_type"),
     )
     return _spread_by_folder(rows, [*ARCHIVE_KEYS, "error_type"])
