@@ -184,3 +184,29 @@ def test_hourly_active_users_within_bounds(spark, data_root, scale):
     for hour, (events_n, users) in exact.items():
         assert got[hour][0] == events_n
         assert (got[hour][1] == 0) if users == 0 else abs(got[hour][1] - users) <= 0.05 * users
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_crawl_matches_a_plain_walk(spark, data_root, scale):
+    import re
+
+    import pyarrow.parquet as pq
+
+    folder = f"{data_root}/{scale}"
+    objects = pq.read_table(f"{folder}/lake_objects.parquet").to_pylist()
+    expected = {}
+    for o in objects:
+        key = o["key"]
+        name = key.rsplit("/", 1)[-1]
+        if key.endswith("/") or name.startswith((".", "_")) or key.endswith((".tmp", ".crc")):
+            continue
+        folders = key.split("/")[:-1]
+        parts = [i for i, seg in enumerate(folders) if re.fullmatch(r"[^/=]+=[^/]*|\d{4}-\d{2}-\d{2}", seg)]
+        first = parts[0] if parts else len(folders)
+        table = "/".join(folders[: max(first, 1)])
+        partition = "/".join(seg if "=" in seg else f"ds={seg}" for seg in (folders[first:] if parts else []))
+        n, b = expected.get((key.split("/")[0], table, partition), (0, 0))
+        expected[(key.split("/")[0], table, partition)] = (n + 1, b + (o["size"] or 0))
+    got = {(r.zone, r.table_path, r.partition): (r.objects, r.bytes)
+           for r in lake_plans.discover_tables(spark, folder).collect()}
+    assert got == expected
