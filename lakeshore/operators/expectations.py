@@ -1,7 +1,7 @@
 """Expectation suites: named lists of column expectations evaluated to verdict rows.
 
-A suite is evaluated with one aggregate over the table for every row-level expectation plus one
-grouping per uniqueness expectation; only the verdict rows leave the executors.
+A suite is evaluated in one pass: the grouping its uniqueness expectation needs also carries
+the counters of every row-level expectation; only the verdict rows leave the executors.
 
 Every verdict row carries ``expectation_type, column_name, element_count, missing_count,
 unexpected_count, unexpected_percent, success``. NULLs are skipped and left out of the
@@ -128,33 +128,48 @@ def _verdict(e: Expectation, element: Column, missing: Column, unexpected: Colum
 
 
 def evaluate(df: DataFrame, expectations: Sequence[Expectation], by: Sequence[str] = ()) -> DataFrame:
-    """Verdict rows for ``expectations`` on ``df`` - or on every group of ``by``, in one pass -
-    ordered by group and then as given."""
+    """Verdict rows for ``expectations`` on ``df`` - or on every group of ``by`` - ordered by
+    group and then as given.
+
+    The table is read once: when the suite has a uniqueness expectation, the row-level counters
+    are computed per value of its column (partially on every map task) and summed afterwards, so
+    the grouping that uniqueness needs carries everything else too.
+    """
     by = list(by)
     row_level = [(i, e) for i, e in enumerate(expectations) if e.expectation_type != UNIQUE]
     unique = [(i, e) for i, e in enumerate(expectations) if e.expectation_type == UNIQUE]
+    counters = []
+    for i, e in row_level:
+        counters.append((f"m{i}", F.col(e.column).isNull()))
+        counters.append((f"u{i}", _unexpected(e)))
     parts = []
-    if row_level:
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for i, e in row_level:
-            aggs.append(F.count_if(F.col(e.column).isNull()).alias(f"m{i}"))
-            aggs.append(F.count_if(_unexpected(e)).alias(f"u{i}"))
-        stats = df.groupBy(*by).agg(*aggs)
+    carried = False
+    for j, (i, e) in enumerate(unique):
+        carry = counters if j == 0 else []
+        carried = carried or bool(carry)
+        per_value = df.groupBy(*by, F.col(e.column).alias("__k")).agg(
+            F.count(F.lit(1)).alias("__c"), *[F.count_if(cond).alias(name) for name, cond in carry]
+        )
+        stats = per_value.groupBy(*by).agg(
+            F.coalesce(F.sum("__c"), F.lit(0)).alias("n"),
+            F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__c"))), F.lit(0)).alias("m"),
+            F.coalesce(F.sum(F.when(F.col("__k").isNotNull() & (F.col("__c") > 1), F.col("__c"))), F.lit(0)).alias("u"),
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name, _ in carry],
+        )
+        verdicts = [F.struct(F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col("m"), F.col("u")).alias("v"))]
+        if carry:
+            verdicts += [
+                F.struct(F.lit(r).alias("pos"), _verdict(re_, F.col("n"), F.col(f"m{r}"), F.col(f"u{r}")).alias("v"))
+                for r, re_ in row_level
+            ]
+        parts.append(stats.select(*by, F.inline(F.array(*verdicts))))
+    if row_level and not carried:
+        stats = df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *[F.count_if(cond).alias(name) for name, cond in counters])
         verdicts = [
             F.struct(F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col(f"m{i}"), F.col(f"u{i}")).alias("v"))
             for i, e in row_level
         ]
         parts.append(stats.select(*by, F.inline(F.array(*verdicts))))
-    for i, e in unique:
-        counts = df.groupBy(*by, F.col(e.column).alias("__k")).agg(F.count(F.lit(1)).alias("__c"))
-        stats = counts.groupBy(*by).agg(
-            F.coalesce(F.sum("__c"), F.lit(0)).alias("n"),
-            F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("__c"))), F.lit(0)).alias("m"),
-            F.coalesce(F.sum(F.when(F.col("__k").isNotNull() & (F.col("__c") > 1), F.col("__c"))), F.lit(0)).alias("u"),
-        )
-        parts.append(
-            stats.select(*by, F.lit(i).alias("pos"), _verdict(e, F.col("n"), F.col("m"), F.col("u")).alias("v"))
-        )
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
