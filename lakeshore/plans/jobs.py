@@ -98,8 +98,9 @@ def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECK
                         positive_at_source: dict[str, str] | None = None) -> DataFrame:
     """Failures per declared check, ``pass`` or ``fail``.
 
-    Row-level checks of one relation share one aggregate over it; each uniqueness check is one
-    grouping; the relationship check is an anti join.
+    The row-level checks of a relation ride along in the grouping of its uniqueness check, so a
+    relation is read once for both; accepted values group the one column, and the relationship
+    check is a key-reduced anti join.
     """
     spark = next(iter(relations.values())).sparkSession
     positive_at_source = POSITIVE_AT_SOURCE if positive_at_source is None else positive_at_source
@@ -107,29 +108,45 @@ def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECK
         (positive_at_source.get(r, r), c, col, r) if c == "positive_values" else (r, c, col, r)
         for r, c, col in declared
     ]
+    def condition(check: str, col: str):
+        if check == "not_null":
+            return F.col(col).isNull()
+        if check == "positive_values":
+            return F.col(col) <= 0
+        return F.col(col) < 0
+
+    def labelled(shown, check, col, failures):
+        return F.struct(F.lit(shown).alias("relation"), F.lit(check).alias("check_name"),
+                        F.lit(col).alias("column_name"), failures.alias("failures"))
+
     parts = []
     for relation in dict.fromkeys(r for r, _, _, _ in declared):
         df = relations[relation]
         row_checks = [(c, col, shown) for r, c, col, shown in declared
                       if r == relation and c in ("not_null", "positive_values", "assert_total_orders_positive")]
-        if row_checks:
-            aggs = []
-            for c, col, shown in row_checks:
-                if c == "not_null":
-                    cond = F.col(col).isNull()
-                elif c == "positive_values":
-                    cond = F.col(col) <= 0
-                else:
-                    cond = F.col(col) < 0
-                aggs.append(F.struct(F.lit(shown).alias("relation"), F.lit(c).alias("check_name"),
-                                     F.lit(col).alias("column_name"), F.count_if(cond).alias("failures")))
-            parts.append(df.agg(F.array(*aggs).alias("a")).select(F.inline("a")))
-        for r, c, col, _shown in declared:
+        uniques = [(col, shown) for r, c, col, shown in declared if r == relation and c == "unique"]
+        counters = [(f"__f{n}", condition(c, col)) for n, (c, col, _shown) in enumerate(row_checks)]
+        if uniques:
+            # One pass: the uniqueness grouping also carries the row-level failure counters.
+            key, shown_key = uniques[0]
+            per_value = df.groupBy(F.col(key).alias("__k")).agg(
+                F.count(F.lit(1)).alias("__c"), *[F.count_if(cond).alias(name) for name, cond in counters])
+            results = [labelled(shown_key, "unique", key,
+                                F.count_if(F.col("__k").isNotNull() & (F.col("__c") > 1)))]
+            results += [labelled(shown, c, col, F.coalesce(F.sum(f"__f{n}"), F.lit(0)))
+                        for n, (c, col, shown) in enumerate(row_checks)]
+            parts.append(per_value.agg(F.array(*results).alias("a")).select(F.inline("a")))
+            for col, shown in uniques[1:]:
+                parts.append(checks.check_unique(df, col).agg(F.count(F.lit(1)).alias("failures")).select(
+                    F.inline(F.array(labelled(shown, "unique", col, F.col("failures"))))))
+        elif row_checks:
+            results = [labelled(shown, c, col, F.count_if(cond))
+                       for (c, col, shown), (_name, cond) in zip(row_checks, counters)]
+            parts.append(df.agg(F.array(*results).alias("a")).select(F.inline("a")))
+        for r, c, col, shown in declared:
             if r != relation:
                 continue
-            if c == "unique":
-                failures = checks.check_unique(df, col).agg(F.count(F.lit(1)).alias("failures"))
-            elif c == "accepted_values":
+            if c == "accepted_values":
                 failures = checks.check_accepted_values(df, col, marts.ORDER_TIERS).agg(
                     F.count(F.lit(1)).alias("failures"))
             elif c == "relationships":
@@ -137,8 +154,7 @@ def run_declared_checks(relations: dict[str, DataFrame], declared=DECLARED_CHECK
                     F.count(F.lit(1)).alias("failures"))
             else:
                 continue
-            parts.append(failures.select(F.lit(relation).alias("relation"), F.lit(c).alias("check_name"),
-                                         F.lit(col).alias("column_name"), "failures"))
+            parts.append(failures.select(F.inline(F.array(labelled(shown, c, col, F.col("failures"))))))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
