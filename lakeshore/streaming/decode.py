@@ -126,8 +126,7 @@ def decode_one(data) -> dict:
     return out
 
 
-@F.pandas_udf(DECODED_TYPE)
-def decode_payloads(data: pd.Series) -> pd.DataFrame:
+def _decode_batch(data: pd.Series) -> pd.DataFrame:
     """Vectorized ``decode_one`` over a batch of payloads."""
     rows = [decode_one(v) for v in data]
     columns = {}
@@ -145,6 +144,11 @@ def decode_payloads(data: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(columns)
 
 
+# Marked nondeterministic only so that the optimizer never copies the call into each filter and
+# field that reads its result: every payload is decoded exactly once per query.
+decode_payloads = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+
+
 ENVELOPE = ("stream_name", "shard_id", "seq", "arrival_ts")
 
 
