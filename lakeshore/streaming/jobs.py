@@ -145,10 +145,28 @@ class ProcessingSinks:
 
     root: str
 
-    def __getattr__(self, name):
-        if name in ("orders", "customers", "products", "dead_letters", "outcomes"):
-            return f"{self.root.rstrip('/')}/{name}"
-        raise AttributeError(name)
+    def _folder(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    @property
+    def orders(self) -> str:
+        return self._folder("orders")
+
+    @property
+    def customers(self) -> str:
+        return self._folder("customers")
+
+    @property
+    def products(self) -> str:
+        return self._folder("products")
+
+    @property
+    def dead_letters(self) -> str:
+        return self._folder("dead_letters")
+
+    @property
+    def outcomes(self) -> str:
+        return self._folder("outcomes")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out: ProcessingSinks) -> None:
