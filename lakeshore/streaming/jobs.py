@@ -93,14 +93,6 @@ ALARM_PARTIAL_SCHEMA = _fields(
     ("value_max", DoubleType()),
     ("value_count", LongType()),
 )
-RAW_SCHEMA = _fields(
-    ("seq", LongType()),
-    ("stream_name", StringType()),
-    ("shard_id", StringType()),
-    ("partition_key", StringType()),
-    ("arrival_ts", TimestampNTZType()),
-    ("data", BinaryType()),
-)
 
 
 # Handlers' projections ------------------------------------------------------------------------
@@ -207,6 +199,11 @@ def order_table(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
     return sinks.distinct_records(sinks.read_batches(spark, out.orders, ORDER_SCHEMA), RECORD_KEY)
 
 
+def dead_letter_table(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
+    """Deliveries set aside because they could not be decoded, one row per delivery kept."""
+    return sinks.read_batches(spark, out.dead_letters, DEAD_LETTER_SCHEMA).drop("batch_id")
+
+
 def customer_profiles(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
     """Current customer profiles: per customer, its latest record."""
     return sinks.read_latest(spark, out.customers, CUSTOMER_SCHEMA, "customer_id", RECORD_ORDER)

@@ -126,6 +126,8 @@ def test_processing_job_survives_restart_and_replay(spark, scratch_dir):
     for o, n in third.items():
         expected[o] += n  # the later file carries new sequence numbers, so they are new records
     assert counts == expected
+    failed = sum(1 for p in base if _python_outcome(p) in ("invalid_utf8", "invalid_json", "not_an_object"))
+    assert jobs.dead_letter_table(spark, out).count() == failed
     orders = jobs.order_table(spark, out)
     assert orders.count() == orders.select("stream_name", "shard_id", "seq").distinct().count()
     nan_amount = orders.where(F.col("seq") == 0).first().amount
