@@ -126,13 +126,23 @@ def read_day_partitioned(spark: SparkSession, target: str, schema: StructType) -
 # Models and external tables -------------------------------------------------------------------
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str, layer: str, location: str | None = None) -> str:
+def model_database(env: str, layer: str) -> str:
+    """The database a model's tables are published into: one per environment and layer."""
+    return f"{env}_{layer}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str, layer: str, location: str | None = None,
+                database: str | None = None) -> str:
     """Publish a model by its layer: staging and intermediate models as views, marts as tables
-    rebuilt in full at ``location``. Returns the materialization."""
+    rebuilt in full at ``location`` (in ``database`` when given). Returns the materialization."""
     if layer in ("staging", "intermediate"):
         df.createOrReplaceTempView(name)
         return "view"
-    (df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name))
+    qualified = name
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        qualified = f"`{database}`.`{name}`"
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(qualified)
     return "table"
 
 

@@ -210,3 +210,13 @@ def test_listing_crawl_matches_a_plain_walk(spark, data_root, scale):
     got = {(r.zone, r.table_path, r.partition): (r.objects, r.bytes)
            for r in lake_plans.discover_tables(spark, folder).collect()}
     assert got == expected
+
+
+def test_marts_publish_into_the_environment_database(spark, scratch_dir):
+    df = spark.createDataFrame([(1,)], "x bigint")
+    database = lake.model_database("dev", "marts")
+    assert lake.materialize(spark, df, "env_case", "marts", f"{scratch_dir}/t", database) == "table"
+    assert lake.materialize(spark, df, "env_case", "marts", f"{scratch_dir}/t", database) == "table"
+    assert spark.table("dev_marts.env_case").count() == 1
+    assert lake.materialize(spark, df, "env_view_case", "staging") == "view"
+    assert spark.table("env_view_case").count() == 1
