@@ -16,7 +16,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.sources.lake import list_objects
+from lakeshore.sources.lake import drop_external_definition, list_objects
 
 
 def _quote(name: str) -> str:
@@ -51,7 +51,8 @@ def partition_keys(spark: SparkSession, location: str) -> list[str]:
 
 def register_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
     """Register ``location`` as an external Parquet table with its inferred (merged) schema and
-    every partition; returns the table."""
+    every partition, replacing an earlier external definition (never a managed table); returns
+    the table."""
     inferred = spark.read.option("mergeSchema", "true").parquet(location)
     partitions = partition_keys(spark, location)
     data_cols = [f for f in inferred.schema.fields if f.name not in partitions]
@@ -59,7 +60,7 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
                         + [f"{_quote(p)} {inferred.schema[p].dataType.simpleString()}" for p in partitions])
     qualified = f"{_quote(database)}.{_quote(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    drop_external_definition(spark, f"{database}.{name}")
     partitioned = f" PARTITIONED BY ({', '.join(_quote(p) for p in partitions)})" if partitions else ""
     spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
     if partitions:

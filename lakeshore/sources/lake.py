@@ -151,10 +151,12 @@ def external_partitioned_table(spark: SparkSession, df: DataFrame, name: str, lo
     """Write ``df`` as Snappy Parquet partitioned by text keys under ``location``, register an
     external table over it, register every partition, and return the table.
 
-    Partition values are kept verbatim as strings ('3' and '03' are different partitions).
+    Partition values are kept verbatim as strings ('3' and '03' are different partitions). The
+    location must not hold data yet; an existing external definition of ``name`` is replaced,
+    while a managed table of that name is an error, so no data is ever removed.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
         .parquet(location)
@@ -162,7 +164,7 @@ def external_partitioned_table(spark: SparkSession, df: DataFrame, name: str, lo
     data_cols = [f for f in df.schema.fields if f.name not in partition_by]
     columns = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols]
                         + [f"`{p}` string" for p in partition_by])
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    drop_external_definition(spark, name)
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet "
         f"OPTIONS (compression 'snappy') PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'"
@@ -171,6 +173,17 @@ def external_partitioned_table(spark: SparkSession, df: DataFrame, name: str, lo
     return spark.table(name)
 
 
+def drop_external_definition(spark: SparkSession, name: str) -> None:
+    """Remove the catalog definition of an external table ``name`` so it can be registered
+    again; its files stay. A managed table, whose drop would delete data, is refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    table_type = spark.catalog.getTable(name).tableType
+    if table_type not in ("EXTERNAL", "VIEW", "TEMPORARY"):
+        raise ValueError(f"{name} is a {table_type.lower()} table; refusing to replace it")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def partition_preview(table: DataFrame, year: str, month: str, day: str, n: int = 10) -> DataFrame:
     """Up to ``n`` rows of one partition; the partition keys compare as text."""
     return table.where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day)).limit(n)
