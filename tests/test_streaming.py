@@ -251,3 +251,18 @@ def test_late_points_revise_their_own_alarm_period(spark, scratch_dir):
     later = {(r.alarm_name, r.window_start): (r.value, r.state) for r in jobs.alarm_table(spark, scratch_dir).collect()}
     assert later[("data-quality-failures", T0)] == (2.0, "ALARM")
     assert later[("data-freshness-check", T0)] == (1.0, "ALARM")
+
+
+def test_error_filter_runs_on_a_stream(spark, data_root, scratch_dir):
+    from lakeshore.operators import monitoring
+
+    folder = f"{data_root}/sf0.01"
+    seen = []
+
+    def handle(df, bid):
+        seen.extend(tuple(r) for r in df.collect())
+
+    stream = file_stream(spark, folder, "app_logs.parquet")
+    run_batches(monitoring.error_log_filter(stream), handle, f"{scratch_dir}/ckpt")
+    batch = monitoring.error_log_filter(spark.read.parquet(f"{folder}/app_logs.parquet"))
+    assert sorted(seen, key=repr) == sorted((tuple(r) for r in batch.collect()), key=repr)
