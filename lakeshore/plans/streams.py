@@ -132,9 +132,12 @@ def stream_source(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_batches(spark, f"{work}/records", stream.schema).drop("batch_id")
 
 
-def run_processing(spark: SparkSession, stream: DataFrame, work: str) -> stream_jobs.ProcessingSinks:
+def run_processing(spark: SparkSession, stream: DataFrame, work: str,
+                   outputs=stream_jobs.ALL_OUTPUTS) -> stream_jobs.ProcessingSinks:
+    """Run the record-processing job over ``stream`` with its checkpoint and sinks under
+    ``work``, writing the ``outputs`` asked for."""
     out = stream_jobs.ProcessingSinks(f"{work}/sinks")
-    run_batches(stream, lambda df, bid: stream_jobs.process_batch(df, bid, out), f"{work}/_checkpoint")
+    run_batches(stream, lambda df, bid: stream_jobs.process_batch(df, bid, out, outputs), f"{work}/_checkpoint")
     return out
 
 
@@ -148,7 +151,7 @@ def stream_processing_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_order_sink(spark: SparkSession, root: str) -> DataFrame:
     """The order table the stream keeps: one row per distinct order record."""
     work = session.work_dir(spark, "stream_orders")
-    out = run_processing(spark, _stream(spark, root), work)
+    out = run_processing(spark, _stream(spark, root), work, outputs=("orders",))
     return stream_jobs.order_table(spark, out).select(
         "stream_name", "shard_id", "seq", "arrival_ts", "payload", "order_id", "customer_id", "status",
         "amount", "created_at",
@@ -158,7 +161,7 @@ def stream_order_sink(spark: SparkSession, root: str) -> DataFrame:
 def stream_customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Customer profiles kept current from the stream."""
     work = session.work_dir(spark, "stream_customers")
-    out = run_processing(spark, _stream(spark, root), work)
+    out = run_processing(spark, _stream(spark, root), work, outputs=("customers",))
     return stream_jobs.customer_profiles(spark, out).select(
         "customer_id", "email", "first_name", "last_name", "updated_at", "arrival_ts", "seq"
     )
@@ -167,7 +170,7 @@ def stream_customer_profile(spark: SparkSession, root: str) -> DataFrame:
 def stream_product_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Product inventory levels kept current from the stream."""
     work = session.work_dir(spark, "stream_products")
-    out = run_processing(spark, _stream(spark, root), work)
+    out = run_processing(spark, _stream(spark, root), work, outputs=("products",))
     return stream_jobs.product_inventory(spark, out).select(
         "product_id", "sku", "warehouse", "quantity", "updated_at", "arrival_ts", "seq"
     )

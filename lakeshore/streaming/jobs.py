@@ -161,31 +161,32 @@ class ProcessingSinks:
         return self._folder("outcomes")
 
 
-def process_batch(batch: DataFrame, batch_id: int, out: ProcessingSinks) -> None:
+#: Every output of the record-processing job.
+ALL_OUTPUTS = ("outcomes", "orders", "customers", "products", "dead_letters")
+
+
+def process_batch(batch: DataFrame, batch_id: int, out: ProcessingSinks, outputs=ALL_OUTPUTS) -> None:
     """Decode, stamp and route one micro-batch; keep orders, upsert profiles and inventory,
-    set failures aside and record every delivery's outcome."""
-    decoded = (
-        with_decoded(batch)
-        .withColumn("processed_at", F.date_format(F.current_timestamp(), PROCESSED_AT_FORMAT))
-        .persist()
+    set failures aside and record every delivery's outcome (or only the ``outputs`` asked for)."""
+    decoded = with_decoded(batch).withColumn(
+        "processed_at", F.date_format(F.current_timestamp(), PROCESSED_AT_FORMAT)
     )
+    if len(outputs) > 1:
+        decoded = decoded.persist()
+    writes = {
+        "outcomes": lambda: decoded.select(*[n for n, _ in ENVELOPE_FIELDS], outcome().alias("outcome")),
+        "orders": lambda: order_records(decoded).dropDuplicates(list(RECORD_KEY)),
+        "customers": lambda: sinks.latest_per_key(customer_records(decoded), "customer_id", RECORD_ORDER),
+        "products": lambda: sinks.latest_per_key(product_records(decoded), "product_id", RECORD_ORDER),
+        "dead_letters": lambda: decoded.where(F.col("decoded.error_type").isNotNull()).select(
+            *[n for n, _ in ENVELOPE_FIELDS], "data", F.col("decoded.error_type").alias("error_type")),
+    }
     try:
-        sinks.write_batch(decoded.select(*[n for n, _ in ENVELOPE_FIELDS], outcome().alias("outcome")),
-                          out.outcomes, batch_id)
-        sinks.write_batch(order_records(decoded).dropDuplicates(list(RECORD_KEY)), out.orders, batch_id)
-        sinks.write_batch(sinks.latest_per_key(customer_records(decoded), "customer_id", RECORD_ORDER),
-                          out.customers, batch_id)
-        sinks.write_batch(sinks.latest_per_key(product_records(decoded), "product_id", RECORD_ORDER),
-                          out.products, batch_id)
-        sinks.write_batch(
-            decoded.where(F.col("decoded.error_type").isNotNull()).select(
-                *[n for n, _ in ENVELOPE_FIELDS], "data", F.col("decoded.error_type").alias("error_type")
-            ),
-            out.dead_letters,
-            batch_id,
-        )
+        for name in outputs:
+            sinks.write_batch(writes[name](), getattr(out, name), batch_id)
     finally:
-        decoded.unpersist()
+        if len(outputs) > 1:
+            decoded.unpersist()
 
 
 def outcome_counts(spark: SparkSession, out: ProcessingSinks) -> DataFrame:
