@@ -62,7 +62,20 @@ def connected_components(edges: DataFrame, node_col: str, attr_col: str, nodes:
     links = edges.select(node_col, attr_col).where(F.col(node_col).isNotNull() & F.col(attr_col).isNotNull()).distinct()
     if nodes is None:
         nodes = links.select(node_col).distinct()
-    labels = nodes.select(node_col).distinct().withColumn("component", F.col(node_col)).checkpoint()
+    # An attribute value held by one node links nothing; only nodes sharing a value take part in
+    # the iterations, and every other node is its own component.
+    shared = links.groupBy(attr_col).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(attr_col)
+    links = links.join(shared, attr_col, "left_semi").checkpoint()
+    labels = _propagate(links, node_col, attr_col, max_iterations, checkpoint_every)
+    all_nodes = nodes.select(node_col).distinct()
+    return all_nodes.join(labels, node_col, "left").select(
+        node_col, F.coalesce(F.col("component"), F.col(node_col)).alias("component")
+    )
+
+
+def _propagate(links: DataFrame, node_col: str, attr_col: str, max_iterations: int, checkpoint_every: int) -> DataFrame:
+    """Minimum-label propagation with pointer jumping over the linked nodes."""
+    labels = links.select(node_col).distinct().withColumn("component", F.col(node_col)).checkpoint()
     for i in range(max_iterations):
         attr_label = links.join(labels, node_col).groupBy(attr_col).agg(F.min("component").alias("c"))
         offered = links.join(attr_label, attr_col).groupBy(node_col).agg(F.min("c").alias("offer"))
