@@ -29,15 +29,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="lakeshore-")
-        sc.setCheckpointDir(root)
-        return root
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="lakeshore-")
+            if not sc.getCheckpointDir():
+                sc.setCheckpointDir(_LOCAL_ROOTS[sc.applicationId])
+        return _LOCAL_ROOTS[sc.applicationId]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at shared storage so that jobs can keep "
         "their intermediate and published data"
@@ -52,10 +57,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a shared folder; return it."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = _checkpoint_root(spark)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(_checkpoint_root(spark))
     return sc.getCheckpointDir()
