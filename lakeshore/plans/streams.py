@@ -133,11 +133,19 @@ def stream_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_processing(spark: SparkSession, stream: DataFrame, work: str,
-                   outputs=stream_jobs.ALL_OUTPUTS) -> stream_jobs.ProcessingSinks:
+                   outputs=stream_jobs.ALL_OUTPUTS, compact_every: int | None = None) -> stream_jobs.ProcessingSinks:
     """Run the record-processing job over ``stream`` with its checkpoint and sinks under
-    ``work``, writing the ``outputs`` asked for."""
+    ``work``, writing the ``outputs`` asked for. With ``compact_every``, the profile and
+    inventory upserts are folded into snapshots after every that many micro-batches, so reads
+    stay bounded however long the stream runs."""
     out = stream_jobs.ProcessingSinks(f"{work}/sinks")
-    run_batches(stream, lambda df, bid: stream_jobs.process_batch(df, bid, out, outputs), f"{work}/_checkpoint")
+
+    def handle(df, batch_id):
+        stream_jobs.process_batch(df, batch_id, out, outputs)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            stream_jobs.compact_profiles(spark, out)
+
+    run_batches(stream, handle, f"{work}/_checkpoint")
     return out
 
 

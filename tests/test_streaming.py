@@ -266,3 +266,24 @@ def test_error_filter_runs_on_a_stream(spark, data_root, scratch_dir):
     run_batches(monitoring.error_log_filter(stream), handle, f"{scratch_dir}/ckpt")
     batch = monitoring.error_log_filter(spark.read.parquet(f"{folder}/app_logs.parquet"))
     assert sorted(seen, key=repr) == sorted((tuple(r) for r in batch.collect()), key=repr)
+
+
+def test_periodic_compaction_keeps_results(spark, scratch_dir):
+    from lakeshore.plans.streams import run_processing
+
+    src = f"{scratch_dir}/in"
+    os.makedirs(src)
+    base = [p for p, _ in PAYLOADS]
+    for n in range(3):
+        _write_file(spark, src, n, base)
+    schema = spark.read.parquet(f"{src}/stream_000.parquet").schema
+
+    def run(work, every):
+        out = run_processing(spark, file_stream(spark, src, "stream_*.parquet", schema, max_files_per_trigger=1),
+                             work, compact_every=every)
+        profiles = jobs.customer_profiles(spark, out).drop("processed_at")
+        inventory = jobs.product_inventory(spark, out).drop("processed_at")
+        return sorted(profiles.collect()), sorted(inventory.collect())
+
+    assert run(f"{scratch_dir}/a", 2) == run(f"{scratch_dir}/b", None)
+    assert os.path.exists(f"{scratch_dir}/a/sinks/customers/_snapshots")
