@@ -4,7 +4,8 @@ Each job is a ``foreachBatch`` handler plus a reader for what it keeps. Handlers
 output of a micro-batch into folders named by the batch id, so a replayed batch changes nothing,
 and the streaming checkpoint guarantees no batch is skipped: together a stop and restart at any
 point neither loses nor repeats a record. Readers merge the batch folders with distributed
-aggregates.
+aggregates. The archives are the exception: they are written by Spark's exactly-once text file
+sink straight into the hourly folders.
 """
 
 from __future__ import annotations
