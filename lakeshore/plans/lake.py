@@ -94,11 +94,11 @@ def discover_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog changes between the crawl as of each partition's previous day and now.
+    """Catalog changes between a crawl one day earlier and a crawl now.
 
-    The earlier crawl sees only objects modified before the latest day of the listing, so
-    partitions and tables whose objects all arrived later are ``new``; entries that are no longer
-    present would be ``deprecated``.
+    The earlier crawl sees only objects modified before the listing's latest day, so partitions
+    whose objects all arrived on that day are ``new``, the others ``active``; an entry the earlier
+    crawl had but the current one lacks would be ``deprecated``.
     """
     session.configure(spark)
     objects = read_table(spark, root, "lake_objects")
