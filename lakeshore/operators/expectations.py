@@ -203,8 +203,13 @@ def validate_partitions(df: DataFrame, suite: Suite = ORDERS_SUITE, ds_column: s
 
 
 def summarize_runs(history: DataFrame, suite_name: str = "orders_suite") -> DataFrame:
-    """Per suite and run: expectations evaluated, passed and failed, and the run's verdict."""
+    """Per suite and run: expectations evaluated, passed and failed, and the run's verdict.
+
+    Runs of one name are told apart by ``run_id``, if ``history`` has it.
+    """
+    run_id = ["run_id"] if "run_id" in history.columns else []
     return history.groupBy(
+        *run_id,
         F.coalesce(F.col("suite_name"), F.lit(suite_name)).alias("suite_name") if "suite_name" in history.columns
         else F.lit(suite_name).alias("suite_name"),
         "run_name",
@@ -212,4 +217,4 @@ def summarize_runs(history: DataFrame, suite_name: str = "orders_suite") -> Data
         F.count(F.lit(1)).alias("evaluated"),
         F.count_if(F.col("success")).alias("successful"),
         F.count_if(~F.col("success")).alias("failed"),
-    ).withColumn("success", F.col("failed") == 0)
+    ).withColumn("success", F.col("failed") == 0).drop("run_id")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +30,15 @@ def merge_batches(batches: DataFrame, target: str, key: str, order_cols: Sequenc
     """Upsert the load batches in ``batches`` into the table at ``target``; returns the delta id.
 
     The batches are reduced to the latest version per key and written as one delta folder whose
-    name is derived from the batches it holds (first and last batch and row count), so running
-    the same batches again overwrites the same folder. Rows whose key is NULL are dropped.
+    name is derived from their rows in any order, so running the same batches again overwrites the
+    same folder and other batches never do. Rows whose key is NULL are dropped.
     """
     columns = list(columns or [c for c in batches.columns if c != batch_col])
-    span = batches.agg(
-        F.min(batch_col).cast("string").alias("lo"), F.max(batch_col).cast("string").alias("hi"),
-        F.count(F.lit(1)).alias("n"), F.count(batch_col).alias("loaded"),
+    row_hash = F.xxhash64(*batches.columns)
+    content = batches.agg(
+        F.count(F.lit(1)), F.bit_xor(row_hash), F.sum(row_hash.cast("decimal(38,0)")), F.min(batch_col).cast("string")
     ).first()
-    delta_id = hashlib.sha1(f"{span.lo}|{span.hi}|{span.n}|{span.loaded}".encode()).hexdigest()[:16]
+    delta_id = hashlib.sha1("|".join(map(str, content)).encode()).hexdigest()[:16]
     reduced = latest_version(batches, key, order_cols, columns)
     reduced.write.mode("overwrite").parquet(f"{target.rstrip('/')}/delta={delta_id}")
     return delta_id
@@ -51,7 +52,7 @@ def read_merged(spark: SparkSession, target: str, schema: StructType, key: str,
 
 
 def connected_components(edges: DataFrame, node_col: str, attr_col: str, nodes: DataFrame | None = None,
-                         max_iterations: int = 200, checkpoint_every: int = 1) -> DataFrame:
+                         checkpoint_every: int = 1) -> DataFrame:
     """Label each node with the smallest node id of its component, where two nodes are linked
     when they share an attribute value. Nodes without edges are their own component.
 
@@ -66,17 +67,20 @@ def connected_components(edges: DataFrame, node_col: str, attr_col: str, nodes:
     # the iterations, and every other node is its own component.
     shared = links.groupBy(attr_col).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select(attr_col)
     links = links.join(shared, attr_col, "left_semi").checkpoint()
-    labels = _propagate(links, node_col, attr_col, max_iterations, checkpoint_every)
+    labels = _propagate(links, node_col, attr_col, checkpoint_every)
     all_nodes = nodes.select(node_col).distinct()
     return all_nodes.join(labels, node_col, "left").select(
         node_col, F.coalesce(F.col("component"), F.col(node_col)).alias("component")
     )
 
 
-def _propagate(links: DataFrame, node_col: str, attr_col: str, max_iterations: int, checkpoint_every: int) -> DataFrame:
-    """Minimum-label propagation with pointer jumping over the linked nodes."""
+def _propagate(links: DataFrame, node_col: str, attr_col: str, checkpoint_every: int) -> DataFrame:
+    """Minimum-label propagation with pointer jumping over the linked nodes.
+
+    Labels only ever fall, so the loop ends when none has changed.
+    """
     labels = links.select(node_col).distinct().withColumn("component", F.col(node_col)).checkpoint()
-    for i in range(max_iterations):
+    for i in count():
         attr_label = links.join(labels, node_col).groupBy(attr_col).agg(F.min("component").alias("c"))
         offered = links.join(attr_label, attr_col).groupBy(node_col).agg(F.min("c").alias("offer"))
         hopped = labels.join(offered, node_col, "left").select(
@@ -95,4 +99,3 @@ def _propagate(links: DataFrame, node_col: str, attr_col: str, max_iterations: i
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"labels did not converge within {max_iterations} iterations")

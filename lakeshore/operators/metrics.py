@@ -30,11 +30,17 @@ def quality_metric_points(verdicts: DataFrame, freshness: DataFrame, as_of: dt.d
                           pipeline: str = "Production") -> DataFrame:
     """``FailedTests`` (expectations whose success is false) and ``StaleData`` (tables whose
     freshness status is STALE), both at ``as_of`` for the given pipeline."""
+    return failed_tests_point(verdicts, as_of, pipeline).unionByName(stale_data_point(freshness, as_of, pipeline))
+
+
+def failed_tests_point(verdicts: DataFrame, as_of: dt.datetime, pipeline: str = "Production") -> DataFrame:
     failed = verdicts.agg(F.count_if(~F.col("success")).alias("n"))
+    return _point(failed, as_of, "DataQuality", "FailedTests", "Pipeline", pipeline, F.col("n"))
+
+
+def stale_data_point(freshness: DataFrame, as_of: dt.datetime, pipeline: str = "Production") -> DataFrame:
     stale = freshness.agg(F.count_if(F.col("freshness_status") == "STALE").alias("n"))
-    return _point(failed, as_of, "DataQuality", "FailedTests", "Pipeline", pipeline, F.col("n")).unionByName(
-        _point(stale, as_of, "DataQuality", "StaleData", "Pipeline", pipeline, F.col("n"))
-    )
+    return _point(stale, as_of, "DataQuality", "StaleData", "Pipeline", pipeline, F.col("n"))
 
 
 def processing_time_points(spark: SparkSession, timings: dict[str, float], as_of: dt.datetime) -> DataFrame:

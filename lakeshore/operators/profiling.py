@@ -169,15 +169,19 @@ def rolling_anomalies(
             "rolling_std": F.stddev_samp(column).over(frame),
             "__rows": F.count(F.lit(1)).over(frame),
             "__values": F.count(column).over(frame),
+            # The mean of equal values can be off by a rounding error, their range cannot.
+            "__low": F.min(column).over(frame),
+            "__high": F.max(column).over(frame),
         }
 
     scored = blocked_row_window(df, partition_by, order_by, bucket, window - 1, compute, block_rows)
     flagged = scored.where(
         (F.col("__rows") == window)
         & (F.col("__values") == window)
+        & (F.col("__low") < F.col("__high"))
         & (F.abs(F.col(column) - F.col("rolling_mean")) > F.lit(k) * F.col("rolling_std"))
     )
-    return flagged.drop("__rows", "__values")
+    return flagged.drop("__rows", "__values", "__low", "__high")
 
 
 def order_volume_anomalies(df: DataFrame, ts_col: str = "created_at", window: int = 24, k: float = 3.0) -> DataFrame:

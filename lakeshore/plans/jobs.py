@@ -180,27 +180,12 @@ def transformation_job(spark: SparkSession, root: str, work: str | None = None)
     if not arrived:
         return spark.createDataFrame([], "relation string, check_name string, column_name string, "
                                          "failures bigint, status string")
-    suffix = "_" + uuid.uuid4().hex[:8]
+    raw = {}
     for name in ("raw_orders", "raw_customers"):
-        lake.bulk_append_load(read_table(spark, root, name), f"{name}{suffix}", f"{work}/raw/{name}")
-    raw_orders, raw_customers = spark.table(f"raw_orders{suffix}"), spark.table(f"raw_customers{suffix}")
-    staged_orders = marts.stg_orders(raw_orders)
-    staged_customers = marts.stg_customers(raw_customers)
-    lake.materialize(spark, staged_orders, f"stg_orders{suffix}", "staging")
-    lake.materialize(spark, staged_customers, f"stg_customers{suffix}", "staging")
-    lake.materialize(spark, marts.fct_orders(spark.table(f"stg_orders{suffix}")), f"fct_orders{suffix}", "marts",
-                     f"{work}/marts/fct_orders")
-    lake.materialize(spark, marts.dim_customers(spark.table(f"stg_customers{suffix}"),
-                                                spark.table(f"stg_orders{suffix}")),
-                     f"dim_customers{suffix}", "marts", f"{work}/marts/dim_customers")
-    relations = {
-        "raw.orders": raw_orders,
-        "raw.customers": raw_customers,
-        "stg_orders": spark.table(f"stg_orders{suffix}"),
-        "stg_customers": spark.table(f"stg_customers{suffix}"),
-        "fct_orders": spark.table(f"fct_orders{suffix}"),
-        "dim_customers": spark.table(f"dim_customers{suffix}"),
-    }
+        lake.materialize(spark, read_table(spark, root, name), name, "raw", f"{work}/raw/{name}", "raw")
+        raw[name] = spark.table(f"raw.{name}")
+    models = mart_plans.publish_models(raw["raw_orders"], raw["raw_customers"], f"{work}/marts")
+    relations = {"raw.orders": raw["raw_orders"], "raw.customers": raw["raw_customers"], **models}
     return run_declared_checks(relations)
 
 
@@ -208,32 +193,35 @@ def quality_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
                 work: str | None = None) -> DataFrame:
     """Build the models, validate orders, keep the results, check freshness, emit metric points.
 
-    The metric points (and the stage timings as ``ProcessingTime`` points) are saved before
-    the job returns, so a failing verdict is visible to the alarms.
+    Every run has an id, and returns its own two metric points. Each step saves its points (and its
+    duration as a ``ProcessingTime`` point) as soon as it ends, so the alarms see a failing verdict
+    even if a later step stops the job.
     """
     session.configure(spark)
     work = work or session.work_dir(spark, "quality")
-    timings = {}
+    run_id = uuid.uuid4().hex
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}").where(F.col("run_id") == run_id).drop("run_id")
+
+    def save_duration(stage: str, started: float) -> None:
+        save(metrics.processing_time_points(spark, {stage: time.monotonic() - started}, as_of), "metric_points")
+
     started = time.monotonic()
-    mart_plans.publish_models(spark, root, f"{work}/marts", "_" + uuid.uuid4().hex[:8])
-    timings["dbt"] = time.monotonic() - started
+    mart_plans.publish_models(read_table(spark, root, "raw_orders"), read_table(spark, root, "raw_customers"), f"{work}/marts")
+    save_duration("dbt", started)
 
     started = time.monotonic()
     verdicts = expectations.validate_suite(read_table(spark, root, "landed_orders"), expectations.ORDERS_SUITE)
-    verdicts.withColumn("suite_name", F.lit(expectations.ORDERS_SUITE.name)).withColumn(
-        "run_name", F.lit(f"orders_suite_{as_of:%Y%m%dT%H%M%S}")
-    ).write.mode("append").parquet(f"{work}/validations")
+    named = verdicts.withColumn("suite_name", F.lit(expectations.ORDERS_SUITE.name)).withColumn(
+        "run_name", F.lit(f"orders_suite_{as_of:%Y%m%dT%H%M%S}"))
+    save(metrics.failed_tests_point(save(named, "validations"), as_of), "metric_points")
     freshness = profiling.table_freshness(read_table(spark, root, "data_freshness_log"), as_of, 4)
-    freshness.withColumn("checked_at", F.lit(as_of).cast("timestamp_ntz")).write.mode("append").parquet(
-        f"{work}/freshness")
-    timings["quality_checks"] = time.monotonic() - started
-
-    stored = spark.read.parquet(f"{work}/validations")
-    kept_freshness = spark.read.parquet(f"{work}/freshness")
-    points = metrics.quality_metric_points(stored, kept_freshness, as_of)
-    points.unionByName(metrics.processing_time_points(spark, timings, as_of)).write.mode("append").parquet(
-        f"{work}/metric_points")
-    return spark.read.parquet(f"{work}/metric_points").where(F.col("namespace") == "DataQuality")
+    checked = save(freshness.withColumn("checked_at", F.lit(as_of).cast("timestamp_ntz")), "freshness")
+    points = save(metrics.stale_data_point(checked, as_of), "metric_points")
+    save_duration("quality_checks", started)
+    return points.where(F.col("namespace") == "DataQuality")
 
 
 def catalog_crawl_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,30 +110,27 @@ MODELS = (
 )
 
 
-def publish_models(spark: SparkSession, root: str, location: str, suffix: str = "") -> dict[str, str]:
-    """Publish the four models - staging as views, marts rebuilt as tables under ``location`` -
-    each built from the published objects it depends on. Returns model name to catalog name."""
-    names = {m: f"{m}{suffix}" for m, _, _ in MODELS}
-    staged_orders = marts.stg_orders(read_table(spark, root, "raw_orders"))
-    staged_customers = marts.stg_customers(read_table(spark, root, "raw_customers"))
-    lake.materialize(spark, staged_orders, names["stg_orders"], "staging")
-    lake.materialize(spark, staged_customers, names["stg_customers"], "staging")
-    lake.materialize(spark, marts.fct_orders(spark.table(names["stg_orders"])), names["fct_orders"], "marts",
-                     f"{location}/fct_orders")
-    lake.materialize(
-        spark,
-        marts.dim_customers(spark.table(names["stg_customers"]), spark.table(names["stg_orders"])),
-        names["dim_customers"], "marts", f"{location}/dim_customers",
-    )
-    return names
+def publish_models(raw_orders: DataFrame, raw_customers: DataFrame, location: str,
+                   database: str = "marts") -> dict[str, DataFrame]:
+    """Publish the four models under their own names - staging as views, marts as tables of
+    ``database`` rebuilt under ``location`` - each built from the published objects it depends on.
+    Returns the published models by name."""
+    spark = raw_orders.sparkSession
+    lake.materialize(spark, marts.stg_orders(raw_orders), "stg_orders", "staging")
+    lake.materialize(spark, marts.stg_customers(raw_customers), "stg_customers", "staging")
+    staged_orders, staged_customers = spark.table("stg_orders"), spark.table("stg_customers")
+    lake.materialize(spark, marts.fct_orders(staged_orders), "fct_orders", "marts", f"{location}/fct_orders", database)
+    lake.materialize(spark, marts.dim_customers(staged_customers, staged_orders), "dim_customers", "marts",
+                     f"{location}/dim_customers", database)
+    return {name: spark.table(name if kind == "view" else f"{database}.{name}") for name, _, kind in MODELS}
 
 
 def materialize_model(spark: SparkSession, root: str) -> DataFrame:
     """Publish every model by its layer and report the rows read back from each."""
     session.configure(spark)
-    suffix = "_" + uuid.uuid4().hex[:8]
-    names = publish_models(spark, root, session.work_dir(spark, "marts"), suffix)
-    rows = [(m, layer, kind, spark.table(names[m]).count()) for m, layer, kind in MODELS]
+    models = publish_models(read_table(spark, root, "raw_orders"), read_table(spark, root, "raw_customers"),
+                            session.work_dir(spark, "marts"))
+    rows = [(m, layer, kind, models[m].count()) for m, layer, kind in MODELS]
     return spark.createDataFrame(rows, "model string, layer string, materialization string, row_count bigint")
 
 

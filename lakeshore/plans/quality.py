@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -417,15 +418,18 @@ WHERE s.hour >= TIMESTAMP '2026-03-02 00:00:00'
 
 def record_validations(spark: SparkSession, verdicts: DataFrame, history: str,
                        suite_name: str = "orders_suite") -> None:
-    """Append validation result rows to the history store, which keeps every run."""
+    """Append validation result rows to the history store, which keeps every run under its own id."""
     verdicts.withColumn("suite_name", F.lit(suite_name)).withColumn(
         "recorded_at", F.current_timestamp().cast("timestamp_ntz")
-    ).write.mode("append").parquet(history)
+    ).withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(history)
 
 
-def validation_history(spark: SparkSession, root: str) -> DataFrame:
-    """Validate every landing day, append each run to the history, summarise per run."""
-    history = f"{session.work_dir(spark, 'validations')}/history"
+def validation_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Validate every landing day, append each run to the history, summarise per run.
+
+    ``work`` keeps the history of earlier calls; by default it is a new folder.
+    """
+    history = f"{work or session.work_dir(spark, 'validations')}/history"
     runs = expectations.validate_partitions(_landed(spark, root), expectations.ORDERS_SUITE)
     record_validations(spark, runs, history)
     return expectations.summarize_runs(spark.read.parquet(history))

@@ -96,22 +96,33 @@ def day_range(first: dt.date, last: dt.date) -> list[str]:
 
 
 def bulk_append_load(df: DataFrame, table: str, location: str) -> None:
-    """Append ``df`` to the Parquet table ``table`` at ``location`` (created on first use).
+    """Append ``df`` to the Parquet files at ``location`` and register them as ``table``.
 
-    A bulk copy: nothing is deduplicated, so loading the same files twice adds them twice.
+    A bulk copy: nothing is deduplicated, so loading the same files twice adds them twice. Files
+    that an earlier session wrote stay, whether or not this session's catalog knows the table.
     """
-    df.write.mode("append").format("parquet").option("path", location).saveAsTable(table)
+    df.write.mode("append").parquet(location)
+    if not df.sparkSession.catalog.tableExists(table):
+        df.sparkSession.catalog.createTable(table, path=location, source="parquet", schema=df.schema)
+    df.sparkSession.catalog.refreshTable(table)
 
 
 def daily_partition_etl(df: DataFrame, target: str, days: Sequence[str] | None = None,
                         transform: Callable[[DataFrame], DataFrame] | None = None,
                         ds_column: str = "ds") -> None:
-    """Process landing days into ``target``, partitioned by ``ds``; a rerun of a day replaces
-    that day's partition only (dynamic partition overwrite) and touches no other day."""
+    """Process landing days into ``target``, partitioned by ``ds``.
+
+    With ``days``, exactly these days are replaced, also by nothing if no rows are left of them.
+    Without, every day that ``df`` holds is replaced. No other day is touched.
+    """
     chosen = df if days is None else df.where(F.col(ds_column).isin(list(days)))
     out = transform(chosen) if transform is not None else chosen
+    for day in days or ():
+        out.where(F.col(ds_column) == day).drop(ds_column).write.mode("overwrite").parquet(f"{target}/{ds_column}={day}")
+    if days is not None:
+        return
     (
-        out.write.mode("overwrite")
+        out.hint("rebalance", F.col(ds_column)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ds_column)
         .parquet(target)
@@ -156,7 +167,8 @@ def external_partitioned_table(spark: SparkSession, df: DataFrame, name: str, lo
     while a managed table of that name is an error, so no data is ever removed.
     """
     (
-        df.write.mode("errorifexists")
+        # Rows of a partition meet in few tasks, and a large partition is split over several.
+        df.hint("rebalance", *map(F.col, partition_by)).write.mode("errorifexists")
         .option("compression", "snappy")
         .partitionBy(*partition_by)
         .parquet(location)
