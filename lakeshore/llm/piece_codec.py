@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Word encodings that a Python worker remembers.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 400_000
 
 
 class PieceVocabulary:
@@ -59,6 +59,8 @@ class PieceVocabulary:
             weight = -math.log(min(-score, size) + 2) - norm if ranked else score
             pieces[text] = (i, weight)
         self.pieces = pieces
+        #: Every ending of a piece; those that are no piece themselves have the id -1.
+        self.endings = {text[i:]: (-1, 0.0) for text in pieces for i in range(len(text))} | pieces
         self.max_piece = max(map(len, pieces), default=1)
         #: A byte piece costs more than any other, so bytes stand only for what has no piece.
         self.byte_weight = min((w for _, w in pieces.values()), default=0.0) - 10.0
@@ -66,51 +68,54 @@ class PieceVocabulary:
         self.splits_at_spaces = not any(" " in p.lstrip(" ") for p in pieces)
 
 
-def viterbi(characters: Iterable[str], vocabulary: PieceVocabulary) -> Iterator[list[int]]:
+def viterbi(text: str, vocabulary: PieceVocabulary) -> Iterator[list[int]]:
     """Ids of the best segmentation, in parts: each is yielded once it can no longer change."""
-    pieces, longest = vocabulary.pieces, vocabulary.max_piece
-    text = ""  # what is not committed yet
-    score, back = [0.0], [(0, ())]  # per position: best weight, and where its last piece starts with its ids
+    endings, longest = vocabulary.endings, vocabulary.max_piece
+    base = 0  # what is before it is committed
+    # Per position from ``base`` on: best weight, where its last piece starts, and that piece's ids.
+    score, back, last = [0.0], [0], [()]
     look_at = 4 * longest
-    for character in characters:
-        text += character
-        end = len(text)
-        best, came = -math.inf, (end - 1, ())
-        for start in range(max(0, end - longest), end):
-            found = pieces.get(text[start:end])
-            if found and score[start] + found[1] > best:
-                best, came = score[start] + found[1], (start, (found[0],))
-        if character not in pieces:
-            data = character.encode("utf-8")
-            weight = score[end - 1] + vocabulary.byte_weight * len(data)
+    for end in range(1, len(text) + 1):
+        best, came, ids = -math.inf, end - 1, ()
+        start = end
+        while start > base:
+            start -= 1
+            found = endings.get(text[start:end])
+            if found is None:  # no piece ends like this, and so no longer one does
+                break
+            weight = score[start - base] + found[1]
+            if weight >= best and found[0] >= 0:
+                best, came, ids = weight, start, (found[0],)
+        if best == -math.inf or text[end - 1] not in vocabulary.pieces:
+            data = text[end - 1].encode("utf-8")
+            weight = score[-1] + vocabulary.byte_weight * len(data)
             if weight > best:
-                best, came = weight, (end - 1, tuple(vocabulary.byte_ids[b] for b in data))
+                best, came, ids = weight, end - 1, tuple(vocabulary.byte_ids[b] for b in data)
         score.append(best)
         back.append(came)
-        if end >= look_at:
+        last.append(ids)
+        if end - base >= look_at:
             # Follow the latest open positions back until they agree on one boundary.
             open_ = set(range(end - longest + 1, end + 1))
             while len(open_) > 1:
-                last = max(open_)
-                open_.remove(last)
-                open_.add(back[last][0])
+                furthest = max(open_)
+                open_.remove(furthest)
+                open_.add(back[furthest - base])
             met = open_.pop()
             # Where paths stay apart, as in one character repeated, look again after twice as much.
-            look_at = 2 * end
-            if met:
-                look_at = 4 * longest + end - met
-                yield _path(back, met)
-                text = text[met:]
-                score = [s - score[met] for s in score[met:]]
-                back = [(0, ())] + [(start - met, ids) for start, ids in back[met + 1 :]]
-    yield _path(back, len(text))
+            look_at = 2 * (end - base)
+            if met > base:
+                yield _path(back, last, base, met)
+                score, back, last = score[met - base :], back[met - base :], last[met - base :]
+                base, look_at = met, 4 * longest + end - met
+    yield _path(back, last, base, len(text))
 
 
-def _path(back: list[tuple[int, tuple]], end: int) -> list[int]:
+def _path(back: list[int], last: list[tuple], base: int, end: int) -> list[int]:
     parts = []
-    while end:
-        end, ids = back[end]
-        parts.append(ids)
+    while end > base:
+        parts.append(last[end - base])
+        end = back[end - base]
     return [i for ids in reversed(parts) for i in ids]
 
 
