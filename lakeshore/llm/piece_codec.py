@@ -15,16 +15,18 @@ pieces. Decoding the ids gives back the exact text.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Word encodings that a Python worker remembers.
-CACHE_WORDS = 400_000
+#: Word encodings that a Python worker remembers, some 150 MB.
+CACHE_WORDS = 800_000
 
 
 class PieceVocabulary:
@@ -128,8 +130,7 @@ class PieceCodec(dict):
         self.vocabulary = PieceVocabulary(model_file)
 
     def packed(self, text: str) -> bytes:
-        ids = [i for part in viterbi(text, self.vocabulary) for i in part]
-        return np.array(ids, dtype="<i4").tobytes()
+        return b"".join(array("i", part).tobytes() for part in viterbi(text, self.vocabulary))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
@@ -141,12 +142,18 @@ class PieceCodec(dict):
 
     def encode(self, text: str) -> np.ndarray:
         words = self._words.findall(text) if self.vocabulary.splits_at_spaces else [text]
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<i4")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype=np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.vocabulary.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@functools.cache
+def codec_of(model_file: str) -> PieceCodec:
+    """One codec per Python worker, so that later tasks know the words of earlier ones."""
+    return PieceCodec(model_file)
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, ids, n_ids, exact`` for every row of ``docs``; ``exact`` tells whether decoding the ids
     gives the text back.
@@ -156,7 +163,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = codec_of(model_file)
         for batch in batches:
             ids, exact = [], []
             for text in batch.column("text").to_pylist():
@@ -179,7 +186,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id, text`` from the ``ids`` of ``encoded``; NULL ids give a NULL text."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = codec_of(model_file)
         for batch in batches:
             texts = [None if ids is None else codec.decode(ids) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
