@@ -17,6 +17,7 @@ The result is that of best-fit decreasing on the single pieces.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import re
 import zlib
@@ -71,6 +72,12 @@ class WordEncoder(dict):
         return self.packed(first) + b"".join(map(self.__getitem__, rest))
 
 
+@functools.cache
+def encoder_of(folder: str) -> WordEncoder:
+    """One encoder per Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(folder)
+
+
 def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` (and ``ids``) of every document.
 
@@ -79,7 +86,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_dir)
+        encoder = encoder_of(tokenizer_dir)
         end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
