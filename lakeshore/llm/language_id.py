@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lakeshore.llm.common import stored
 
 _WORDS = re.compile(r"[^\W\d_]+")
-#: Counts that a training task holds before it passes them on, and scores that it remembers.
+#: Counts that a training task holds before it passes them on.
 MEMORY_WORDS = 200_000
 
 
@@ -65,38 +65,38 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], words: pd.DataFrame, ngrams: pd.DataFrame, longest: int):
         self.languages, self.longest = languages, longest
-        self.words, self.ngrams = self._table(words), self._table(ngrams)
-        self.remembered: dict[str, np.ndarray] = {}
+        # Each term has a row in ``logs``: words first, then n-grams.
+        self.words = {term: i for i, term in enumerate(words["term"])}
+        self.ngrams = {term: len(words) + i for i, term in enumerate(ngrams["term"])}
+        self.logs = np.concatenate((self._logs(words), self._logs(ngrams)))
 
-    def _table(self, counts: pd.DataFrame) -> dict[str, np.ndarray]:
-        """``counts`` holds a term and its count per language in each row."""
+    def _logs(self, counts: pd.DataFrame) -> np.ndarray:
+        """Log frequencies; ``counts`` holds a term and its count per language in each row."""
         n = np.array(counts["counts"].tolist(), dtype=np.float64).reshape(len(counts), len(self.languages))
-        logs = np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * max(1, len(n))))
-        return dict(zip(counts["term"], logs.astype(np.float32)))
-
-    def of_word(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is None:
-            known = self.remembered.get(word)
-        if known is None:
-            if len(self.remembered) >= MEMORY_WORDS:
-                self.remembered.clear()
-            known = self.remembered[word] = self._back_off(word)
-        return known
-
-    def _back_off(self, word: str) -> np.ndarray:
+        return np.log((n + 0.5) / (n.sum(axis=0) + 0.5 * max(1, len(n))))
+
+    def rows_of(self, word: str) -> list[int]:
+        """The rows of ``logs`` that speak for ``word``: its own, or those of its longest known n-grams."""
+        if word in self.words:
+            return [self.words[word]]
         for size in range(self.longest, 0, -1):
             known = [self.ngrams[g] for g in ngrams_of(word, size) if g in self.ngrams]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return known
+        return []
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` for a text without letters."""
         words = Counter(words_of(text))
         if not self.languages or not any(c.isalpha() for w in words for c in w):
             return "und", 0.0
-        scores = np.array(list(words.values()), dtype=np.float64) @ np.array([self.of_word(w) for w in words])
+        rows: list[int] = []
+        weights: list[float] = []
+        for word, n in words.items():
+            own = self.rows_of(word)
+            rows += own
+            weights += [n / len(own)] * len(own) if own else ()
+        scores = np.array(weights) @ self.logs[np.array(rows, dtype=np.int64)]
         best = int(np.argmax(scores))
         return self.languages[best], float(1.0 / np.exp(scores - scores[best]).sum())
 
