@@ -12,8 +12,6 @@ then the largest inner product is the smallest distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
