@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from lakeshore.llm.common import stored
 
 _WORDS = re.compile(r"[^\W\d_]+")
-#: Counts that a training task holds before it passes them on.
-MEMORY_WORDS = 200_000
+#: Counts, and characters read for them, that a training task holds before it passes them on.
+MEMORY_WORDS, MEMORY_CHARS = 200_000, 1 << 26
+#: Tokens whose scores a Python worker remembers.
+CACHE_TOKENS = 400_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,9 @@ class ModelSize:
     longest_ngram: int = 4
 
 
-def words_of(text: str | None) -> list[str]:
-    return _WORDS.findall((text or "").lower())
+def tokens_of(text: str | None) -> list[str]:
+    """What stands between white space; each token holds whole words, and few texts have new ones."""
+    return (text or "").lower().split()
 
 
 def ngrams_of(word: str, size: int) -> list[str]:
@@ -45,23 +48,33 @@ def ngrams_of(word: str, size: int) -> list[str]:
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: dict[str, Counter] = {}
+    tokens: dict[str, Counter] = {}
+    read = 0
 
     def rows() -> pd.DataFrame:
-        found = [(lang, word, n) for lang, c in counts.items() for word, n in c.items()]
-        return pd.DataFrame(found, columns=["lang", "term", "n"])
+        words: Counter = Counter()
+        for lang, counts in tokens.items():
+            for token, n in counts.items():
+                for word in _WORDS.findall(token):
+                    words[lang, word] += n
+        return pd.DataFrame([(*key, n) for key, n in words.items()], columns=["lang", "term", "n"])
 
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"]):
-            counts.setdefault(lang, Counter()).update(words_of(text))
-            if sum(map(len, counts.values())) > MEMORY_WORDS:
+            tokens.setdefault(lang, Counter()).update(tokens_of(text))
+            read += len(text or "")
+            if read > MEMORY_CHARS or sum(map(len, tokens.values())) > MEMORY_WORDS:
                 yield rows()
-                counts = {}
+                tokens, read = {}, 0
     yield rows()
 
 
-class LanguageModel:
-    """Log frequencies of words and n-grams per language."""
+class LanguageModel(dict):
+    """Log frequencies of words and n-grams per language.
+
+    As a dict it remembers the scores of tokens: one number per language, and one that tells whether
+    the token has a letter, packed as doubles.
+    """
 
     def __init__(self, languages: list[str], words: pd.DataFrame, ngrams: pd.DataFrame, longest: int):
         self.languages, self.longest = languages, longest
@@ -85,20 +98,31 @@ class LanguageModel:
                 return known
         return []
 
+    def __missing__(self, token: str) -> bytes:
+        scores = np.zeros(len(self.languages) + 1)
+        for word, n in Counter(_WORDS.findall(token)).items():
+            own = self.rows_of(word)
+            if own:
+                scores[:-1] += n * self.logs[own].mean(axis=0)
+        scores[-1] = any(map(str.isalpha, token))
+        packed = scores.tobytes()
+        if len(self) >= CACHE_TOKENS:
+            self.clear()
+        if len(token) < 64:
+            self[token] = packed
+        return packed
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` for a text without letters."""
-        words = Counter(words_of(text))
-        if not self.languages or not any(c.isalpha() for w in words for c in w):
+        tokens = Counter(tokens_of(text))
+        if not self.languages or not tokens:
+            return "und", 0.0
+        each = np.frombuffer(b"".join(map(self.__getitem__, tokens))).reshape(len(tokens), -1)
+        *scores, letters = np.fromiter(tokens.values(), np.float64, len(tokens)) @ each
+        if not letters:
             return "und", 0.0
-        rows: list[int] = []
-        weights: list[float] = []
-        for word, n in words.items():
-            own = self.rows_of(word)
-            rows += own
-            weights += [n / len(own)] * len(own) if own else ()
-        scores = np.array(weights) @ self.logs[np.array(rows, dtype=np.int64)]
         best = int(np.argmax(scores))
-        return self.languages[best], float(1.0 / np.exp(scores - scores[best]).sum())
+        return self.languages[best], float(1.0 / np.exp(np.array(scores) - scores[best]).sum())
 
 
 def train(labelled: DataFrame, size: ModelSize = ModelSize()) -> LanguageModel:
