@@ -13,6 +13,7 @@ reads pages that say less or say it differently.
 
 from __future__ import annotations
 
+import functools
 import html as html_entities
 import re
 import zlib
@@ -130,21 +131,24 @@ def label_of(path: tuple[str, ...]) -> int | None:
     return None
 
 
+@functools.lru_cache(200_000)
 def _slot(word: str, slots: int) -> int:
-    return zlib.crc32(word.encode("utf-8")) % slots
+    return zlib.crc32(word.encode("utf-8", "replace")) % slots
+
+
+@functools.lru_cache(20_000)
+def _path_slots(path: tuple[str, ...]) -> list[int]:
+    return [_slot(part, PATH_SLOTS) for mark in path for part in {mark, *re.split(r"[-_]", mark)}]
 
 
 def vectors_of(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), dtype=np.float32)
     for row, block in zip(out, blocks):
-        for mark in block.path[-12:]:
-            for part in {mark, *re.split(r"[-_]", mark)}:
-                row[_slot(part, PATH_SLOTS)] = 1.0
+        row[_path_slots(block.path[-12:])] = 1.0
         words = block.text.split()
-        weight = 1.0 / np.sqrt(len(words))
         # Enough words to know a block's kind; the text itself is never cut.
-        for word in words[:40]:
-            row[PATH_SLOTS + _slot(word.lower(), WORD_SLOTS)] += weight
+        slots = [_slot(word.lower(), WORD_SLOTS) for word in words[:40]]
+        row[PATH_SLOTS:-SHAPE] = np.bincount(slots, minlength=WORD_SLOTS) / np.sqrt(len(words))
         size = len(block.text)
         row[-SHAPE:] = (
             np.log1p(size) / 8, np.log1p(len(words)) / 6, block.linked, sum(map(block.text.count, ".,;:!?")) / size,
