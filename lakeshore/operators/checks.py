@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.operators.windows import keyed_row_window
+from lakeshore.operators.windows import blocked_row_window
 
 #: Allowed order lifecycle moves: from a state, the states that may follow it.
 ALLOWED_TRANSITIONS = {
@@ -101,13 +101,13 @@ def check_status_transitions(
     key: str = "id",
     tiebreak: Sequence[str] = (),
     allowed: dict | None = None,
-    hot_rows: int = 1_000_000,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """Rows whose move from the previous status breaks the lifecycle, plus ``previous_status``.
 
     Within a key, rows are ordered by the timestamp and then the tie-break columns. Only moves
     out of a state listed in ``allowed`` are judged; comparisons are exact. The previous row
-    comes from a keyed window that splits any key holding more than ``hot_rows`` rows.
+    comes from a window over blocks of ``block_rows`` rows, so no key has to fit one task.
     """
     allowed = allowed or ALLOWED_TRANSITIONS
     order = [F.col(timestamp_column).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
@@ -116,8 +116,8 @@ def check_status_transitions(
     broken = F.lit(False)
     for state, nxt in allowed.items():
         broken = broken | ((prev == F.lit(state)) & ~status.isin(list(nxt)))
-    with_prev = keyed_row_window(
-        df, [key], order, F.date_trunc("minute", F.col(timestamp_column)),
-        lambda w: {"previous_status": F.lag(status).over(w)}, lookback=1, hot_rows=hot_rows, nulls_first=False,
+    with_prev = blocked_row_window(
+        df, [key], order, F.date_trunc("minute", F.col(timestamp_column)), lookback=1,
+        compute=lambda w: {"previous_status": F.lag(status).over(w)}, block_rows=block_rows, nulls_first=False,
     )
     return with_prev.where(broken)

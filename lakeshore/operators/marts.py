@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.functions import month_start
-from lakeshore.operators.windows import keyed_row_window
+from lakeshore.operators.windows import blocked_row_window
 
 #: Order tiers: above the first bound is high value, above the second medium, otherwise low.
 HIGH_VALUE_ABOVE = 1000
@@ -172,14 +172,14 @@ def current_order_status(status_log: DataFrame) -> DataFrame:
     )
 
 
-def customer_snapshot_scd2(raw_customers: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
+def customer_snapshot_scd2(raw_customers: DataFrame, block_rows: int = 100_000) -> DataFrame:
     """Type-2 history of each customer's email and name.
 
     Rows of one customer are ordered by ``updated_at`` and then the tracked values (NULL
     first); a row opens a new version when its values differ from the previous row's, NULL
     equal to NULL. Each version is valid from its first row's ``updated_at`` until the next
-    version starts. Both steps use keyed windows that split a customer holding more than
-    ``hot_rows`` rows instead of sending its whole history to one task.
+    version starts. Both steps use windows over blocks of ``block_rows`` rows, so no
+    customer's history has to fit one task.
     """
     tracked = ["email", "first_name", "last_name"]
     rows = raw_customers.where(F.col("customer_id").isNotNull() & F.col("updated_at").isNotNull())
@@ -191,15 +191,14 @@ def customer_snapshot_scd2(raw_customers: DataFrame, hot_rows: int = 1_000_000)
         cols.update({f"__prev_{c}": F.lag(c).over(w) for c in tracked})
         return cols
 
-    with_prev = keyed_row_window(rows, ["customer_id"], order, bucket, previous, lookback=1, hot_rows=hot_rows)
+    with_prev = blocked_row_window(rows, ["customer_id"], order, bucket, 1, previous, block_rows)
     unchanged = F.lit(True)
     for c in tracked:
         unchanged = unchanged & F.col(c).eqNullSafe(F.col(f"__prev_{c}"))
     starts = with_prev.where(F.col("__first") | ~unchanged).select("customer_id", *tracked, "updated_at")
-    versions = keyed_row_window(
-        starts, ["customer_id"], order, bucket,
-        lambda w: {"version": (F.col("__pos") + 1).cast("bigint"), "valid_to": F.lead("updated_at").over(w)},
-        lookback=0, lookahead=1, hot_rows=hot_rows,
+    versions = blocked_row_window(
+        starts, ["customer_id"], order, bucket, lookback=0, lookahead=1, block_rows=block_rows,
+        compute=lambda w: {"version": (F.col("__pos") + 1).cast("bigint"), "valid_to": F.lead("updated_at").over(w)},
     )
     return versions.select(
         "customer_id", "version", *tracked, F.col("updated_at").alias("valid_from"), "valid_to",

@@ -91,48 +91,3 @@ def blocked_row_window(
     w = Window.partitionBy(*series, "__block").orderBy("__pos")
     cols = compute(w)
     return both.withColumns(cols).where(F.col("__own")).drop("__block", "__own", "__pos")
-
-
-def keyed_row_window(
-    df: DataFrame,
-    key: Sequence[str],
-    order: Sequence[Column],
-    bucket: Column,
-    compute: Callable[[Window], dict[str, Column]],
-    lookback: int = 1,
-    lookahead: int = 0,
-    hot_rows: int = 1_000_000,
-    block_rows: int = 100_000,
-    max_broadcast_keys: int = 100_000,
-    nulls_first: bool = True,
-) -> DataFrame:
-    """Per-entity windows (``lag``, ``lead``, short frames, ``__pos``) that survive hot keys.
-
-    Rows are counted per key first. Keys holding more than ``hot_rows`` rows are evaluated with
-    ``blocked_row_window`` (never one task per key); all other keys use a plain window
-    partitioned by the key. With no hot key the plan is a single keyed window.
-    """
-    key = list(key)
-    hot = (
-        df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > F.lit(hot_rows)).select(*key)
-    )
-    n_hot = hot.count()
-
-    def plain(part: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*key).orderBy(*order)
-        positioned = part.withColumn("__pos", F.row_number().over(w) - 1)
-        return positioned.withColumns(compute(w)).drop("__pos")
-
-    if n_hot == 0:
-        return plain(df)
-    marker = hot.select(*[F.col(c).alias(f"__hot_{c}") for c in key], F.lit(True).alias("__hot"))
-    if n_hot <= max_broadcast_keys:
-        marker = F.broadcast(marker)
-    tagged = df.join(marker, [F.col(c).eqNullSafe(F.col(f"__hot_{c}")) for c in key], "left")
-    tagged = tagged.drop(*[f"__hot_{c}" for c in key])
-    cold = plain(tagged.where(F.col("__hot").isNull()).drop("__hot"))
-    heavy = blocked_row_window(
-        tagged.where(F.col("__hot")).drop("__hot"), key, order, bucket, lookback, compute, block_rows, lookahead,
-        nulls_first,
-    )
-    return cold.unionByName(heavy.select(*cold.columns))

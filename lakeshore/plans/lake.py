@@ -87,13 +87,13 @@ def adhoc_query_export(spark: SparkSession, root: str, sql: str = ADHOC_EVENT_CO
     return back
 
 
-def discover_tables(spark: SparkSession, root: str) -> DataFrame:
+def listed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables and partitions inferred from the bucket listing, with objects and bytes."""
     session.configure(spark)
     return lake.crawl_listing(read_table(spark, root, "lake_objects"))
 
 
-def evolve_schema(spark: SparkSession, root: str) -> DataFrame:
+def listed_changes(spark: SparkSession, root: str) -> DataFrame:
     """Catalog changes between a crawl one day earlier and a crawl now.
 
     The earlier crawl sees only objects modified before the listing's latest day, so partitions

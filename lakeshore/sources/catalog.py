@@ -3,15 +3,20 @@
 A zone folder holds one folder per table; a table folder holds Parquet files, possibly under
 ``key=value`` partition folders. ``crawl_zone`` infers each table's schema (merging the schemas
 of all its files), registers it as an external table with all partitions, and reports row
-counts per table and partition. ``evolve_table`` applies what a later crawl finds: new columns
+counts per table and partition. ``crawl_again`` applies what a later crawl finds: new columns
 are added to the table (old partitions read them as NULL), and partitions without data are
 dropped from the catalog listing but recorded as deprecated in the table's properties, so the
 history of what existed stays queryable. Files are never removed.
+
+Partitions are found in the listing of files, and their values are text exactly as in the folder
+names, so ``3`` and ``03`` are two partitions.
 """
 
 from __future__ import annotations
 
+import functools
 import json
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,30 +28,28 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+#: Partitions that one catalog statement adds or drops.
+STATEMENT_PARTITIONS = 500
+#: The folder value of a partition whose key is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _data_files(spark: SparkSession, location: str) -> DataFrame:
+    """``key`` of each Parquet data file below ``location``."""
+    listing = list_objects(spark, location)
+    return listing.where(F.col("key").endswith(".parquet") & ~F.col("key").rlike(r"(^|/)[._]")).select("key")
+
+
 def table_folders(spark: SparkSession, zone_root: str) -> list[str]:
     """Names of the table folders of a zone: first path segments holding Parquet data files."""
-    listing = list_objects(spark, zone_root)
-    tables = (
-        listing.where(F.col("key").endswith(".parquet") & F.col("key").contains("/"))
-        .where(~F.col("key").rlike(r"(^|/)[._]"))
-        .select(F.substring_index("key", "/", 1).alias("t"))
-        .distinct()
-    )
-    return sorted(r.t for r in tables.collect())
-
-
-def partition_keys(spark: SparkSession, location: str) -> list[str]:
-    """Partition column names of a table folder, from the ``key=value`` folders of one data file."""
-    sample = (
-        list_objects(spark, location)
-        .where(F.col("key").endswith(".parquet") & ~F.col("key").rlike(r"(^|/)[._]"))
-        .select("key")
-        .limit(1)
-        .collect()
-    )
-    if not sample:
-        return []
-    return [seg.split("=", 1)[0] for seg in sample[0].key.split("/")[:-1] if "=" in seg]
+    inside = _data_files(spark, zone_root).where(F.col("key").contains("/"))
+    return sorted(r.t for r in inside.select(F.substring_index("key", "/", 1).alias("t")).distinct().collect())
+
+
+def partition_folders(spark: SparkSession, location: str) -> set[str]:
+    """The ``key=value/...`` folders of a table that hold data, one for each catalog entry."""
+    folder = F.regexp_extract("key", "^((?:[^/=]+=[^/]*/)+)", 1)
+    return {r.f.rstrip("/") for r in _data_files(spark, location).select(folder.alias("f")).distinct().collect()} - {""}
 
 
 def register_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
@@ -54,10 +57,10 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     every partition, replacing an earlier external definition (never a managed table); returns
     the table."""
     inferred = spark.read.option("mergeSchema", "true").parquet(location)
-    partitions = partition_keys(spark, location)
-    data_cols = [f for f in inferred.schema.fields if f.name not in partitions]
-    columns = ", ".join([f"{_quote(f.name)} {f.dataType.simpleString()}" for f in data_cols]
-                        + [f"{_quote(p)} {inferred.schema[p].dataType.simpleString()}" for p in partitions])
+    folders = partition_folders(spark, location)
+    partitions = [part.split("=", 1)[0] for part in min(folders).split("/")] if folders else []
+    columns = ", ".join([f"{_quote(f.name)} {f.dataType.simpleString()}" for f in inferred.schema.fields if f.name not in partitions]
+                        + [f"{_quote(p)} string" for p in partitions])
     qualified = f"{_quote(database)}.{_quote(name)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     drop_external_definition(spark, f"{database}.{name}")
@@ -68,30 +71,68 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     return spark.table(f"{database}.{name}")
 
 
+def _partition_counts(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """``table_name, partition, row_count, column_names`` of a registered table."""
+    columns = spark.catalog.listColumns(f"{database}.{name}")
+    keys = [c.name for c in columns if c.isPartition]
+    spec = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k), F.lit(NULL_PARTITION))) for k in keys])
+    own = F.array(*[F.lit(c.name) for c in columns if not c.isPartition])
+    counts = spark.table(f"{database}.{name}").groupBy(spec.alias("partition")).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select(F.lit(name).alias("table_name"), "partition", "row_count", own.alias("column_names"))
+
+
+def _united(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+_COUNTS = "table_name string, partition string, row_count bigint, column_names array<string>"
+
+
 def crawl_zone(spark: SparkSession, zone_root: str, database: str) -> DataFrame:
-    """Register every table of a zone and return ``table_name, partition, row_count``.
+    """Register every table of a zone and return ``table_name, partition, row_count, column_names``.
 
     Row counts come from one aggregate per table over its partition columns; tables without
     partitions report the partition as an empty string.
     """
     parts = []
     for name in table_folders(spark, zone_root):
-        table = register_table(spark, database, name, f"{zone_root.rstrip('/')}/{name}")
-        keys = [r.name for r in spark.catalog.listColumns(f"{database}.{name}") if r.isPartition]
-        spec = (
-            F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit(""))) for k in keys])
-            if keys else F.lit("")
-        )
-        parts.append(
-            table.groupBy(spec.alias("partition")).agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("table_name"), "partition", "row_count")
+        register_table(spark, database, name, f"{zone_root.rstrip('/')}/{name}")
+        parts.append(_partition_counts(spark, database, name))
+    return _united(parts, spark, _COUNTS)
+
+
+def crawl_again(spark: SparkSession, zone_root: str, database: str) -> DataFrame:
+    """Bring the tables of an earlier ``crawl_zone`` up to date and return what is there now.
+
+    Adds ``status`` (``active``, ``new`` or ``deprecated``) and ``added_columns`` to the columns of
+    ``crawl_zone``. Tables found for the first time are registered. A table or partition whose files
+    are gone is ``deprecated`` and has no rows.
+    """
+    parts = []
+    folders = table_folders(spark, zone_root)
+    registered = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
+    for name in folders:
+        location = f"{zone_root.rstrip('/')}/{name}"
+        if name in registered:
+            changes = evolve_table(spark, database, name, location)
+        else:
+            register_table(spark, database, name, location)
+            changes = {"added_columns": [], "new_partitions": None, "deprecated_partitions": []}
+        counts = _partition_counts(spark, database, name)
+        gone = spark.createDataFrame([(p,) for p in changes["deprecated_partitions"]], "partition string").select(
+            F.lit(name).alias("table_name"), "partition", F.lit(0).cast("bigint").alias("row_count"),
+            F.array().cast("array<string>").alias("column_names"), F.lit("deprecated").alias("status"),
         )
-    if not parts:
-        return spark.createDataFrame([], "table_name string, partition string, row_count bigint")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        fresh = changes["new_partitions"]
+        is_new = F.lit(True) if fresh is None else F.col("partition").isin(fresh)
+        status = F.when(is_new, "new").otherwise("active")
+        added = F.array(*map(F.lit, changes["added_columns"])).cast("array<string>")
+        parts.append(counts.withColumn("status", status).unionByName(gone).withColumn("added_columns", added))
+    schema = f"{_COUNTS}, status string, added_columns array<string>"
+    for name in sorted(registered - set(folders)):
+        spark.sql(f"ALTER TABLE {_quote(database)}.{_quote(name)} SET TBLPROPERTIES ('deprecated' = 'true')")
+        parts.append(spark.createDataFrame([(name, "", 0, [], "deprecated", [])], schema))
+    return _united(parts, spark, schema)
 
 
 def evolve_table(spark: SparkSession, database: str, name: str, location: str) -> dict:
@@ -104,32 +145,29 @@ def evolve_table(spark: SparkSession, database: str, name: str, location: str) -
     """
     qualified = f"{_quote(database)}.{_quote(name)}"
     current = {r.name: r for r in spark.catalog.listColumns(f"{database}.{name}")}
-    keys = [c for c, r in current.items() if r.isPartition]
     found = spark.read.option("mergeSchema", "true").parquet(location)
-    added = [f for f in found.schema.fields if f.name not in current and f.name not in keys]
+    added = [f for f in found.schema.fields if f.name not in current]
     if added:
         spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({spec})")
-    deprecated = []
-    if keys:
+    fresh, deprecated = [], []
+    if any(r.isPartition for r in current.values()):
         listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-        present = {
-            "/".join(f"{k}={r[k]}" for k in keys)
-            for r in found.select(*keys).distinct().collect()
-        }
-        deprecated = sorted(listed - present)
-
-        def spec_of(part: str) -> str:
-            return ", ".join(f"{_quote(kv.split('=', 1)[0])}='{kv.split('=', 1)[1]}'" for kv in part.split("/"))
-
-        for part in deprecated:
-            spark.sql(f"ALTER TABLE {qualified} DROP IF EXISTS PARTITION ({spec_of(part)})")
-        for part in sorted(present - listed):
-            spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION ({spec_of(part)})")
+        present = partition_folders(spark, location)
+        fresh, deprecated = sorted(present - listed), sorted(listed - present)
+
+        def clause(folder: str) -> str:
+            pairs = (part.split("=", 1) for part in folder.split("/"))
+            return "PARTITION (" + ", ".join(f"{_quote(k)}='{unquote(v)}'" for k, v in pairs) + ")"
+
+        for folders, change, between in ((deprecated, "DROP IF EXISTS", ", "), (fresh, "ADD IF NOT EXISTS", " ")):
+            for at in range(0, len(folders), STATEMENT_PARTITIONS):
+                clauses = between.join(map(clause, folders[at : at + STATEMENT_PARTITIONS]))
+                spark.sql(f"ALTER TABLE {qualified} {change} {clauses}")
         if deprecated:
             props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
             known = json.loads(props.get("deprecated_partitions", "[]"))
             merged = json.dumps(sorted(set(known) | set(deprecated)))
             spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('deprecated_partitions' = '{merged}')")
     spark.catalog.refreshTable(f"{database}.{name}")
-    return {"added_columns": [f.name for f in added], "deprecated_partitions": deprecated}
+    return {"added_columns": [f.name for f in added], "new_partitions": fresh, "deprecated_partitions": deprecated}

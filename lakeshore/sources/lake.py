@@ -48,7 +48,9 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 
     Only file metadata is read, never file contents.
     """
-    base = re.escape(root.rstrip("/").split(":", 1)[-1] if root.startswith("file:") else root.rstrip("/"))
+    root = root.rstrip("/")
+    # Spark names local files file:/..., however many slashes the root has.
+    base = re.escape("/" + root.split(":", 1)[-1].lstrip("/") if root.startswith("file:") else root)
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")

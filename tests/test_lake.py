@@ -147,7 +147,7 @@ def test_crawl_registers_tables_and_evolves_them(spark, scratch_dir):
         .write.parquet(f"{zone}/orders/ds=2026-03-03")
     spark.sql("ALTER TABLE curated_db.orders ADD PARTITION (ds='2026-02-28')")
     changes = catalog.evolve_table(spark, "curated_db", "orders", f"{zone}/orders")
-    assert changes == {"added_columns": ["score"], "deprecated_partitions": ["ds=2026-02-28"]}
+    assert changes == {"added_columns": ["score"], "new_partitions": ["ds=2026-03-03"], "deprecated_partitions": ["ds=2026-02-28"]}
     table = spark.table("curated_db.orders")
     assert sorted((r.id, r.score) for r in table.collect()) == [(1, None), (2, None), (3, None), (4, 9.5)]
     props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES curated_db.orders").collect()}
@@ -208,7 +208,7 @@ def test_listing_crawl_matches_a_plain_walk(spark, data_root, scale):
         n, b = expected.get((key.split("/")[0], table, partition), (0, 0))
         expected[(key.split("/")[0], table, partition)] = (n + 1, b + (o["size"] or 0))
     got = {(r.zone, r.table_path, r.partition): (r.objects, r.bytes)
-           for r in lake_plans.discover_tables(spark, folder).collect()}
+           for r in lake_plans.listed_tables(spark, folder).collect()}
     assert got == expected
 
 

@@ -232,8 +232,8 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
-def test_hot_keys_take_the_blocked_path(spark):
-    from lakeshore.operators.windows import keyed_row_window
+def test_windows_do_not_depend_on_block_size(spark):
+    from lakeshore.operators.windows import blocked_row_window
 
     rows = [(1 if i % 3 else i, T0 + dt.timedelta(minutes=7 * i), i) for i in range(500)]
     df = spark.createDataFrame(rows, "k bigint, ts timestamp_ntz, v bigint")
@@ -242,9 +242,9 @@ def test_hot_keys_take_the_blocked_path(spark):
         return {"prev": F.lag("v").over(w), "nxt": F.lead("v").over(w), "pos": F.col("__pos"),
                 "s3": F.sum("v").over(w.rowsBetween(-2, 0))}
 
-    args = (df, ["k"], [F.col("ts")], F.date_trunc("hour", "ts"), compute)
-    split = keyed_row_window(*args, lookback=2, lookahead=1, hot_rows=10, block_rows=7)
-    plain = keyed_row_window(*args, lookback=2, lookahead=1, hot_rows=10**9)
+    args = (df, ["k"], [F.col("ts")], F.date_trunc("hour", "ts"), 2, compute)
+    split = blocked_row_window(*args, lookahead=1, block_rows=7)
+    plain = blocked_row_window(*args, lookahead=1)
     assert split.count() == 500
     assert sorted(split.collect()) == sorted(plain.collect())
 
@@ -253,11 +253,11 @@ def test_status_transitions_and_scd2_agree_when_keys_are_split(spark, data_root)
     folder = f"{data_root}/sf0.01"
     log = spark.read.parquet(f"{folder}/order_status_log.parquet")
     plain = checks.check_status_transitions(log, tiebreak=["change_id"])
-    split = checks.check_status_transitions(log, tiebreak=["change_id"], hot_rows=3)
+    split = checks.check_status_transitions(log, tiebreak=["change_id"], block_rows=3)
     assert sorted(plain.collect()) == sorted(split.collect())
     customers = spark.read.parquet(f"{folder}/raw_customers.parquet")
     assert sorted(marts.customer_snapshot_scd2(customers).collect()) == sorted(
-        marts.customer_snapshot_scd2(customers, hot_rows=1).collect())
+        marts.customer_snapshot_scd2(customers, block_rows=2).collect())
 
 
 def test_connected_components_on_a_long_chain(spark):
