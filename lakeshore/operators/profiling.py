@@ -1,6 +1,6 @@
 """Table profiles, freshness, volume series and anomaly detection.
 
-Profiles are single aggregates reshaped into one row per column. Anomaly detectors use
+Profiles hold one row per column. Anomaly detectors use
 ``blocked_row_window`` so that a long series is spread over many tasks.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, FloatType, MapType, StructType
 
 from lakeshore.functions import hour_start, is_missing
 from lakeshore.operators.windows import blocked_row_window
@@ -18,38 +19,43 @@ from lakeshore.operators.windows import blocked_row_window
 PROFILE_COLUMNS = ("column_name", "total_rows", "null_percentage", "duplicate_percentage", "unique_values")
 
 
-def _profile_aggs(df: DataFrame, columns: Sequence[str], approx_rsd: float | None) -> list[Column]:
+def _profile_aggs(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("__total")]
-    if approx_rsd is None:
-        aggs.append(F.count_distinct(F.struct(*df.columns)).alias("__distinct_rows"))
-    for i, c in enumerate(columns):
-        missing = is_missing(F.col(c), types[c])
-        present = F.when(~missing, F.col(c))
-        aggs.append(F.count_if(missing).alias(f"__m{i}"))
-        if approx_rsd is None:
-            aggs.append(F.count_distinct(present).alias(f"__u{i}"))
-    return aggs
-
-
-def _approx_unique(df: DataFrame, columns: Sequence[str], by: Sequence[str], rsd: float) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column's non-missing values, per group.
-
-    Values are laid out long (one row per group, column and value hash) so that one small sketch
-    per (group, column) is built and merged map-side, rather than one wide aggregate buffer
-    holding a sketch for every column.
+    missing = [F.count_if(is_missing(F.col(c), types[c])).alias(f"__m{i}") for i, c in enumerate(columns)]
+    return [F.count(F.lit(1)).alias("__total"), *missing]
+
+
+def _value_text(column: str, kind: DataType) -> Column:
+    """Text that is equal for equal values of a column, and only for them."""
+    value = F.col(column)
+    if isinstance(kind, (StructType, ArrayType, MapType)):
+        return F.to_json(F.struct(value), {"ignoreNullFields": "false"})
+    if isinstance(kind, BinaryType):
+        return F.hex(value)
+    if isinstance(kind, (FloatType, DoubleType)):
+        value = value + F.lit(0.0)  # -0.0 equals 0.0
+    return value.cast("string")
+
+
+def _unique_values(df: DataFrame, columns: Sequence[str], by: Sequence[str], rsd: float | None) -> DataFrame:
+    """Distinct counts of every column's non-missing values, per group: exact, or HyperLogLog++ with ``rsd``.
+
+    Values are laid out long (one narrow row per group, column and value), so an exact count never
+    copies whole rows per column, and one small sketch per (group, column) is merged map-side.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     entries = [
-        F.struct(F.lit(c).alias("column_name"),
-                 F.when(~is_missing(F.col(c), types[c]), F.xxhash64(F.col(c))).alias("__h"))
+        F.struct(F.lit(c).alias("column_name"), F.when(
+            ~is_missing(F.col(c), types[c]), _value_text(c, types[c]) if rsd is None else F.xxhash64(F.col(c))
+        ).alias("__value"))
         for c in columns
     ]
     long = df.select(*by, F.inline(F.array(*entries)))
-    return long.groupBy(*by, "column_name").agg(F.approx_count_distinct("__h", rsd).alias("__approx_unique"))
+    unique = F.count_distinct("__value") if rsd is None else F.approx_count_distinct("__value", rsd)
+    return long.groupBy(*by, "column_name").agg(unique.alias("__unique"))
 
 
-def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     total = F.col("__total")
     dup_pct = F.when(total > 0, F.lit(100.0) * (total - F.col("__distinct_rows")) / total)
     rows = [
@@ -58,7 +64,6 @@ def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
             total.cast("bigint").alias("total_rows"),
             F.when(total > 0, F.lit(100.0) * F.col(f"__m{i}") / total).cast("double").alias("null_percentage"),
             dup_pct.cast("double").alias("duplicate_percentage"),
-            (F.col(f"__u{i}") if exact else F.lit(None)).cast("bigint").alias("unique_values"),
         )
         for i, c in enumerate(columns)
     ]
@@ -66,11 +71,10 @@ def _reshape(stats: DataFrame, columns: Sequence[str], keys: Sequence[str] = (),
 
 
 def _with_distinct_rows(df: DataFrame, stats: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``__distinct_rows`` to approximate statistics.
+    """Add ``__distinct_rows`` to the statistics.
 
-    Mixing an exact distinct count with HyperLogLog sketches in one aggregate would group by the
-    distinct rows first and build a sketch per distinct row; the row count is therefore a
-    separate aggregate, combined by key with a union and ``max`` instead of a join.
+    It is a separate aggregate, combined by key with a union and ``max`` instead of a join, so that
+    the other statistics need no pass over the distinct rows.
     """
     rows = df.groupBy(*df.columns).agg(F.lit(1).alias("__one"))
     distinct = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("__distinct_rows"))
@@ -97,15 +101,14 @@ def grouped_quality_profile(df: DataFrame, by: Sequence[str], approx_rsd: float
     duplicates are judged on all columns within the group."""
     by = list(by)
     columns = [c for c in df.columns if c not in by]
-    stats = df.groupBy(*by).agg(*_profile_aggs(df, columns, approx_rsd))
-    if approx_rsd is None:
-        return _reshape(stats, columns, keys=by)
-    profile = _reshape(_with_distinct_rows(df, stats, by), columns, keys=by, exact=False)
-    estimates = _approx_unique(df, columns, by, approx_rsd)
-    joined = profile.join(estimates, [*by, "column_name"], "left")
+    stats = df.groupBy(*by).agg(*_profile_aggs(df, columns))
+    profile = _reshape(_with_distinct_rows(df, stats, by), columns, keys=by)
+    keys = [*by, "column_name"]
+    unique = _unique_values(df, columns, by, approx_rsd).withColumnsRenamed({k: f"__of_{k}" for k in keys})
+    joined = profile.join(unique, [F.col(k).eqNullSafe(F.col(f"__of_{k}")) for k in keys], "left")
     return joined.select(
         *by, *[c for c in PROFILE_COLUMNS if c != "unique_values"],
-        F.coalesce(F.col("__approx_unique"), F.lit(0)).cast("bigint").alias("unique_values"),
+        F.coalesce(F.col("__unique"), F.lit(0)).cast("bigint").alias("unique_values"),
     )
 
 

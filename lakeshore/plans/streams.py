@@ -18,7 +18,7 @@ from lakeshore.functions import hour_start
 from lakeshore.sources.tables import read_table
 from lakeshore.streaming import decode, sinks
 from lakeshore.streaming import jobs as stream_jobs
-from lakeshore.streaming.source import ARCHIVE_BATCH_BYTES, file_stream, run_batches
+from lakeshore.streaming.source import BATCH_BYTES, file_stream, run_batches
 
 
 def _records(spark, root):
@@ -26,9 +26,9 @@ def _records(spark, root):
     return read_table(spark, root, "stream_records")
 
 
-def _stream(spark, root, table="stream_records", max_bytes=None):
+def _stream(spark, root, table="stream_records"):
     session.configure(spark)
-    return file_stream(spark, root, f"{table}.parquet", max_bytes_per_trigger=max_bytes)
+    return file_stream(spark, root, f"{table}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 # Batch transforms -----------------------------------------------------------------------------
@@ -198,20 +198,20 @@ def run_archive(spark: SparkSession, root: str, work: str, raw: bool = True, err
     deliveries under ``errors/``, each by a checkpointed file sink, plus per-batch counts of the
     raw folders. With ``available_now`` everything present is delivered and the queries stop;
     otherwise a micro-batch is delivered every 60 seconds, each taking at most
-    ``ARCHIVE_BATCH_BYTES`` of input."""
+    ``BATCH_BYTES`` of input."""
     archive = f"{work}/lake"
     queries = []
     if raw:
         queries.append(stream_jobs.start_archive(
-            stream_jobs.raw_archive_rows(_stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES)), f"{archive}/raw",
+            stream_jobs.raw_archive_rows(_stream(spark, root)), f"{archive}/raw",
             stream_jobs.ARCHIVE_KEYS, f"{work}/_checkpoints/raw", available_now))
         queries.append(run_batches(
-            _stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES),
+            _stream(spark, root),
             lambda df, bid: stream_jobs.raw_stats_batch(df, bid, archive), f"{work}/_checkpoints/raw_stats",
             available_now=available_now, wait=False))
     if errors:
         queries.append(stream_jobs.start_archive(
-            stream_jobs.error_archive_rows(_stream(spark, root, max_bytes=ARCHIVE_BATCH_BYTES)), f"{archive}/errors",
+            stream_jobs.error_archive_rows(_stream(spark, root)), f"{archive}/errors",
             [*stream_jobs.ARCHIVE_KEYS, "error_type"], f"{work}/_checkpoints/errors", available_now))
     if available_now:
         for q in queries:

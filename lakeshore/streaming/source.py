@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-#: Delivery buffer of the archive: a micro-batch takes at most this many bytes of input.
-ARCHIVE_BATCH_BYTES = 128 * 1024 * 1024
+#: A micro-batch takes at most about this many bytes of input files, so a backlog runs in several.
+BATCH_BYTES = 128 * 1024 * 1024
 
 
 def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schema=None,
