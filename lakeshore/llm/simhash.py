@@ -8,14 +8,15 @@ Finding the links takes three steps:
 1. Equal fingerprints are merged, so a text copied a million times is one row from here on.
 2. Fingerprints are dealt into bins that agree on some bit blocks. With ``max_distance + 2``
    blocks, any two fingerprints within the distance agree on two whole blocks at least, so every
-   link shows up in some bin.
-3. Inside a bin, a table of Hamming distances to reference fingerprints (pivots) discards pairs:
+   link shows up in some bin. A bin with many members is cut into parts, and every two parts meet in a
+   cell of their own, so no task holds more than two parts.
+3. Inside a cell, a table of Hamming distances to reference fingerprints (pivots) discards pairs:
    by the triangle inequality, fingerprints whose distances to one pivot differ by more than
-   ``max_distance`` cannot be linked. The rest are compared bit by bit. A bin is searched group by
-   group, always against the members not yet reached, so a dense bin of near copies costs about
-   one pass, and only group membership leaves the bin, never pairs.
+   ``max_distance`` cannot be linked. The rest are compared bit by bit. A cell is searched group by
+   group, always against the members not yet reached, so a dense cell of near copies costs about
+   one pass, and only group membership leaves the cell, never pairs.
 
-Connected groups are joined across bins by distributed label propagation.
+Connected groups are joined across cells by distributed label propagation.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from lakeshore.operators.incremental import connected_components
 
 HASH_SEED = 42
 PIVOTS = 16
+#: Fingerprints in one part of a bin.
+PART_ROWS = 20_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -115,6 +118,29 @@ def linked_groups(members: np.ndarray, max_distance: int, pivots: np.ndarray) ->
     return group
 
 
+def cells(nodes: DataFrame, max_distance: int, part_rows: int = PART_ROWS) -> DataFrame:
+    """``bits, nodes`` per cell, as two arrays; any two fingerprints within the distance share a cell.
+
+    ``nodes`` holds each fingerprint once, as ``bits``, with its ``node``.
+    """
+    masks = F.array(*[F.struct(F.lit(i).alias("block"), F.lit(m).alias("mask")) for i, m in enumerate(block_masks(max_distance))])
+    binned = nodes.select("node", "bits", F.explode(masks).alias("m")).select(
+        "node", "bits", "m.block", F.col("bits").bitwiseAND(F.col("m.mask")).alias("shared")
+    )
+    large = binned.groupBy("block", "shared").agg(F.ceil(F.count(F.lit(1)) / part_rows).alias("parts")).where(F.col("parts") > 1)
+    # Stored, so that its real size decides how it is joined.
+    parted = binned.join(stored(large, "large-bins"), ["block", "shared"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("bits"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: (o != F.col("own")) | (F.col("parts") == 1))
+    return (
+        parted.withColumn("own", own).withColumn("other", F.explode(others))
+        .groupBy("block", "shared", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .agg(F.collect_list(F.struct("bits", "node")).alias("members"))
+        .where(F.size("members") > 1)
+        .select(F.col("members.bits").alias("bits"), F.col("members.node").alias("nodes"))
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Fingerprint and group of every document.
 
@@ -130,14 +156,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     nodes = stored(
         signed.groupBy("bits").agg(F.min("doc_id").alias("node")).where(F.col("node").isNotNull()), "distinct-fingerprints"
     )
-    masks = F.array(*[F.struct(F.lit(i).alias("block"), F.lit(m).alias("mask")) for i, m in enumerate(block_masks(max_distance))])
-    bins = (
-        nodes.select("node", "bits", F.explode(masks).alias("m"))
-        .groupBy("m.block", F.col("bits").bitwiseAND(F.col("m.mask")).alias("shared"))
-        .agg(F.collect_list(F.struct("bits", "node")).alias("members"))
-        .where(F.size("members") > 1)
-        .select("block", "shared", F.col("members.bits").alias("bits"), F.col("members.node").alias("nodes"))
-    )
     node_type = docs.schema["doc_id"].dataType.simpleString()
     pivots = pivot_fingerprints()
 
@@ -151,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
                 out.append(pd.DataFrame({"node": owner[joined], "other": owner[group[joined]]}))
             yield pd.concat(out) if out else pd.DataFrame({"node": [], "other": []})
 
-    links = bins.select("bits", "nodes").mapInPandas(link, f"node {node_type}, other {node_type}").distinct()
+    links = cells(nodes, max_distance).mapInPandas(link, f"node {node_type}, other {node_type}").distinct()
     # A link is the pair of fingerprints that share it as an attribute.
     shared = stored(links, "fingerprint-links").select(
         F.explode(F.array("node", "other")).alias("node"), F.struct("node", "other").alias("link")
