@@ -195,23 +195,18 @@ def stream_hourly_type_counts(spark: SparkSession, root: str) -> DataFrame:
 def run_archive(spark: SparkSession, root: str, work: str, raw: bool = True, errors: bool = True,
                 available_now: bool = True) -> str:
     """Archive the record stream under ``work/lake``: every delivery under ``raw/`` and failed
-    deliveries under ``errors/``, each by a checkpointed file sink, plus per-batch counts of the
-    raw folders. With ``available_now`` everything present is delivered and the queries stop;
-    otherwise a micro-batch is delivered every 60 seconds, each taking at most
-    ``BATCH_BYTES`` of input."""
+    deliveries under ``errors/``, each by a checkpointed file sink. With ``available_now``
+    everything present is delivered and the queries stop; otherwise a micro-batch is delivered
+    every 60 seconds, each taking at most ``BATCH_BYTES`` of input."""
     archive = f"{work}/lake"
     queries = []
     if raw:
         queries.append(stream_jobs.start_archive(
-            stream_jobs.raw_archive_rows(_stream(spark, root)), f"{archive}/raw",
+            stream_jobs.raw_archive_rows(_stream(spark, root)), f"{archive}/raw", "parquet",
             stream_jobs.ARCHIVE_KEYS, f"{work}/_checkpoints/raw", available_now))
-        queries.append(run_batches(
-            _stream(spark, root),
-            lambda df, bid: stream_jobs.raw_stats_batch(df, bid, archive), f"{work}/_checkpoints/raw_stats",
-            available_now=available_now, wait=False))
     if errors:
         queries.append(stream_jobs.start_archive(
-            stream_jobs.error_archive_rows(_stream(spark, root)), f"{archive}/errors",
+            stream_jobs.error_archive_rows(_stream(spark, root)), f"{archive}/errors", "text",
             [*stream_jobs.ARCHIVE_KEYS, "error_type"], f"{work}/_checkpoints/errors", available_now))
     if available_now:
         for q in queries:

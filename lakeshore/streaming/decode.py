@@ -93,8 +93,16 @@ def _typed(value, kind):
     return None
 
 
+def _whole_number(digits: str) -> int | None:
+    """A JSON integer; one of over 310 characters fits no field, not even a double."""
+    return int(digits) if len(digits) <= 310 else None
+
+
 def decode_one(data) -> dict:
-    """The decoding verdict and typed fields of one payload (``bytes`` or ``None``)."""
+    """The decoding verdict and typed fields of one payload (``bytes`` or ``None``).
+
+    Values nested deeper than Python's recursion limit are rejected as ``invalid_json``.
+    """
     out = {"error_type": None, "payload": None, "record_type": None, "has_type": None}
     if data is None:
         out["error_type"] = "invalid_json"
@@ -106,7 +114,7 @@ def decode_one(data) -> dict:
         return out
     out["payload"] = text
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_int=_whole_number)
     except (ValueError, RecursionError):
         out["error_type"] = "invalid_json"
         return out
@@ -152,22 +160,15 @@ decode_payloads = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
 ENVELOPE = ("stream_name", "shard_id", "seq", "arrival_ts")
 
 
-def spread(records: DataFrame) -> DataFrame:
-    """Spread records over the cluster's cores when the input has fewer partitions than that
-    (a few large files, one micro-batch file), so the Python decoding runs on every core. Input
-    that already has enough splits is left as it is, with no shuffle; so is a streaming input,
-    whose micro-batches are handled by the caller."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.isStreaming:
-        return records
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch dealt over the cluster's cores, so that decoding runs on all of them. Batches are
+    capped in size, which keeps this shuffle small; whole tables are decoded where they are read."""
+    return batch.repartition(max(batch.sparkSession.sparkContext.defaultParallelism, 1))
 
 
 def with_decoded(records: DataFrame, data_col: str = "data") -> DataFrame:
     """``records`` plus a ``decoded`` struct column (the payload decoded once)."""
-    return spread(records).withColumn("decoded", decode_payloads(F.col(data_col)))
+    return records.withColumn("decoded", decode_payloads(F.col(data_col)))
 
 
 def typed_field(name: str, decoded: Column | None = None) -> Column:

@@ -4,7 +4,7 @@ Each job is a ``foreachBatch`` handler plus a reader for what it keeps. Handlers
 output of a micro-batch into folders named by the batch id, so a replayed batch changes nothing,
 and the streaming checkpoint guarantees no batch is skipped: together a stop and restart at any
 point neither loses nor repeats a record. Readers merge the batch folders with distributed
-aggregates. The archives are the exception: they are written by Spark's exactly-once text file
+aggregates. The archives are the exception: they are written by Spark's exactly-once file
 sink straight into the hourly folders.
 """
 
@@ -30,6 +30,7 @@ from lakeshore.streaming import sinks
 from lakeshore.streaming.decode import (
     PROCESSED_AT_FORMAT,
     outcome,
+    spread,
     typed_field,
     with_decoded,
 )
@@ -169,7 +170,7 @@ ALL_OUTPUTS = ("outcomes", "orders", "customers", "products", "dead_letters")
 def process_batch(batch: DataFrame, batch_id: int, out: ProcessingSinks, outputs=ALL_OUTPUTS) -> None:
     """Decode, stamp and route one micro-batch; keep orders, upsert profiles and inventory,
     set failures aside and record every delivery's outcome (or only the ``outputs`` asked for)."""
-    decoded = with_decoded(batch).withColumn(
+    decoded = with_decoded(spread(batch)).withColumn(
         "processed_at", F.date_format(F.current_timestamp(), PROCESSED_AT_FORMAT)
     )
     if len(outputs) > 1:
@@ -228,7 +229,7 @@ def compact_profiles(spark: SparkSession, out: ProcessingSinks) -> None:
 def count_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Partial counts of one micro-batch's deliveries per arrival hour and outcome."""
     counted = (
-        with_decoded(batch)
+        with_decoded(spread(batch))
         .groupBy(hour_start(F.col("arrival_ts")).alias("hour"), outcome().alias("outcome"))
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
@@ -246,46 +247,44 @@ def hourly_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 # Archive --------------------------------------------------------------------------------------
 
 ARCHIVE_KEYS = ("year", "month", "day", "hour")
-RAW_STATS_SCHEMA = _fields(*[(k, StringType()) for k in ARCHIVE_KEYS], ("records", LongType()), ("bytes", LongType()))
-
-
-def _spread_by_folder(rows: DataFrame, keys) -> DataFrame:
-    """Hash rows of a micro-batch to the cores by folder, so folders are written in parallel and
-    each folder gets one file per batch. A batch is capped in size, so a hot hour stays bounded."""
-    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, 1), *keys)
 
 
 def raw_archive_rows(records: DataFrame) -> DataFrame:
-    """Archive lines of every delivery: the payload bytes as they arrived, with the zero-padded
-    UTC ``year, month, day, hour`` of the arrival time."""
+    """Archive rows of every delivery: the payload bytes as they arrived, with the zero-padded
+    UTC ``year, month, day, hour`` of the arrival time.
+
+    Rows are dealt by ranges of hour and sequence number: a task writes few folders, and an hour
+    that holds most of a micro-batch is written by many tasks.
+    """
     folders = sinks.archive_folders("arrival_ts")
-    rows = records.select(F.col("data").cast("string").alias("value"), *[c.alias(k) for k, c in folders.items()])
-    return _spread_by_folder(rows, ARCHIVE_KEYS)
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, 1)
+    rows = records.select("data", "seq", *[c.alias(k) for k, c in folders.items()])
+    return rows.repartitionByRange(tasks, *ARCHIVE_KEYS, "seq").drop("seq")
 
 
 def error_archive_rows(records: DataFrame) -> DataFrame:
     """Archive lines of the deliveries that fail decoding: base64 payload (one line each, without
     the line breaks Spark inserts into long encodings), folder values and ``error_type``."""
     folders = sinks.archive_folders("arrival_ts")
-    # Micro-batches are capped in size, so spreading them round-robin before decoding is cheap.
-    decoded = with_decoded(records.repartition(max(records.sparkSession.sparkContext.defaultParallelism, 1)))
+    decoded = with_decoded(spread(records))
     rows = decoded.where(F.col("decoded.error_type").isNotNull()).select(
         F.regexp_replace(F.base64("data"), "[\r\n]", "").alias("value"), *[c.alias(k) for k, c in folders.items()],
         F.col("decoded.error_type").alias("error_type"),
     )
-    return _spread_by_folder(rows, [*ARCHIVE_KEYS, "error_type"])
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, 1)
+    return rows.repartition(tasks, *ARCHIVE_KEYS, "error_type")
 
 
-def start_archive(rows: DataFrame, path: str, partition_by, checkpoint: str, available_now: bool = True,
+def start_archive(rows: DataFrame, path: str, file_format: str, partition_by, checkpoint: str, available_now: bool = True,
                   interval: str = "60 seconds", max_records_per_file: int = 1_000_000):
-    """Start a GZIP text file sink writing ``rows`` under ``path/k=v/...``.
+    """Start a sink of GZIP-compressed ``file_format`` files writing ``rows`` under ``path/k=v/...``.
 
     Spark's file sink is exactly-once: tasks write into the final folders and each micro-batch
     is committed by one entry in ``path/_spark_metadata``, which readers of ``path`` follow, so
     a replayed or failed batch never shows twice.
     """
     writer = (
-        rows.writeStream.format("text")
+        rows.writeStream.format(file_format)
         .option("compression", "gzip")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("path", path)
@@ -296,40 +295,30 @@ def start_archive(rows: DataFrame, path: str, partition_by, checkpoint: str, ava
     return writer.start()
 
 
-def raw_stats_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Partial deliveries and payload bytes per raw archive folder of one micro-batch."""
-    folders = sinks.archive_folders("arrival_ts")
-    stats = batch.groupBy(*[c.alias(k) for k, c in folders.items()]).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("data")).alias("bytes")
-    )
-    sinks.write_batch(stats, f"{root}/_raw_stats", batch_id)
-
-
 def read_archive(spark: SparkSession, root: str, archive: str = "raw") -> DataFrame:
-    """The committed archive lines with their folder values, as text."""
-    keys = list(ARCHIVE_KEYS) + (["error_type"] if archive == "errors" else [])
-    schema = StructType([StructField("value", StringType())] + [StructField(k, StringType()) for k in keys])
-    return spark.read.schema(schema).text(f"{root}/{archive}")
+    """The committed archive rows with their folder values: payload bytes as ``data`` in ``raw``,
+    base64 text as ``value`` in ``errors``."""
+    if archive == "errors":
+        content, file_format, keys = StructField("value", StringType()), "text", (*ARCHIVE_KEYS, "error_type")
+    else:
+        content, file_format, keys = StructField("data", BinaryType()), "parquet", ARCHIVE_KEYS
+    schema = StructType([content] + [StructField(k, StringType()) for k in keys])
+    return spark.read.schema(schema).format(file_format).load(f"{root}/{archive}")
 
 
 def archive_stats(spark: SparkSession, root: str, raw: bool = True, errors: bool = True) -> DataFrame:
-    """Records and payload bytes per archive folder: raw folders from the per-batch counts
-    (payload bytes may contain line breaks), error folders read back from the archive itself
-    (base64 lines decode to the original payload lengths)."""
+    """Records and payload bytes per archive folder, counted from the archived files."""
     parts = []
     if raw:
-        raw_stats = sinks.read_batches(spark, f"{root}/_raw_stats", RAW_STATS_SCHEMA).groupBy(*ARCHIVE_KEYS).agg(
-            F.sum("records").cast("bigint").alias("records"), F.sum("bytes").cast("bigint").alias("bytes"))
-        parts.append(raw_stats.select(F.lit("raw").alias("archive"), *ARCHIVE_KEYS,
-                                      F.lit(None).cast("string").alias("error_type"), "records", "bytes"))
+        parts.append(read_archive(spark, root).select(
+            F.lit("raw").alias("archive"), *ARCHIVE_KEYS, F.lit(None).cast("string").alias("error_type"),
+            F.octet_length("data").alias("size")))
     if errors:
-        err = read_archive(spark, root, "errors").groupBy(*ARCHIVE_KEYS, "error_type").agg(
-            F.count(F.lit(1)).alias("records"), F.sum(F.octet_length(F.unbase64("value"))).cast("bigint").alias("bytes"))
-        parts.append(err.select(F.lit("errors").alias("archive"), *ARCHIVE_KEYS, "error_type", "records", "bytes"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        parts.append(read_archive(spark, root, "errors").select(
+            F.lit("errors").alias("archive"), *ARCHIVE_KEYS, "error_type", F.octet_length(F.unbase64("value")).alias("size")))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy("archive", *ARCHIVE_KEYS, "error_type").agg(
+        F.count(F.lit(1)).alias("records"), F.sum("size").cast("bigint").alias("bytes"))
 
 
 # Data-quality alarms --------------------------------------------------------------------------

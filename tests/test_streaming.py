@@ -181,14 +181,27 @@ def test_archive_round_trip_and_restart(spark, scratch_dir):
     assert stats[("errors", "10", "invalid_utf8")] == (1, 2)
     assert sum(v[0] for k, v in stats.items() if k[0] == "errors") == 4
     raw = jobs.read_archive(spark, archive, "raw")
-    got = b"\n".join(sorted(bytes(r[0]) for r in raw.select(F.col("value").cast("binary")).collect()))
-    assert sorted(got.split(b"\n")) == sorted(b"\n".join(payloads).split(b"\n"))
+    assert sorted(bytes(r.data) for r in raw.collect()) == sorted(payloads)
     assert {(r.year, r.month, r.day) for r in raw.collect()} == {("2026", "03", "01")}
     errors = jobs.read_archive(spark, archive, "errors")
     assert sorted(bytes(r[0]) for r in errors.select(F.unbase64("value")).collect()) == sorted(
         [b"\xff\xfe", b"[1]", b"plain", b"line\nbreak"])
-    gz = [n for _, _, names in os.walk(f"{archive}/raw") for n in names if n.endswith(".gz")]
-    assert gz
+    files = [n for _, _, names in os.walk(f"{archive}/raw/year=2026") for n in names if n.startswith("part-")]
+    assert files and all(n.endswith(".gz.parquet") for n in files)
+
+
+def test_archive_counts_come_from_the_files(spark, scratch_dir):
+    rows = [(b"a\nb", "2026", "03", "01", "10"), (b"", "2026", "03", "01", "10"), (b"c", "2026", "03", "01", "11")]
+    frame = spark.createDataFrame(rows, "data binary, year string, month string, day string, hour string")
+    for hour in ("10", "11"):
+        frame.where(F.col("hour") == hour).write.mode("append").partitionBy(*jobs.ARCHIVE_KEYS).parquet(f"{scratch_dir}/raw")
+        found = {r.hour: (r.records, r.bytes) for r in jobs.archive_stats(spark, scratch_dir, errors=False).collect()}
+        assert found == {h: n for h, n in {"10": (2, 3), "11": (1, 1)}.items() if h <= hour}
+
+
+def test_very_long_numbers_are_valid():
+    decoded = decode.decode_one(b'{"type":"order","order_id":7,"amount":' + b"9" * 5000 + b"}")
+    assert (decoded["error_type"], decoded["record_type"], decoded["order_id"], decoded["amount"]) == (None, "order", 7, None)
 
 
 def test_stream_queries_agree_on_table(spark, data_root):
