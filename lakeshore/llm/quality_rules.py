@@ -1,11 +1,14 @@
 """Quality rules for documents, with cutoffs whose risk of rejecting good documents is bounded.
 
 A rule rejects a document when a measure of its text (the share of symbols, of repeated lines, of
-repeated word windows, ...) lies above a cutoff. Cutoffs are chosen per stratum from documents with a
-quality label: of the good ones, a cutoff may reject at most a share ``risk``. A share seen in a
-sample can be luck, so a cutoff is accepted only if an exact binomial test refutes the claim that
-it rejects more than its part of ``risk``, at a level divided by the number of tests (Bonferroni).
-The strictest accepted cutoff wins; a stratum with too few labels to prove any has no rule.
+repeated word windows, ...) lies above a cutoff. Cutoffs are chosen per stratum from documents with a quality label:
+of the good ones, all rules together may reject at most a share ``risk``. A share seen in a sample can
+be luck, so an exact binomial test must refute the claim that the rules reject more.
+
+The cutoffs of all rules are tightened together along one path, which is set without the documents
+that test it. Further on, the path only rejects more, so the tests after a failed one fail too: the
+last position that passes needs no correction for the number of positions, only for that of strata.
+A stratum with too few labels to prove anything has no rule.
 
 Everything runs in DataFrame functions.
 """
@@ -29,7 +32,7 @@ STEPS = 100
 @dataclass(frozen=True)
 class Risk:
     """``risk``: largest share of good documents that all rules together may reject in a stratum.
-    ``error``: chance that any of the accepted cutoffs breaks its bound."""
+    ``error``: chance that the accepted cutoffs of any stratum break that bound."""
 
     risk: float = 0.02
     error: float = 0.05
@@ -105,32 +108,75 @@ def binomial_tail(n: Column, k: Column, p: Column) -> Column:
     return F.aggregate(terms, F.struct(first.alias("term"), first.alias("total")), step, lambda s: F.exp(s["total"]))
 
 
+def _paths(counted: DataFrame, strata: int) -> DataFrame:
+    """``stratum, rule, cuts``: the cutoff of each rule at each position of its stratum's path.
+
+    ``counted`` holds ``stratum, path_only, rule, step, n`` of good documents. A path follows the good
+    documents of the other strata, or those set aside for it if there is only one stratum. It goes
+    from 100, where nothing is rejected, to their highest values, and then through their quantiles.
+    """
+    own = counted.groupBy("stratum", "rule", "step").agg(F.sum("n").alias("own"))
+    if strata > 1:
+        every = own.groupBy("rule", "step").agg(F.sum("own").alias("n"))  # at most 101 rows for each rule
+        followed = (
+            own.select("stratum").distinct().crossJoin(F.broadcast(every)).join(own, ["stratum", "rule", "step"], "left")
+            .withColumn("n", F.col("n") - F.coalesce("own", F.lit(0)))
+        )
+    else:
+        followed = counted.withColumn("n", F.when(F.col("path_only"), F.col("n")).otherwise(0))
+    by_rule = followed.groupBy("stratum", "rule").agg(F.sum("n").alias("total"), F.collect_list(F.struct("step", "n")).alias("at"))
+    above = F.transform(F.sequence(F.lit(0), F.lit(STEPS)), lambda cutoff: F.aggregate(
+        "at", F.lit(0).cast("long"), lambda s, x: s + F.when(x["step"] > cutoff, x["n"]).otherwise(0)))
+    highest = F.size(F.filter("above", lambda n: n > 0))
+    towards = F.transform(F.sequence(F.lit(0), F.lit(STEPS - 1)), lambda i: (
+        F.ceil(F.lit(STEPS) - (STEPS - F.col("highest")) * i / STEPS).cast("int")))
+    # Squares make the first quantiles, where most paths end, lie close together.
+    through = F.transform(F.sequence(F.lit(0), F.lit(STEPS)), lambda i: (
+        F.size(F.filter("above", lambda n: n > F.col("total") * i * i / STEPS**2))))
+    return (
+        by_rule.withColumn("above", above).withColumn("highest", highest)
+        .select("stratum", "rule", F.concat(towards, through).alias("cuts"))
+    )
+
+
 def cutoffs(labelled: DataFrame, risk: Risk) -> DataFrame:
     """``stratum, cutoffs``: per stratum a map from rule to the strictest cutoff that is proven safe.
 
-    ``labelled`` holds ``stratum, good, steps`` per labelled document.
+    ``labelled`` holds ``stratum, good, steps, text_hash`` per labelled document.
     """
-    good = labelled.where("good").select("stratum", F.explode("steps").alias("rule", "step"))
-    counted = good.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n"))
-    by_rule = counted.groupBy("stratum", "rule").agg(
-        F.sum("n").alias("n"), F.collect_list(F.struct("step", "n")).alias("at")
+    # Documents with equal steps shrink to one row before anything is joined.
+    good = stored(
+        labelled.where("good").groupBy(
+            "stratum", (F.pmod("text_hash", F.lit(4)) == 0).alias("path_only"), F.map_entries("steps").alias("steps")
+        ).agg(F.count(F.lit(1)).alias("n")),
+        "good-steps",
+    )
+    strata = good.select("stratum").distinct().count()
+    marks = good.select("*", F.explode("steps").alias("mark")).select("*", "mark.key", "mark.value").withColumnsRenamed({"key": "rule", "value": "step"})
+    counted = marks.groupBy("stratum", "path_only", "rule", "step").agg(F.sum("n").alias("n"))
+    paths = stored(_paths(counted, strata), "cutoff-paths")
+    testing = marks if strata > 1 else marks.where(~F.col("path_only"))
+    # A document is rejected from the first position on where one of its steps lies above the cutoff.
+    positions = (
+        testing.join(paths, ["stratum", "rule"])
+        .withColumn("position", F.size(F.filter("cuts", lambda cut: cut >= F.col("step"))))
+        .groupBy("stratum", "path_only", "steps").agg(F.min("position").alias("position"), F.first("n").alias("n"))
+        .groupBy("stratum", "position").agg(F.sum("n").alias("n"))
+        .groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct("position", "n")).alias("at"))
     )
-    tests = by_rule.select(
-        "stratum", "rule", "n", "at", F.explode(F.sequence(F.lit(0), F.lit(STEPS - 1))).alias("cutoff")
-    ).withColumn(
+    tests = positions.select("stratum", "n", "at", F.explode(F.sequence(F.lit(0), F.lit(2 * STEPS))).alias("position")).withColumn(
         "rejected",
-        F.aggregate("at", F.lit(0).cast("long"), lambda s, x: s + F.when(x["step"] > F.col("cutoff"), x["n"]).otherwise(0)),
+        F.aggregate("at", F.lit(0).cast("long"), lambda s, x: s + F.when(x["position"] <= F.col("position"), x["n"]).otherwise(0)),
     )
-    # Counted over the data, so the correction follows the number of strata and rules in it.
-    size = tests.agg(F.count(F.lit(1)).alias("tests"), F.countDistinct("rule").alias("rules"))
-    share = F.lit(risk.risk) / F.col("rules")
     accepted = (
-        tests.crossJoin(F.broadcast(size))  # one row
-        .where(F.col("rejected") < F.col("n") * share)
-        .where(binomial_tail(F.col("n"), F.col("rejected"), share) <= F.lit(risk.error) / F.col("tests"))
+        tests.where(F.col("rejected") < F.col("n") * risk.risk)
+        .where(binomial_tail(F.col("n"), F.col("rejected"), F.lit(risk.risk)) <= risk.error / max(strata, 1))
+        .groupBy("stratum").agg(F.max("position").alias("position"))
+    )
+    return (
+        paths.join(accepted, "stratum").groupBy("stratum")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule", F.get("cuts", F.col("position"))))).alias("cutoffs"))
     )
-    strictest = accepted.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
-    return strictest.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk = Risk()) -> DataFrame:
@@ -152,7 +198,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
     measured = measures(own).withColumn("steps", shares()).withColumn("text_hash", F.xxhash64(text_of())).drop("text")
     measured = stored(measured, "text-measures")
     quality = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = measured.join(quality, "doc_id").select("stratum", (F.col("quality") == 1).alias("good"), "steps")
+    labelled = measured.join(quality, "doc_id").select("stratum", (F.col("quality") == 1).alias("good"), "steps", "text_hash")
     limits = stored(cutoffs(labelled, risk), "quality-cutoffs")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rejecting = F.map_keys(F.map_filter("cutoffs", lambda rule, cutoff: F.element_at("steps", rule) > cutoff))
