@@ -2,7 +2,8 @@
 
 Candidates are found by pattern. A key that stands in the documentation of many projects is an
 example; a key that only one owner has may open a door. So every candidate value is hashed and
-counted over the corpus: in how many repositories it occurs, and under how many owners.
+counted over the corpus: in how many repositories it occurs, and under how many owners. Either
+count can show that a value is an example, as one owner may host the copies of many people.
 """
 
 from __future__ import annotations
@@ -41,16 +42,18 @@ def candidates(text: Column) -> Column:
 
 
 def find_credentials(
-    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3
+    docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = 3, example_repositories: int = 10
 ) -> DataFrame:
     """The credential candidates of every row of ``docs`` and what their spread says about them.
 
     ``repository`` and ``owner`` name the columns that tell where a text was published and by whom.
-    A value found under ``example_owners`` owners or more is a copied example, any other one looks
-    live. A NULL owner or repository counts as one of its own.
+    A value found under ``example_owners`` owners or more, or in ``example_repositories`` repositories or
+    more, is a copied example; any other one looks live. Where the owner is NULL, each repository counts
+    as an owner. A NULL repository counts as one of its own.
 
     Returns ``doc_id, text_hash``, ``spans`` (pattern matches, and other random-looking strings of
-    kind ``opaque`` where they look live and no pattern covers them), ``n_live`` and ``n_examples``.
+    kind ``opaque`` where they look live and no pattern covers them), ``n_live``, ``n_examples`` and
+    ``spread``: for each candidate its ``start, end, kind, n_owners, n_repositories``.
     A NULL text is read as empty. Rows that repeat a document get equal results and count as one
     repository. An empty table gives an empty result. Other columns of ``docs`` are ignored.
     """
@@ -70,15 +73,17 @@ def find_credentials(
     # Equal values shrink to one row per repository, then per owner, before they meet.
     spread = (
         every.groupBy("secret_hash", "owner", "repository").agg(F.lit(1).alias("one"))
-        .groupBy("secret_hash", "owner").agg(F.count(F.lit(1)).alias("repositories"))
+        .groupBy("secret_hash", "owner", F.when(F.col("owner").isNull(), F.col("repository")).alias("ownerless")).agg(F.count(F.lit(1)).alias("repositories"))
         .groupBy("secret_hash").agg(F.sum("repositories").alias("n_repositories"), F.count(F.lit(1)).alias("n_owners"))
     )
     judged = (
-        every.join(spread, "secret_hash").withColumn("live", F.col("n_owners") < example_owners)
+        every.join(spread, "secret_hash")
+        .withColumn("live", (F.col("n_owners") < example_owners) & (F.col("n_repositories") < example_repositories))
         .groupBy("doc_id", "text_hash").agg(
             F.collect_set(F.when((F.col("span.kind") == "opaque") & F.col("live"), F.col("span"))).alias("opaque"),
             F.size(F.collect_set(F.when(F.col("live"), F.col("span")))).alias("n_live"),
             F.size(F.collect_set(F.when(~F.col("live"), F.col("span")))).alias("n_examples"),
+            F.array_sort(F.collect_set(F.struct("span.start", "span.end", "span.kind", "n_owners", "n_repositories"))).alias("spread"),
         )
     )
     nothing = F.array().cast(f"array<{SPAN}>")
@@ -87,4 +92,5 @@ def find_credentials(
         F.array_sort(F.concat("patterned", F.coalesce("opaque", nothing))).alias("spans"),
         F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"),
         F.coalesce("n_examples", F.lit(0)).cast("long").alias("n_examples"),
+        F.coalesce("spread", F.array().cast(judged.schema["spread"].dataType)).alias("spread"),
     )

@@ -78,10 +78,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, root: str) -> DataFrame:
-    """Credentials in each document: counts, positions, and how many look live or copied."""
+    """Credentials in each document: counts, positions, how many look live or copied, and how far each is spread."""
     found = credentials.find_credentials(read_table(spark, root, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "opaque")
     return found.select(
         "doc_id", *[count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in credentials.KINDS],
-        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "n_live", "n_examples",
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "n_live", "n_examples", "spread",
     )
