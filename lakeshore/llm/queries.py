@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    credentials, html_text, language_id, packing, personal_data, piece_codec, quality_rules, simhash, suffix_dedup, vector_search,
+    credentials, exact_dedup, html_text, language_id, packing, personal_data, piece_codec, quality_rules, simhash, suffix_dedup, vector_search,
 )
 from lakeshore.llm.spans import count_kind, listed
 from lakeshore.sources.tables import read_table
@@ -85,3 +85,8 @@ def leaked_credentials(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in credentials.KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), "n_live", "n_examples", "spread",
     )
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and whether it is the one that stays."""
+    return exact_dedup.find_copies(read_table(spark, root, "documents"))
