@@ -20,8 +20,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
-#: Codes of turns: role initial s, u, a or another one, each as it is, truncated, or to be deleted.
-SOUND, TRUNCATED, FAULTY = "suao", "SUAO", "x"
+#: A turn's code is the initial of its role (s, u, a, or o for another one), a capital if the turn is
+#: truncated, or this letter if it must be deleted.
+FAULTY = "x"
 #: State after the edits so far, and the role that an added turn can have there.
 START, SYSTEM, USER, ASSISTANT = range(4)
 ADDED_ROLE = ("user", "user", "assistant", "user")
@@ -43,7 +44,7 @@ def steps(code: str, state: int) -> tuple[tuple[int, int, str], ...]:
     found = [(state, DELETE, "D")]
     if code == FAULTY:
         return tuple(found)
-    initial, cut = code.lower(), int(code in TRUNCATED)
+    initial, cut = code.lower(), int(code.isupper())
     for inserted in range(3):
         cost, before = INSERT * inserted + cut, "I" * inserted
         if initial == "s" and state == START and not inserted:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm import (
-    credentials, exact_dedup, html_text, language_id, packing, personal_data, piece_codec, quality_rules, simhash, suffix_dedup, vector_search,
+    alignment, credentials, exact_dedup, html_text, language_id, packing, personal_data, piece_codec, quality_rules, simhash, suffix_dedup, vector_search,
 )
 from lakeshore.llm.spans import count_kind, listed
 from lakeshore.sources.tables import read_table
@@ -90,3 +90,8 @@ def leaked_credentials(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and whether it is the one that stays."""
     return exact_dedup.find_copies(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return alignment.align_corpus(read_table(spark, root, "documents"), os.environ["TOKENIZER_DIR"])

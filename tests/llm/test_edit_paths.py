@@ -19,7 +19,7 @@ def every_edit(codes):
         for _ in range(2):
             found |= {(c + 2, e + "I", r + role) for c, e, r in found for role in "ua" if not e.endswith("II")}
         if code is not None:
-            cut = code in edit_paths.TRUNCATED
+            cut = code.isupper()
             treated = {(c + 3, e + "D", r) for c, e, r in found}
             if code != edit_paths.FAULTY:
                 treated |= {(c + cut, e + "K", r + code.lower()) for c, e, r in found}
