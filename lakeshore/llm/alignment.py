@@ -3,7 +3,7 @@
 Both tokenizers cut the same bytes. Where tokens of both end together, the text falls into groups; all
 tokens of a group are linked. How many documents link two ids says how well they correspond.
 
-The work runs on Arrow tables of a few megabytes of text each (a part). Token lists are flattened with the
+The work runs on Arrow tables of about a megabyte of text each (a part). Token lists are flattened with the
 index of their document, running sums of token sizes give each token's end in its document, and a hash join
 on document and end finds the shared ends. Each part names its different id pairs once, with the number of
 its documents that hold them. Spark adds up these partial counts, and sends back to each part the counts of
@@ -28,7 +28,7 @@ from lakeshore.llm.common import stored
 from lakeshore.llm.packing import CACHE_WORDS, WordEncoder
 
 #: Text bytes of a part. A longer document is a part of its own.
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 
 _PIECE_FILE = "piece_bpe_32k.model"
 #: Spark already runs one worker per core.
