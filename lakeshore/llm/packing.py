@@ -36,6 +36,8 @@ BUCKET_ROWS = 50_000
 CACHE_WORDS = 400_000
 
 _RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The vocabulary's one special token; its id is the first one behind the ranks.
+_SPECIAL_TOKEN = "<|endoftext|>"
 #: The pattern by which the vocabulary's byte-pair encoding splits text into words.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -55,6 +57,7 @@ class WordEncoder(dict):
         with open(os.path.join(folder, _RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte-pairs", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.special_id = np.array([len(ranks)], dtype="<u4").tobytes()
 
     def packed(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -71,6 +74,10 @@ class WordEncoder(dict):
         first, *rest = text.split(" ")
         return self.packed(first) + b"".join(map(self.__getitem__, rest))
 
+    def encode_with_special(self, text: str) -> bytes:
+        """The ids of ``text``, in which the special token's string stands for that token."""
+        return self.special_id.join(map(self.encode, text.split(_SPECIAL_TOKEN)))
+
 
 @functools.cache
 def encoder_of(folder: str) -> WordEncoder:
@@ -91,7 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int, end_id: int
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode(text or "") + end
+                ids = encoder.encode_with_special(text or "") + end
                 total = len(ids) // 4
                 edges = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
@@ -158,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_dir: str, capacity: int = 1024, end_id: int
     """Pack every document into sequences of at most ``capacity`` tokens.
 
     Returns per piece ``doc_id, piece, start, length, ids_crc32, sequence_id, offset`` and, if asked
-    for, its ``ids``. ``offset`` is the place in the sequence; sequences have no gaps before their
+    for, its ``ids``. The string of the vocabulary's special token becomes that token. ``offset`` is the place in the sequence; sequences have no gaps before their
     end. A NULL or empty text is a document of only ``end_id``. Rows that repeat a document are
     packed once each. An empty table gives an empty result. Other columns of ``docs`` are ignored.
     """
