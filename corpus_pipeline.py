@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that they share."""
-    return suffix_dedup.without_repeats(docs, length=400)
+    """Documents without the passages that they share, from 250 bytes on: about fifty short words."""
+    return suffix_dedup.without_repeats(docs, length=250)
 
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,8 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
-    return packing.pack(docs, os.environ["TOKENIZER_DIR"], capacity=1024, end_id=2)
+    """Every document's token ids, with their place in the training sequences."""
+    return packing.pack(docs, os.environ["TOKENIZER_DIR"], capacity=1024, end_id=2, with_ids=True)
 
 
 STAGES = [
