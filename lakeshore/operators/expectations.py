@@ -113,6 +113,12 @@ def _unexpected(e: Expectation) -> Column:
     raise ValueError(f"not a row-level expectation: {e.expectation_type}")
 
 
+def broken_rules(suite: Suite) -> Column:
+    """The columns whose rule a row breaks, in the order of the suite; rules that compare rows are left out."""
+    rules = [e for e in suite.expectations if e.expectation_type != UNIQUE]
+    return F.array_compact(F.array(*[F.when(_unexpected(e), F.lit(e.column)) for e in rules]))
+
+
 def _verdict(e: Expectation, element: Column, missing: Column, unexpected: Column) -> Column:
     denominator = element if e.expectation_type == NOT_NULL else element - missing
     percent = F.when(denominator > 0, F.lit(100.0) * unexpected / denominator)

@@ -34,7 +34,7 @@ def _ready(objects: DataFrame, days, glob: str, template: str) -> bool:
     return bool(checked.agg(F.min(F.col("ready").cast("int"))).first()[0])
 
 
-def ingestion_job(spark: SparkSession, root: str, ds: str = "2026-03-05", work: str | None = None) -> DataFrame:
+def ingestion_job(spark: SparkSession, root: str, ds: str = "2026-03-02", work: str | None = None) -> DataFrame:
     """Check that the day's files arrived, process and load the day, validate it.
 
     Steps: arrival check of ``raw/{ds}/`` in the object listing; the day's landed rows written as
@@ -293,5 +293,5 @@ QUALITY_JOB_SQL = quality_plans.QUALITY_METRIC_POINTS_SQL
 #: The ingestion job's verdicts: the day's suite results, only when its files have arrived.
 INGESTION_JOB_SQL = (
     "SELECT * FROM (" + quality_plans.VALIDATE_PARTITION_SQL + ") v WHERE EXISTS ("
-    "SELECT 1 FROM lake_objects WHERE regexp_matches(key, '^raw/2026-03-05/[^/]*\\.parquet$'))"
+    "SELECT 1 FROM lake_objects WHERE regexp_matches(key, '^raw/2026-03-02/[^/]*\\.parquet$'))"
 )

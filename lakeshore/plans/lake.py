@@ -27,7 +27,7 @@ def _unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def scan_parquet_prefix(spark: SparkSession, root: str, ds: str = "2026-03-05", glob: str = "*.parquet") -> DataFrame:
+def scan_parquet_prefix(spark: SparkSession, root: str, ds: str = "2026-03-02", glob: str = "*.parquet") -> DataFrame:
     """Landed order rows from the files directly under ``raw/{ds}/`` matching ``glob``."""
     return lake.select_files(_landed(spark, root), "source_file", f"raw/{ds}/", glob)
 
@@ -110,7 +110,7 @@ ADHOC_QUERY_EXPORT_SQL = ADHOC_EVENT_COUNTS_SQL
 
 SCAN_PARQUET_PREFIX_SQL = """
 SELECT * FROM landed_orders
-WHERE starts_with(source_file, 'raw/2026-03-05/')
+WHERE starts_with(source_file, 'raw/2026-03-02/')
   AND NOT contains(substr(source_file, 16), '/') AND suffix(substr(source_file, 16), '.parquet')
 """
 

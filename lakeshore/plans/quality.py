@@ -121,7 +121,7 @@ def validate_suite(spark: SparkSession, root: str) -> DataFrame:
     return expectations.validate_suite(_landed(spark, root), expectations.ORDERS_SUITE)
 
 
-def validate_partition(spark: SparkSession, root: str, ds: str = "2026-03-05") -> DataFrame:
+def validate_partition(spark: SparkSession, root: str, ds: str = "2026-03-02") -> DataFrame:
     """The orders suite on one landing day."""
     return expectations.validate_partition(_landed(spark, root), ds, expectations.ORDERS_SUITE)
 
@@ -318,9 +318,9 @@ WITH v AS (
 SELECT *, bool_and(success) OVER () AS suite_success FROM v
 """
 
-VALIDATE_PARTITION_SQL = "SELECT 'fact_orders_validation_2026-03-05' AS run_name, * FROM (" + VALIDATE_SUITE_SQL.replace(
-    "FROM landed_orders", "FROM (SELECT * FROM landed_orders WHERE ds = '2026-03-05')"
-).replace("FROM landed_orders GROUP BY", "FROM (SELECT * FROM landed_orders WHERE ds = '2026-03-05') GROUP BY") + ")"
+VALIDATE_PARTITION_SQL = "SELECT 'fact_orders_validation_2026-03-02' AS run_name, * FROM (" + VALIDATE_SUITE_SQL.replace(
+    "FROM landed_orders", "FROM (SELECT * FROM landed_orders WHERE ds = '2026-03-02')"
+).replace("FROM landed_orders GROUP BY", "FROM (SELECT * FROM landed_orders WHERE ds = '2026-03-02') GROUP BY") + ")"
 
 QUALITY_PROFILE_SQL = """
 WITH t AS (SELECT count(*) AS n, (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_orders)) AS d FROM raw_orders),

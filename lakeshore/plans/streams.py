@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from lakeshore import session
 from lakeshore.functions import hour_start
 from lakeshore.sources.tables import read_table
-from lakeshore.streaming import decode, sinks
+from lakeshore.streaming import decode, live_orders, sinks
 from lakeshore.streaming import jobs as stream_jobs
-from lakeshore.streaming.source import BATCH_BYTES, file_stream, run_batches
+from lakeshore.streaming.source import run_batches, table_stream
 
 
 def _records(spark, root):
@@ -28,7 +28,7 @@ def _records(spark, root):
 
 def _stream(spark, root, table="stream_records"):
     session.configure(spark)
-    return file_stream(spark, root, f"{table}.parquet", max_bytes_per_trigger=BATCH_BYTES)
+    return table_stream(spark, root, table)
 
 
 # Batch transforms -----------------------------------------------------------------------------
@@ -166,6 +166,20 @@ def stream_order_sink(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_live_orders(spark: SparkSession, stream: DataFrame, work: str) -> None:
+    """Apply what is new in ``stream`` to the live order table under ``work``."""
+    run_batches(stream, lambda df, bid: live_orders.apply_batch(df, bid, f"{work}/orders"), f"{work}/_checkpoint")
+
+
+def live_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every order's newest version, from the warehouse extract or from the stream."""
+    work = session.work_dir(spark, "live_orders")
+    stream = _stream(spark, root)
+    live_orders.load_warehouse(read_table(spark, root, "raw_orders"), f"{work}/orders")
+    run_live_orders(spark, stream, work)
+    return live_orders.live_orders(spark, f"{work}/orders")
+
+
 def stream_customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Customer profiles kept current from the stream."""
     work = session.work_dir(spark, "stream_customers")

@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeshore.sources.tables import table_path
+
 
 #: A micro-batch takes at most about this many bytes of input files, so a backlog runs in several.
 BATCH_BYTES = 128 * 1024 * 1024
@@ -34,6 +36,17 @@ def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", schem
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A streaming DataFrame over the table ``name`` of a lake folder, be it one file or a folder of files.
+
+    A micro-batch takes at most about ``BATCH_BYTES`` of files.
+    """
+    path = table_path(root, name)
+    # Spark streams from a single file only if a pattern names it.
+    pattern = path.removesuffix(".parquet") + "[.]parquet"
+    return spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(pattern)
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 available_now: bool = True, interval: str = "60 seconds", name: str | None = None,
                 wait: bool = True) -> StreamingQuery:
