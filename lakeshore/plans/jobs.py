@@ -19,7 +19,8 @@ from lakeshore.operators import checks, expectations, marts, metrics, profiling
 from lakeshore.plans import DEFAULT_AS_OF
 from lakeshore.plans import marts as mart_plans
 from lakeshore.plans import quality as quality_plans
-from lakeshore.sources import lake
+from lakeshore.plans.lake import write_partitioned
+from lakeshore.sources import catalog, lake
 from lakeshore.sources.tables import read_table
 
 VALIDATION_COLUMNS = (
@@ -225,19 +226,19 @@ def quality_job(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_
 
 
 def catalog_crawl_job(spark: SparkSession, root: str) -> DataFrame:
-    """Crawl every lake zone from the bucket listing: tables with their partitions, objects,
-    bytes and formats, compared with the crawl before the latest day so that new entries are
-    marked and vanished ones deprecated."""
+    """Keep the catalog of a growing zone current: the bucket listing, published by day of change.
+
+    The first crawl registers the table that it infers from the files. After the last day has arrived, the
+    next one adds what is new. Returns every partition with its status, rows and columns.
+    """
     session.configure(spark)
-    objects = read_table(spark, root, "lake_objects")
-    current = lake.crawl_listing(objects)
-    earlier = lake.listing_before_last_day(objects)
-    changes = lake.evolve_catalog(lake.crawl_listing(earlier), current)
-    status = changes.groupBy("zone", "table_path").agg(
-        F.count_if(F.col("status") == "new").alias("new_partitions"),
-        F.count_if(F.col("status") == "deprecated").alias("deprecated_partitions"),
-    )
-    return lake.crawl_tables(current).join(status, ["zone", "table_path"], "left")
+    zone, database = session.work_dir(spark, "crawled-zone"), f"crawled_{uuid.uuid4().hex[:10]}"
+    objects = read_table(spark, root, "lake_objects").withColumn("modified_day", F.to_date("last_modified").cast("string"))
+    last = objects.agg(F.max("modified_day")).first()[0]
+    for arrived in (F.col("modified_day") < last, F.col("modified_day") == last):
+        write_partitioned(objects.where(arrived), f"{zone}/lake_objects", "modified_day")
+        found = catalog.crawl_again(spark, zone, database)
+    return found
 
 
 # Reference SQL over the raw tables, for checking the jobs above on another engine. ------------

@@ -12,9 +12,10 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore import session
-from lakeshore.sources import lake
+from lakeshore.sources import catalog, lake
 from lakeshore.sources.tables import read_table
 
 
@@ -87,6 +88,21 @@ def adhoc_query_export(spark: SparkSession, root: str, sql: str = ADHOC_EVENT_CO
     return back
 
 
+def write_partitioned(df: DataFrame, folder: str, *keys: str, mode: str = "append") -> None:
+    """Write ``df`` under ``folder/key=value/...``, each partition in as few files as its size allows."""
+    df.hint("rebalance", *map(F.col, keys)).write.mode(mode).partitionBy(*keys).parquet(folder)
+
+
+def discover_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish landed orders by day and dashboard events by year, month and day into a lake zone, and let
+    a crawl that knows only the zone register both; rows per table and partition."""
+    session.configure(spark)
+    zone = session.work_dir(spark, "zone")
+    write_partitioned(read_table(spark, root, "landed_orders"), f"{zone}/landed_orders", "ds")
+    write_partitioned(read_table(spark, root, "dashboard_metrics"), f"{zone}/dashboard_metrics", "year", "month", "day")
+    return catalog.crawl_zone(spark, zone, "discovered")
+
+
 def listed_tables(spark: SparkSession, root: str) -> DataFrame:
     """Tables and partitions inferred from the bucket listing, with objects and bytes."""
     session.configure(spark)

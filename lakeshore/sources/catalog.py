@@ -4,9 +4,9 @@ A zone folder holds one folder per table; a table folder holds Parquet files, po
 ``key=value`` partition folders. ``crawl_zone`` infers each table's schema (merging the schemas
 of all its files), registers it as an external table with all partitions, and reports row
 counts per table and partition. ``crawl_again`` applies what a later crawl finds: new columns
-are added to the table (old partitions read them as NULL), and partitions without data are
-dropped from the catalog listing but recorded as deprecated in the table's properties, so the
-history of what existed stays queryable. Files are never removed.
+are added to the table (old partitions read them as NULL) and new partitions registered. A partition
+whose files are gone stays in the catalog, so this and every later crawl report it as deprecated; it
+reads as empty. Each crawl also replaces the table ``crawled_partitions`` of the database with what it found.
 
 Partitions are found in the listing of files, and their values are text exactly as in the folder
 names, so ``3`` and ``03`` are two partitions.
@@ -15,10 +15,8 @@ names, so ``3`` and ``03`` are two partitions.
 from __future__ import annotations
 
 import functools
-import json
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.sources.lake import drop_external_definition, list_objects
@@ -28,8 +26,8 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-#: Partitions that one catalog statement adds or drops.
-STATEMENT_PARTITIONS = 500
+#: The table that holds what the last crawl of a database found.
+REPORT_TABLE = "crawled_partitions"
 #: The folder value of a partition whose key is NULL.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,10 +44,15 @@ def table_folders(spark: SparkSession, zone_root: str) -> list[str]:
     return sorted(r.t for r in inside.select(F.substring_index("key", "/", 1).alias("t")).distinct().collect())
 
 
-def partition_folders(spark: SparkSession, location: str) -> set[str]:
-    """The ``key=value/...`` folders of a table that hold data, one for each catalog entry."""
-    folder = F.regexp_extract("key", "^((?:[^/=]+=[^/]*/)+)", 1)
-    return {r.f.rstrip("/") for r in _data_files(spark, location).select(folder.alias("f")).distinct().collect()} - {""}
+def _partition_name(folder: Column) -> Column:
+    """``key=value/...`` as given: folder names escape some characters of the values."""
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+
+
+def partition_folders(spark: SparkSession, location: str) -> DataFrame:
+    """``folder``: the ``key=value/...`` folders of a table that hold data, one for each catalog entry."""
+    folder = F.rtrim(F.regexp_extract("key", "^((?:[^/=]+=[^/]*/)+)", 1), F.lit("/"))
+    return _data_files(spark, location).select(folder.alias("folder")).where("folder != ''").distinct()
 
 
 def register_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
@@ -57,8 +60,8 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     every partition, replacing an earlier external definition (never a managed table); returns
     the table."""
     inferred = spark.read.option("mergeSchema", "true").parquet(location)
-    folders = partition_folders(spark, location)
-    partitions = [part.split("=", 1)[0] for part in min(folders).split("/")] if folders else []
+    sample = partition_folders(spark, location).first()
+    partitions = [part.split("=", 1)[0] for part in sample.folder.split("/")] if sample else []
     columns = ", ".join([f"{_quote(f.name)} {f.dataType.simpleString()}" for f in inferred.schema.fields if f.name not in partitions]
                         + [f"{_quote(p)} string" for p in partitions])
     qualified = f"{_quote(database)}.{_quote(name)}"
@@ -71,14 +74,31 @@ def register_table(spark: SparkSession, database: str, name: str, location: str)
     return spark.table(f"{database}.{name}")
 
 
+def _listed(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """``partition``: the catalog's entries for a table, one empty one if it has no partitions."""
+    if not any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+        return spark.createDataFrame([("",)], "partition string")
+    entries = spark.sql(f"SHOW PARTITIONS {_quote(database)}.{_quote(name)}")
+    return entries.select(_partition_name(F.col("partition")).alias("partition"))
+
+
 def _partition_counts(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """``table_name, partition, row_count, column_names`` of a registered table."""
+    """``table_name, partition, row_count, column_names`` of every partition in the catalog."""
     columns = spark.catalog.listColumns(f"{database}.{name}")
     keys = [c.name for c in columns if c.isPartition]
     spec = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k), F.lit(NULL_PARTITION))) for k in keys])
     own = F.array(*[F.lit(c.name) for c in columns if not c.isPartition])
     counts = spark.table(f"{database}.{name}").groupBy(spec.alias("partition")).agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(F.lit(name).alias("table_name"), "partition", "row_count", own.alias("column_names"))
+    return _listed(spark, database, name).join(counts, "partition", "left").select(
+        F.lit(name).alias("table_name"), "partition", F.coalesce("row_count", F.lit(0)).alias("row_count"), own.alias("column_names")
+    )
+
+
+def _reported(spark: SparkSession, database: str, found: DataFrame) -> DataFrame:
+    """``found``, kept in the report table of ``database``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    found.write.mode("overwrite").format("parquet").saveAsTable(f"{_quote(database)}.{REPORT_TABLE}")
+    return spark.table(f"{_quote(database)}.{REPORT_TABLE}")
 
 
 def _united(parts: list[DataFrame], spark: SparkSession, schema: str) -> DataFrame:
@@ -98,76 +118,59 @@ def crawl_zone(spark: SparkSession, zone_root: str, database: str) -> DataFrame:
     for name in table_folders(spark, zone_root):
         register_table(spark, database, name, f"{zone_root.rstrip('/')}/{name}")
         parts.append(_partition_counts(spark, database, name))
-    return _united(parts, spark, _COUNTS)
+    return _reported(spark, database, _united(parts, spark, _COUNTS))
 
 
 def crawl_again(spark: SparkSession, zone_root: str, database: str) -> DataFrame:
-    """Bring the tables of an earlier ``crawl_zone`` up to date and return what is there now.
+    """Bring the tables of an earlier ``crawl_zone`` up to date and return what the catalog holds now.
 
     Adds ``status`` (``active``, ``new`` or ``deprecated``) and ``added_columns`` to the columns of
     ``crawl_zone``. Tables found for the first time are registered. A table or partition whose files
-    are gone is ``deprecated`` and has no rows.
+    are gone is ``deprecated`` and has no rows, in this crawl and in all later ones until files return.
     """
     parts = []
     folders = table_folders(spark, zone_root)
-    registered = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
+    tables = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary} if spark.catalog.databaseExists(database) else set()
+    registered = tables - {REPORT_TABLE}
     for name in folders:
         location = f"{zone_root.rstrip('/')}/{name}"
         if name in registered:
-            changes = evolve_table(spark, database, name, location)
+            parts.append(evolve_table(spark, database, name, location))
         else:
             register_table(spark, database, name, location)
-            changes = {"added_columns": [], "new_partitions": None, "deprecated_partitions": []}
-        counts = _partition_counts(spark, database, name)
-        gone = spark.createDataFrame([(p,) for p in changes["deprecated_partitions"]], "partition string").select(
-            F.lit(name).alias("table_name"), "partition", F.lit(0).cast("bigint").alias("row_count"),
-            F.array().cast("array<string>").alias("column_names"), F.lit("deprecated").alias("status"),
-        )
-        fresh = changes["new_partitions"]
-        is_new = F.lit(True) if fresh is None else F.col("partition").isin(fresh)
-        status = F.when(is_new, "new").otherwise("active")
-        added = F.array(*map(F.lit, changes["added_columns"])).cast("array<string>")
-        parts.append(counts.withColumn("status", status).unionByName(gone).withColumn("added_columns", added))
+            parts.append(_partition_counts(spark, database, name).select(
+                "*", F.lit("new").alias("status"), F.array().cast("array<string>").alias("added_columns")))
     schema = f"{_COUNTS}, status string, added_columns array<string>"
     for name in sorted(registered - set(folders)):
         spark.sql(f"ALTER TABLE {_quote(database)}.{_quote(name)} SET TBLPROPERTIES ('deprecated' = 'true')")
         parts.append(spark.createDataFrame([(name, "", 0, [], "deprecated", [])], schema))
-    return _united(parts, spark, schema)
+    return _reported(spark, database, _united(parts, spark, schema))
 
 
-def evolve_table(spark: SparkSession, database: str, name: str, location: str) -> dict:
-    """Bring a registered table up to date with its files.
+def evolve_table(spark: SparkSession, database: str, name: str, location: str) -> DataFrame:
+    """Bring a registered table up to date with its files and return its partitions with their ``status``.
 
     Columns found in the files but not in the table are added (older partitions read them as
-    NULL); partitions the catalog lists but the files no longer hold are dropped from the
-    catalog and recorded under the table property ``deprecated_partitions``; partitions holding
-    data that the catalog lacks are registered. Returns what changed.
+    NULL), and partitions holding data that the catalog lacks are registered. Entries without files stay.
     """
     qualified = f"{_quote(database)}.{_quote(name)}"
-    current = {r.name: r for r in spark.catalog.listColumns(f"{database}.{name}")}
+    current = {r.name for r in spark.catalog.listColumns(f"{database}.{name}")}
     found = spark.read.option("mergeSchema", "true").parquet(location)
     added = [f for f in found.schema.fields if f.name not in current]
     if added:
         spec = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in added)
         spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({spec})")
-    fresh, deprecated = [], []
-    if any(r.isPartition for r in current.values()):
-        listed = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-        present = partition_folders(spark, location)
-        fresh, deprecated = sorted(present - listed), sorted(listed - present)
-
-        def clause(folder: str) -> str:
-            pairs = (part.split("=", 1) for part in folder.split("/"))
-            return "PARTITION (" + ", ".join(f"{_quote(k)}='{unquote(v)}'" for k, v in pairs) + ")"
-
-        for folders, change, between in ((deprecated, "DROP IF EXISTS", ", "), (fresh, "ADD IF NOT EXISTS", " ")):
-            for at in range(0, len(folders), STATEMENT_PARTITIONS):
-                clauses = between.join(map(clause, folders[at : at + STATEMENT_PARTITIONS]))
-                spark.sql(f"ALTER TABLE {qualified} {change} {clauses}")
-        if deprecated:
-            props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
-            known = json.loads(props.get("deprecated_partitions", "[]"))
-            merged = json.dumps(sorted(set(known) | set(deprecated)))
-            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('deprecated_partitions' = '{merged}')")
+    known = _listed(spark, database, name).withColumn("known", F.lit(True))
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{database}.{name}")):
+        spark.catalog.recoverPartitions(f"{database}.{name}")
+        present = partition_folders(spark, location).select(_partition_name(F.col("folder")).alias("partition"))
+    else:
+        present = known.select("partition")
     spark.catalog.refreshTable(f"{database}.{name}")
-    return {"added_columns": [f.name for f in added], "new_partitions": fresh, "deprecated_partitions": deprecated}
+    status = F.when(F.col("present").isNull(), "deprecated").when(F.col("known").isNull(), "new").otherwise("active")
+    return (
+        _partition_counts(spark, database, name)
+        .join(known, "partition", "left").join(present.withColumn("present", F.lit(True)), "partition", "left")
+        .select("table_name", "partition", "row_count", "column_names", status.alias("status"),
+                F.array(*[F.lit(f.name) for f in added]).cast("array<string>").alias("added_columns"))
+    )

@@ -12,6 +12,7 @@ Spark.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pandas as pd
@@ -98,11 +99,44 @@ def _whole_number(digits: str) -> int | None:
     return int(digits) if len(digits) <= 310 else None
 
 
-def decode_one(data) -> dict:
-    """The decoding verdict and typed fields of one payload (``bytes`` or ``None``).
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
+
 
-    Values nested deeper than Python's recursion limit are rejected as ``invalid_json``.
+def _flattened(text: str) -> str:
+    """``text`` with ``null`` for every array and object inside the outermost one, each of them checked.
+
+    This reads values nested deeper than Python's recursion limit, in one pass.
     """
+    open_parts: list[list[str]] = [[]]
+    at = 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        if found[0] in "[{":
+            open_parts[-1].append(text[at : found.start()])
+            open_parts.append([])
+            at = found.start()
+        elif found[0] in "]}":
+            inner = "".join(open_parts.pop()) + text[at : found.end()]
+            at = found.end()
+            if not open_parts:
+                raise ValueError("a bracket closes nothing")
+            if len(open_parts) > 1:
+                json.loads(inner, parse_int=_whole_number)
+                inner = "null"
+            open_parts[-1].append(inner)
+    if len(open_parts) > 1:
+        raise ValueError("a bracket is not closed")
+    return "".join(open_parts[0]) + text[at:]
+
+
+def _value_of(text: str):
+    try:
+        return json.loads(text, parse_int=_whole_number)
+    except RecursionError:
+        return json.loads(_flattened(text), parse_int=_whole_number)
+
+
+def decode_one(data) -> dict:
+    """The decoding verdict and typed fields of one payload (``bytes`` or ``None``)."""
     out = {"error_type": None, "payload": None, "record_type": None, "has_type": None}
     if data is None:
         out["error_type"] = "invalid_json"
@@ -114,8 +148,8 @@ def decode_one(data) -> dict:
         return out
     out["payload"] = text
     try:
-        value = json.loads(text, parse_int=_whole_number)
-    except (ValueError, RecursionError):
+        value = _value_of(text)
+    except ValueError:
         out["error_type"] = "invalid_json"
         return out
     if not isinstance(value, dict):

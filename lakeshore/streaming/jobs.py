@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -249,42 +249,46 @@ def hourly_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
 ARCHIVE_KEYS = ("year", "month", "day", "hour")
 
 
+def archive_line() -> Column:
+    """A payload as one line of text: base64 without the line breaks Spark inserts into long encodings."""
+    return F.regexp_replace(F.base64("data"), "[\r\n]", "").alias("value")
+
+
 def raw_archive_rows(records: DataFrame) -> DataFrame:
-    """Archive rows of every delivery: the payload bytes as they arrived, with the zero-padded
-    UTC ``year, month, day, hour`` of the arrival time.
+    """Archive lines of every delivery, with the zero-padded UTC ``year, month, day, hour`` of the
+    arrival time. Base64 keeps every byte of a payload, its line breaks too.
 
     Rows are dealt by ranges of hour and sequence number: a task writes few folders, and an hour
     that holds most of a micro-batch is written by many tasks.
     """
     folders = sinks.archive_folders("arrival_ts")
     tasks = max(records.sparkSession.sparkContext.defaultParallelism, 1)
-    rows = records.select("data", "seq", *[c.alias(k) for k, c in folders.items()])
+    rows = records.select(archive_line(), "seq", *[c.alias(k) for k, c in folders.items()])
     return rows.repartitionByRange(tasks, *ARCHIVE_KEYS, "seq").drop("seq")
 
 
 def error_archive_rows(records: DataFrame) -> DataFrame:
-    """Archive lines of the deliveries that fail decoding: base64 payload (one line each, without
-    the line breaks Spark inserts into long encodings), folder values and ``error_type``."""
+    """Archive lines of the deliveries that fail decoding, with folder values and ``error_type``."""
     folders = sinks.archive_folders("arrival_ts")
     decoded = with_decoded(spread(records))
     rows = decoded.where(F.col("decoded.error_type").isNotNull()).select(
-        F.regexp_replace(F.base64("data"), "[\r\n]", "").alias("value"), *[c.alias(k) for k, c in folders.items()],
+        archive_line(), *[c.alias(k) for k, c in folders.items()],
         F.col("decoded.error_type").alias("error_type"),
     )
     tasks = max(records.sparkSession.sparkContext.defaultParallelism, 1)
     return rows.repartition(tasks, *ARCHIVE_KEYS, "error_type")
 
 
-def start_archive(rows: DataFrame, path: str, file_format: str, partition_by, checkpoint: str, available_now: bool = True,
+def start_archive(rows: DataFrame, path: str, partition_by, checkpoint: str, available_now: bool = True,
                   interval: str = "60 seconds", max_records_per_file: int = 1_000_000):
-    """Start a sink of GZIP-compressed ``file_format`` files writing ``rows`` under ``path/k=v/...``.
+    """Start a sink of GZIP text files writing the lines of ``rows`` under ``path/k=v/...``.
 
     Spark's file sink is exactly-once: tasks write into the final folders and each micro-batch
     is committed by one entry in ``path/_spark_metadata``, which readers of ``path`` follow, so
     a replayed or failed batch never shows twice.
     """
     writer = (
-        rows.writeStream.format(file_format)
+        rows.writeStream.format("text")
         .option("compression", "gzip")
         .option("maxRecordsPerFile", max_records_per_file)
         .option("path", path)
@@ -296,29 +300,23 @@ def start_archive(rows: DataFrame, path: str, file_format: str, partition_by, ch
 
 
 def read_archive(spark: SparkSession, root: str, archive: str = "raw") -> DataFrame:
-    """The committed archive rows with their folder values: payload bytes as ``data`` in ``raw``,
-    base64 text as ``value`` in ``errors``."""
-    if archive == "errors":
-        content, file_format, keys = StructField("value", StringType()), "text", (*ARCHIVE_KEYS, "error_type")
-    else:
-        content, file_format, keys = StructField("data", BinaryType()), "parquet", ARCHIVE_KEYS
-    schema = StructType([content] + [StructField(k, StringType()) for k in keys])
-    return spark.read.schema(schema).format(file_format).load(f"{root}/{archive}")
+    """The committed payloads of an archive (``raw`` or ``errors``) as ``data``, with their folder values."""
+    keys = (*ARCHIVE_KEYS, "error_type") if archive == "errors" else ARCHIVE_KEYS
+    schema = StructType([StructField(name, StringType()) for name in ("value", *keys)])
+    lines = spark.read.schema(schema).text(f"{root}/{archive}")
+    return lines.select(F.unbase64("value").alias("data"), *keys)
 
 
 def archive_stats(spark: SparkSession, root: str, raw: bool = True, errors: bool = True) -> DataFrame:
     """Records and payload bytes per archive folder, counted from the archived files."""
     parts = []
     if raw:
-        parts.append(read_archive(spark, root).select(
-            F.lit("raw").alias("archive"), *ARCHIVE_KEYS, F.lit(None).cast("string").alias("error_type"),
-            F.octet_length("data").alias("size")))
+        parts.append(read_archive(spark, root).withColumn("error_type", F.lit(None).cast("string")).withColumn("archive", F.lit("raw")))
     if errors:
-        parts.append(read_archive(spark, root, "errors").select(
-            F.lit("errors").alias("archive"), *ARCHIVE_KEYS, "error_type", F.octet_length(F.unbase64("value")).alias("size")))
+        parts.append(read_archive(spark, root, "errors").withColumn("archive", F.lit("errors")))
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return rows.groupBy("archive", *ARCHIVE_KEYS, "error_type").agg(
-        F.count(F.lit(1)).alias("records"), F.sum("size").cast("bigint").alias("bytes"))
+        F.count(F.lit(1)).alias("records"), F.sum(F.octet_length("data")).cast("bigint").alias("bytes"))
 
 
 # Data-quality alarms --------------------------------------------------------------------------

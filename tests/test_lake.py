@@ -146,13 +146,40 @@ def test_crawl_registers_tables_and_evolves_them(spark, scratch_dir):
     spark.createDataFrame([(4, "d", 9.5)], "id bigint, name string, score double") \
         .write.parquet(f"{zone}/orders/ds=2026-03-03")
     spark.sql("ALTER TABLE curated_db.orders ADD PARTITION (ds='2026-02-28')")
-    changes = catalog.evolve_table(spark, "curated_db", "orders", f"{zone}/orders")
-    assert changes == {"added_columns": ["score"], "new_partitions": ["ds=2026-03-03"], "deprecated_partitions": ["ds=2026-02-28"]}
+    expected = {"": "active", "ds=2026-02-28": "deprecated", "ds=2026-03-01": "active", "ds=2026-03-02": "active", "ds=2026-03-03": "new"}
+    for _ in range(3):  # every later crawl still reports the vanished day
+        found = catalog.crawl_again(spark, zone, "curated_db").collect()
+        assert {r.partition: r.status for r in found} == expected
+        assert {r.partition for r in found if not r.row_count} == {"ds=2026-02-28"}
+        expected["ds=2026-03-03"] = "active"
     table = spark.table("curated_db.orders")
     assert sorted((r.id, r.score) for r in table.collect()) == [(1, None), (2, None), (3, None), (4, 9.5)]
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES curated_db.orders").collect()}
-    assert "2026-02-28" in props["deprecated_partitions"]
-    assert len(spark.sql("SHOW PARTITIONS curated_db.orders").collect()) == 3
+    assert spark.table("curated_db.crawled_partitions").where("status = 'deprecated'").count() == 1
+    assert len(spark.sql("SHOW PARTITIONS curated_db.orders").collect()) == 4
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_discovered_partitions_hold_the_given_rows(spark, data_root, scale):
+    found = lake_plans.discover_tables(spark, f"{data_root}/{scale}").collect()
+    for name, keys in (("landed_orders", ["ds"]), ("dashboard_metrics", ["year", "month", "day"])):
+        given = spark.read.parquet(f"{data_root}/{scale}/{name}.parquet")
+        expected = {"/".join(f"{k}={r[k]}" for k in keys): r["count"] for r in given.groupBy(*keys).count().collect()}
+        own = [r for r in found if r.table_name == name]
+        assert {r.partition.replace("__HIVE_DEFAULT_PARTITION__", "None"): r.row_count for r in own} == expected
+        assert own[0].column_names == [c for c in given.columns if c not in keys]
+        table = spark.table(f"discovered.{name}").select(given.columns)
+        assert table.dtypes == given.dtypes and table.count() == given.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_crawl_job_follows_the_growing_listing(spark, data_root, scale):
+    from lakeshore.plans import jobs
+
+    found = {r.partition: r for r in jobs.catalog_crawl_job(spark, f"{data_root}/{scale}").collect()}
+    objects = spark.read.parquet(f"{data_root}/{scale}/lake_objects.parquet")
+    days = {f"modified_day={r[0]}": r["count"] for r in objects.groupBy(F.to_date("last_modified")).count().collect()}
+    assert {p: r.row_count for p, r in found.items()} == days
+    assert {p for p, r in found.items() if r.status == "new"} == {max(days)}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

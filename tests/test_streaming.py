@@ -5,7 +5,9 @@ The payloads below are made up for the tests, including the deliberately broken
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
+import gzip
 import json
 import os
 
@@ -184,17 +186,18 @@ def test_archive_round_trip_and_restart(spark, scratch_dir):
     assert sorted(bytes(r.data) for r in raw.collect()) == sorted(payloads)
     assert {(r.year, r.month, r.day) for r in raw.collect()} == {("2026", "03", "01")}
     errors = jobs.read_archive(spark, archive, "errors")
-    assert sorted(bytes(r[0]) for r in errors.select(F.unbase64("value")).collect()) == sorted(
-        [b"\xff\xfe", b"[1]", b"plain", b"line\nbreak"])
-    files = [n for _, _, names in os.walk(f"{archive}/raw/year=2026") for n in names if n.startswith("part-")]
-    assert files and all(n.endswith(".gz.parquet") for n in files)
+    assert sorted(bytes(r.data) for r in errors.collect()) == sorted([b"\xff\xfe", b"[1]", b"plain", b"line\nbreak"])
+    files = [f"{folder}/{n}" for folder, _, names in os.walk(f"{archive}/raw/year=2026") for n in names if n.endswith(".gz")]
+    lines = [line for name in files for line in gzip.open(name).read().splitlines()]
+    assert sorted(map(base64.b64decode, lines)) == sorted(payloads)
 
 
 def test_archive_counts_come_from_the_files(spark, scratch_dir):
     rows = [(b"a\nb", "2026", "03", "01", "10"), (b"", "2026", "03", "01", "10"), (b"c", "2026", "03", "01", "11")]
     frame = spark.createDataFrame(rows, "data binary, year string, month string, day string, hour string")
+    frame = frame.select(jobs.archive_line(), *jobs.ARCHIVE_KEYS)
     for hour in ("10", "11"):
-        frame.where(F.col("hour") == hour).write.mode("append").partitionBy(*jobs.ARCHIVE_KEYS).parquet(f"{scratch_dir}/raw")
+        frame.where(F.col("hour") == hour).write.mode("append").partitionBy(*jobs.ARCHIVE_KEYS).text(f"{scratch_dir}/raw")
         found = {r.hour: (r.records, r.bytes) for r in jobs.archive_stats(spark, scratch_dir, errors=False).collect()}
         assert found == {h: n for h, n in {"10": (2, 3), "11": (1, 1)}.items() if h <= hour}
 
@@ -204,6 +207,16 @@ def test_very_long_numbers_are_valid():
     assert (decoded["error_type"], decoded["record_type"], decoded["order_id"], decoded["amount"]) == (None, "order", 7, None)
 
 
+@pytest.mark.parametrize("depth", [10, 10_000, 200_000])
+def test_deeply_nested_values(depth):
+    nested = '[{"k \\" ]":' * depth + '"}"' + "}]" * depth
+    decoded = decode.decode_one(f'{{"type":"order","deep":{nested},"order_id":7}}'.encode())
+    assert (decoded["error_type"], decoded["record_type"], decoded["order_id"]) == (None, "order", 7)
+    assert decode.decode_one(nested.encode())["error_type"] == "not_an_object"
+    for broken in (nested[:-1], nested + "]", nested + "1", nested.replace('"}"', "}"), nested.replace('"}"', '"}'), nested.replace('"}"', "1,")):
+        assert decode.decode_one(broken.encode())["error_type"] == "invalid_json"
+
+
 def test_stream_queries_agree_on_table(spark, data_root):
     folder = f"{data_root}/odd"
     outcomes = {r.outcome: r.records for r in streams.stream_processing_job(spark, folder).collect()}
