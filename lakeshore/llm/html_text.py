@@ -17,6 +17,7 @@ import functools
 import html as html_entities
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +34,9 @@ OTHER_MARKS = (
     "social", "related", "breadcrumb", "breadcrumbs", "pagination", "login", "search", "copyright", "button", "select",
 )
 #: Tags whose content is never text of the page.
-SILENT = ("script", "style", "noscript", "template", "svg", "head", "iframe", "object", "textarea")
+SILENT = ("script", "style", "noscript", "template", "svg", "title", "iframe", "object", "textarea")
+#: Tags that stand in a page's head; any other tag ends it, as its end tag may be left out.
+HEAD = frozenset(("base", "link", "meta"))
 #: Tags that stand within a line of text and do not end a block.
 INLINE = frozenset((
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -46,22 +49,55 @@ VOID = frozenset((
 CLOSES_ITSELF = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                  "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
+# Each pattern runs on to the end of the page if nothing closes it, as in browsers, so that no part of a page
+# is read twice. Quotes only count at the start of an attribute's value.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<silent>" + "|".join(SILENT) + r")\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>|<(?P<silent>" + "|".join(SILENT) + r")\b[^>]*+(?:>|\Z).*?(?:</(?P=silent)\s*+>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 PATH_SLOTS, WORD_SLOTS, SHAPE = 96, 32, 6
+#: Blocks that are read together, padding included; a page with more is read alone.
+BATCH_BLOCKS = 20_000
 INPUTS = PATH_SLOTS + WORD_SLOTS + SHAPE
 
 
+@functools.lru_cache(50_000)
+def _read_mark(mark: str) -> tuple[int, int | None]:
+    """The hashed slots of a mark as a bit set, and 1 or 0 if it tells main text or something else."""
+    words = {mark, *re.split(r"[-_]", mark)}
+    slots = 0
+    for word in words:
+        slots |= 1 << _slot(word, PATH_SLOTS)
+    return slots, 0 if words & set(OTHER_MARKS) else 1 if words & set(MAIN_MARKS) else None
+
+
+@dataclass(frozen=True)
+class Path:
+    """The marks (tag names, classes, ids) of a block's ancestors: all their hashed slots, what the innermost
+    telling one says of the block, and the last one."""
+
+    slots: int = 0
+    label: int | None = None
+    last: str = ""
+
+    def inside(self, *marks: str) -> Path:
+        slots, label = self.slots, self.label
+        for mark in marks:
+            own, told = _read_mark(mark)
+            slots |= own
+            label = label if told is None else told
+        return Path(slots, label, marks[-1])
+
+
 @dataclass
 class Block:
-    """A run of text: the marks of its ancestors from the outside in, and how much of it is links."""
+    """A run of text, its path, and how much of it is links."""
 
-    path: tuple[str, ...]
+    path: Path
     text: str
     linked: float = 0.0
 
@@ -69,7 +105,8 @@ class Block:
 def blocks_of(page: str | None) -> list[Block]:
     """The text blocks of a page in order, references decoded and white space made single."""
     page = page or ""
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, Path]] = [("", Path())]
+    open_counts: Counter[str] = Counter()
     found: list[Block] = []
     parts: list[str] = []
     linked = 0
@@ -79,7 +116,7 @@ def blocks_of(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html_entities.unescape("".join(parts)).split())
         if text:
-            found.append(Block(tuple(m for _, marks in open_tags for m in marks), text, min(1.0, linked / len(text))))
+            found.append(Block(open_tags[-1][1], text, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -106,48 +143,39 @@ def blocks_of(page: str | None) -> list[Block]:
         end_block()
         in_link = False
         if closing:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
+            while open_counts[tag]:
+                ended = open_tags.pop()[0]
+                open_counts[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID:
-            if open_tags and open_tags[-1][0] in CLOSES_ITSELF.get(tag, ()):
-                open_tags.pop()
+            above = open_tags[-1][0]
+            if above in CLOSES_ITSELF.get(tag, ()) or (above == "head" and tag not in HEAD):
+                open_counts[open_tags.pop()[0]] -= 1
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"])).lower().split()
-            open_tags.append((tag, (tag, *names)))
+            open_tags.append((tag, open_tags[-1][1].inside(tag, *names)))
+            open_counts[tag] += 1
     add(page[at:])
     end_block()
     return found
 
 
-def label_of(path: tuple[str, ...]) -> int | None:
-    """1 for main text and 0 for anything else, if the innermost telling mark says so."""
-    for mark in reversed(path):
-        words = {mark, *re.split(r"[-_]", mark)}
-        if words & set(OTHER_MARKS):
-            return 0
-        if words & set(MAIN_MARKS):
-            return 1
-    return None
-
-
 @functools.lru_cache(200_000)
 def _slot(word: str, slots: int) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % slots
 
 
 @functools.lru_cache(20_000)
-def _path_slots(path: tuple[str, ...]) -> list[int]:
-    return [_slot(part, PATH_SLOTS) for mark in path for part in {mark, *re.split(r"[-_]", mark)}]
+def _set_slots(slots: int) -> list[int]:
+    return [i for i in range(PATH_SLOTS) if slots >> i & 1]
 
 
 def vectors_of(blocks: list[Block]) -> np.ndarray:
     out = np.zeros((len(blocks), INPUTS), dtype=np.float32)
     for row, block in zip(out, blocks):
-        row[_path_slots(block.path[-12:])] = 1.0
+        row[_set_slots(block.path.slots)] = 1.0
         words = block.text.split()
-        # Enough words to know a block's kind; the text itself is never cut.
-        slots = [_slot(word.lower(), WORD_SLOTS) for word in words[:40]]
+        slots = [_slot(word.lower(), WORD_SLOTS) for word in words]
         row[PATH_SLOTS:-SHAPE] = np.bincount(slots, minlength=WORD_SLOTS) / np.sqrt(len(words))
         size = len(block.text)
         row[-SHAPE:] = (
@@ -170,8 +198,8 @@ class BlockLabeller:
             self.weights[f"c{d}"] = np.repeat(np.array([0, 1, 0, 0], np.float32), hidden)  # remember at first
         self.weights |= {"out": draw(2 * hidden, 1), "bias": np.zeros(1, np.float32)}
 
-    def _read(self, x: np.ndarray, mask: np.ndarray, d: str) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; ``x`` is (time, page, input)."""
+    def _read(self, x: np.ndarray, mask: np.ndarray, d: str, traced: bool = False) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction, and each step if ``traced``; ``x`` is (time, page, input)."""
         n, size = self.hidden, x.shape[1]
         h, c = np.zeros((size, n), np.float32), np.zeros((size, n), np.float32)
         projected = x @ self.weights["x" + d] + self.weights["c" + d]
@@ -183,7 +211,8 @@ class BlockLabeller:
             live = mask[t][:, None]
             new_c = ifo[:, n : 2 * n] * c + ifo[:, :n] * g
             squashed = np.tanh(new_c)
-            trace.append((t, h, c, ifo, g, squashed, live))
+            if traced:
+                trace.append((t, h, c, ifo, g, squashed, live))
             h, c = np.where(live, ifo[:, 2 * n :] * squashed, h), np.where(live, new_c, c)
             states[t] = h
         return states, trace
@@ -195,7 +224,7 @@ class BlockLabeller:
     def gradients(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean logistic loss over the blocks in ``mask`` with a label of 0 or 1."""
         n = self.hidden
-        read = {d: self._read(x, mask, d) for d in "fb"}
+        read = {d: self._read(x, mask, d, traced=True) for d in "fb"}
         both = np.concatenate((read["f"][0], read["b"][0]), axis=2)
         score = (both @ self.weights["out"])[:, :, 0] + self.weights["bias"]
         known = mask & (label >= 0)
@@ -241,9 +270,11 @@ class BlockLabeller:
     def label(self, pages: list[list[Block]], batch: int = 64) -> list[np.ndarray]:
         """For each page, which of its blocks are main text."""
         out = [np.zeros(0, dtype=bool)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: len(pages[i]))  # little padding
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
+        order = sorted((i for i, p in enumerate(pages) if p), key=lambda i: -len(pages[i]))
+        while order:
+            # Pages of similar length are read together, fewer at a time the longer they are.
+            together = min(batch, max(1, BATCH_BLOCKS // len(pages[order[0]])))
+            chosen, order = order[:together], order[together:]
             x, mask, _ = _padded([(vectors_of(pages[i]), np.zeros(len(pages[i]))) for i in chosen])
             score = self.score(x, mask)
             for column, i in enumerate(chosen):
@@ -263,43 +294,45 @@ def _padded(pages: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 def varied(blocks: list[Block], random: np.random.Generator) -> tuple[list[Block], list[int]]:
     """A training page made from ``blocks``: main containers renamed, blocks of other kinds put in."""
     pick = lambda options: options[int(random.integers(len(options)))]
-    container = ("div", pick(MAIN_MARKS)) if random.random() < 0.7 else (pick(("article", "main")),)
-    main_texts = [b.text for b in blocks if label_of(b.path) == 1] or [b.text for b in blocks]
+    body = Path().inside("html", "body")
+    container = body.inside(*(("div", pick(MAIN_MARKS)) if random.random() < 0.7 else (pick(("article", "main")),)))
+    main_texts = [b.text for b in blocks if b.path.label == 1] or [b.text for b in blocks]
     out, labels = [], []
 
     def other() -> None:
         mark = pick(OTHER_MARKS)
-        path = ("html", "body", *((mark,) if random.random() < 0.3 else (pick(("div", "section", "ul")), mark)), pick(("p", "li", "div", "h3")))
-        if random.random() < 0.3:
-            path = ("html", "body", *container, *path[2:])
+        marks = (*((mark,) if random.random() < 0.3 else (pick(("div", "section", "ul")), mark)), pick(("p", "li", "div", "h3")))
+        path = (container if random.random() < 0.3 else body).inside(*marks)
         words = pick(main_texts).split()
         start, size = int(random.integers(len(words))), int(random.integers(1, 40))
         for _ in range(int(random.integers(1, 4))):
             out.append(Block(path, " ".join(words[start : start + size]), float(random.random() < 0.3)))
             labels.append(0)
 
-    for block in blocks[:60]:
+    for block in blocks:
         if random.random() < 0.15:
             other()
-        label = label_of(block.path)
-        path = block.path
+        path, label = block.path, block.path.label
         if label == 1:
-            path = ("html", "body", *container, path[-1] if path[-1] not in MAIN_MARKS else "p")
+            path = container.inside(path.last if path.last not in MAIN_MARKS else "p")
         out.append(Block(path, block.text, block.linked))
         labels.append(-1 if label is None else label)
     other()
     return out, labels
 
 
-def train_labeller(pages: DataFrame, sample: int = 300, variants: int = 3, epochs: int = 12) -> BlockLabeller | None:
-    """A labeller trained on ``sample`` pages, chosen by the hash of their id; None if no markup tells."""
+def train_labeller(pages: DataFrame, sample: int = 300, longest: int = 60, variants: int = 3, epochs: int = 12) -> BlockLabeller | None:
+    """A labeller trained on the first ``longest`` blocks of ``sample`` pages, chosen by the hash of their id.
+
+    None if their markup tells nothing.
+    """
     chosen = pages.where(F.col("html").isNotNull() & F.col("page_id").isNotNull()).select("page_id")
     ids = [r["page_id"] for r in chosen.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()]
     random = np.random.default_rng(3)
     examples = []
     for row in pages.where(F.col("page_id").isin(ids)).select("page_id", "html").orderBy("page_id").limit(sample).collect():
-        blocks = blocks_of(row["html"])
-        if any(label_of(b.path) is not None for b in blocks):
+        blocks = blocks_of(row["html"])[:longest]
+        if any(b.path.label is not None for b in blocks):
             for _ in range(variants):
                 made, labels = varied(blocks, random)
                 examples.append((vectors_of(made), np.array(labels, np.float32)))
