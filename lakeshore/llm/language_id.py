@@ -4,12 +4,14 @@ A known word counts with its log frequency in each language. A word never seen i
 off to its character n-grams: the longest ones that are known speak for it, shorter ones only where
 longer ones are missing. The language with the highest sum wins.
 
-Frequencies are counted over all training texts. The model keeps the most frequent words and
-n-grams; their numbers are parameters, so it has the same size whatever the corpus.
+Frequencies are counted over all training texts. The model keeps the most frequent words and n-grams of
+each language, so a language with few texts has as many as one with most of them. Their numbers are
+parameters, so the model has the same size whatever the corpus.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -29,8 +31,10 @@ MEMORY_WORDS = 200_000
 
 @dataclass(frozen=True)
 class ModelSize:
-    words: int = 100_000
-    ngrams: int = 50_000
+    """``words`` and ``ngrams`` are those kept for each language."""
+
+    words: int = 50_000
+    ngrams: int = 15_000
     longest_ngram: int = 4
 
 
@@ -120,8 +124,9 @@ def train(labelled: DataFrame, size: ModelSize = ModelSize()) -> LanguageModel:
 
     def most_frequent(terms: DataFrame, limit: int) -> pd.DataFrame:
         per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)) for lang in languages]
-        wide = terms.groupBy("term").agg(F.sum("n").alias("total"), F.array(*per_language).alias("counts"))
-        return wide.orderBy(F.desc("total"), "term").limit(limit).select("term", "counts").toPandas()
+        wide = stored(terms.groupBy("term").agg(F.array(*per_language).alias("counts")), "term-counts")
+        own = [wide.where(F.col("counts")[i] > 0).orderBy(F.desc(F.col("counts")[i]), "term").limit(limit) for i in range(len(languages))]
+        return functools.reduce(DataFrame.union, own).dropDuplicates(["term"]).orderBy("term").toPandas()
 
     if not languages:
         nothing = pd.DataFrame({"term": [], "counts": []})
@@ -138,7 +143,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     no labelled row. Rows that repeat a document get equal results. An empty table gives an empty
     result. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by ``ModelSize``
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is bounded by ``ModelSize`` and the number of languages
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
