@@ -3,30 +3,18 @@
 The decoding rules are those of a standard JSON reader: the bare words ``NaN``, ``Infinity`` and
 ``-Infinity`` count as numbers, the last of repeated keys wins, surrounding JSON white space is
 allowed, and empty text, a byte-order mark, single quotes, truncation and trailing text are
-rejected. Spark's JSON readers accept trailing text after a complete value, so the verdict comes
-from one vectorized (Arrow-batched) pandas UDF that also lifts the typed top-level fields the
-handlers need. Everything else - filtering, routing, archiving, keyed upserts - is built-in
-Spark.
+rejected. Values may be nested to any depth. Half of a surrogate pair in a field reads as ``?``.
+
+Everything is built-in Spark. ``from_json`` alone is too lenient: it ignores text after a complete
+value and reads the number 12 and the text "12" alike. So the verdict reads a payload twice, once as
+the value of a key and once as the element of a list, which no text but a single value survives, and
+fields are read from a copy of the payload in which every string starts with a mark.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 #: Record types that have a handler.
 ROUTES = ("order", "customer", "product")
@@ -52,143 +40,74 @@ FIELDS = (
     ("ts", "text"),
 )
 
-_KIND_TYPES = {"int": LongType(), "text": StringType(), "number": DoubleType()}
-
-DECODED_TYPE = StructType(
-    [
-        StructField("error_type", StringType()),
-        StructField("payload", StringType()),
-        StructField("record_type", StringType()),
-        StructField("has_type", BooleanType()),
-        StructField("amount_is_nan", BooleanType()),
-    ]
-    + [StructField(name, _KIND_TYPES[kind]) for name, kind in FIELDS]
-)
-
-_INT64 = (-(2**63), 2**63 - 1)
+#: Starts every string of a marked payload.
+MARK = "~"
 
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_STANDARD = {
+    "allowSingleQuotes": "false",
+    **{limit: str(2**31 - 1) for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen")},
+}
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+"?'
+#: The longest key that Spark's JSON reader takes, in characters.
+_LONGEST_KEY = 50_000
 
 
-def _clean_text(s: str) -> str:
-    try:
-        s.encode("utf-8")
-        return s
-    except UnicodeEncodeError:
-        return s.encode("utf-8", "surrogatepass").decode("utf-8", "replace")
+def _reads(json: Column) -> Column:
+    """Whether ``json`` starts with a complete JSON value."""
+    return F.from_json(json, "_corrupt_record string", _STANDARD)["_corrupt_record"].isNull()
 
 
-def _typed(value, kind):
-    if kind == "int":
-        if isinstance(value, int) and not isinstance(value, bool) and _INT64[0] <= value <= _INT64[1]:
-            return value
-        return None
-    if kind == "text":
-        return _clean_text(value) if isinstance(value, str) else None
-    if isinstance(value, (int, float)) and not isinstance(value, bool):
-        try:
-            return float(value)
-        except OverflowError:
-            return None
-    return None
+def _is_one_value(skeleton: Column) -> Column:
+    """Whether a text whose strings are all empty is exactly one JSON value.
 
+    ``1}`` and ``1,"k":2`` pass as the value of a key, ``1]`` and ``1,2`` as the element of a list,
+    and only a single value passes as both. The reader also takes ``+Infinity`` and ``-INF``.
+    """
+    return (
+        _reads(F.concat(F.lit('{"":'), skeleton, F.lit("}")))
+        & _reads(F.concat(F.lit('{"":['), skeleton, F.lit("]}")))
+        & ~(skeleton.contains("INF") | skeleton.contains("+I"))
+    )
 
-def _whole_number(digits: str) -> int | None:
-    """A JSON integer; one of over 310 characters fits no field, not even a double."""
-    return int(digits) if len(digits) <= 310 else None
 
+def _marked(text: Column) -> Column:
+    """Valid JSON with ``MARK`` at the start of every string; keys too long for the reader are emptied."""
+    long_key = rf'(?=(?:[^"\\]|\\.){{{_LONGEST_KEY - 1}}}+)[^"\\]*+(?:\\.[^"\\]*+)*+("\s*+:)'
+    return F.when(
+        F.length(text) < _LONGEST_KEY, F.regexp_replace(text, f'(?s)"({_STRING_BODY})', f'"{MARK}$1')
+    ).otherwise(F.regexp_replace(text, f'(?s)"(?:{long_key}|({_STRING_BODY}))', f'"{MARK}$1$2'))
 
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{}]', re.DOTALL)
 
+def _string(raw: Column) -> Column:
+    """A field's text if it is a string, else NULL."""
+    return F.when(raw.startswith(MARK), F.substring(raw, 2, 2**31 - 1))
 
-def _flattened(text: str) -> str:
-    """``text`` with ``null`` for every array and object inside the outermost one, each of them checked.
 
-    This reads values nested deeper than Python's recursion limit, in one pass.
-    """
-    open_parts: list[list[str]] = [[]]
-    at = 0
-    for found in _STRING_OR_BRACKET.finditer(text):
-        if found[0] in "[{":
-            open_parts[-1].append(text[at : found.start()])
-            open_parts.append([])
-            at = found.start()
-        elif found[0] in "]}":
-            inner = "".join(open_parts.pop()) + text[at : found.end()]
-            at = found.end()
-            if not open_parts:
-                raise ValueError("a bracket closes nothing")
-            if len(open_parts) > 1:
-                json.loads(inner, parse_int=_whole_number)
-                inner = "null"
-            open_parts[-1].append(inner)
-    if len(open_parts) > 1:
-        raise ValueError("a bracket is not closed")
-    return "".join(open_parts[0]) + text[at:]
-
-
-def _value_of(text: str):
-    try:
-        return json.loads(text, parse_int=_whole_number)
-    except RecursionError:
-        return json.loads(_flattened(text), parse_int=_whole_number)
-
-
-def decode_one(data) -> dict:
-    """The decoding verdict and typed fields of one payload (``bytes`` or ``None``)."""
-    out = {"error_type": None, "payload": None, "record_type": None, "has_type": None}
-    if data is None:
-        out["error_type"] = "invalid_json"
-        return out
-    try:
-        text = bytes(data).decode("utf-8")
-    except UnicodeDecodeError:
-        out["error_type"] = "invalid_utf8"
-        return out
-    out["payload"] = text
-    try:
-        value = _value_of(text)
-    except ValueError:
-        out["error_type"] = "invalid_json"
-        return out
-    if not isinstance(value, dict):
-        out["error_type"] = "not_an_object"
-        return out
-    if "type" in value:
-        out["has_type"] = True
-        out["record_type"] = _clean_text(value["type"]) if isinstance(value["type"], str) else None
-    else:
-        out["has_type"] = False
-        out["record_type"] = "unknown"
-    for name, kind in FIELDS:
-        out[name] = _typed(value.get(name), kind)
-    amount = out["amount"]
-    out["amount_is_nan"] = amount is not None and amount != amount
-    return out
-
-
-def _decode_batch(data: pd.Series) -> pd.DataFrame:
-    """Vectorized ``decode_one`` over a batch of payloads."""
-    rows = [decode_one(v) for v in data]
-    columns = {}
-    for f in DECODED_TYPE.fields:
-        values = [r.get(f.name) for r in rows]
-        if isinstance(f.dataType, LongType):
-            columns[f.name] = pd.array(values, dtype="Int64")
-        elif isinstance(f.dataType, BooleanType):
-            columns[f.name] = pd.array(values, dtype="boolean")
-        elif isinstance(f.dataType, DoubleType):
-            # Arrow reads NaN as NULL; ``amount_is_nan`` restores NaN on the Spark side.
-            columns[f.name] = pd.array([None if v is None or v != v else v for v in values], dtype="Float64")
-        else:
-            columns[f.name] = pd.Series(values, dtype=object)
-    return pd.DataFrame(columns)
-
-
-# Marked nondeterministic only so that the optimizer never copies the call into each filter and
-# field that reads its result: every payload is decoded exactly once per query.
-decode_payloads = F.pandas_udf(_decode_batch, DECODED_TYPE).asNondeterministic()
+def _typed(raw: Column, kind: str) -> Column:
+    """A field read from marked JSON as its ``kind``; NULL if it is of another kind or does not fit."""
+    if kind == "text":
+        return _string(raw)
+    whole = raw.rlike("^-?[0-9]+$")
+    if kind == "int":
+        return F.when(whole, raw.try_cast("bigint"))
+    # The reader puts the bare words for non-finite numbers in quotes; strings carry the mark.
+    number = F.regexp_replace(raw, '"', "").try_cast("double")
+    too_large = whole & (F.abs(number) == float("inf"))
+    return F.when(raw.rlike('^[-0-9"]') & ~too_large, number)
+
+
+def _record_type(marked: Column, raw: Column) -> Column:
+    """The ``type`` if it is a string, ``unknown`` if the key is absent, else NULL."""
+    # With a first ``type`` put before all others, only an object without one of its own keeps it.
+    filled = F.regexp_replace(marked, r"^\s*\{\s*\}", '{"":0}')
+    probe = F.from_json(
+        F.regexp_replace(filled, r"^\s*\{", f'{{"{MARK}type":"absent",'),
+        f"`{MARK}type` string, _corrupt_record string", _STANDARD,
+    )
+    absent = (probe[f"{MARK}type"] == "absent") & probe["_corrupt_record"].isNull()
+    return F.when(raw.isNull(), F.when(absent, F.lit("unknown"))).otherwise(_string(raw))
 
 
 ENVELOPE = ("stream_name", "shard_id", "seq", "arrival_ts")
@@ -201,16 +120,33 @@ def spread(batch: DataFrame) -> DataFrame:
 
 
 def with_decoded(records: DataFrame, data_col: str = "data") -> DataFrame:
-    """``records`` plus a ``decoded`` struct column (the payload decoded once)."""
-    return records.withColumn("decoded", decode_payloads(F.col(data_col)))
-
-
-def typed_field(name: str, decoded: Column | None = None) -> Column:
-    """A lifted top-level field; a JSON ``NaN`` amount stays NaN."""
-    decoded = F.col("decoded") if decoded is None else decoded
-    if name == "amount":
-        return F.when(decoded["amount_is_nan"], F.lit(float("nan"))).otherwise(decoded["amount"])
-    return decoded[name]
+    """``records`` plus a ``decoded`` struct: ``error_type`` (NULL for a JSON object), ``payload`` (the
+    text, NULL unless it is UTF-8), ``record_type`` and the typed ``FIELDS``."""
+    text = F.col(data_col).cast("string")
+    payload, skeleton, marked, fields = (F.col(f"__{name}") for name in ("payload", "skeleton", "marked", "fields"))
+    schema = ", ".join(f"`{MARK}{name}` string" for name in ("type", *(name for name, _ in FIELDS)))
+    error_type = (
+        F.when(F.col(data_col).isNotNull() & payload.isNull(), "invalid_utf8")
+        .when(payload.isNull() | ~_is_one_value(skeleton), "invalid_json")
+        .when(~skeleton.rlike(r"^\s*\{"), "not_an_object")
+    )
+    decoded = F.struct(
+        error_type.alias("error_type"),
+        payload.alias("payload"),
+        _record_type(marked, fields[f"{MARK}type"]).alias("record_type"),
+        *[_typed(fields[f"{MARK}{name}"], kind).alias(name) for name, kind in FIELDS],
+    )
+    parts = (
+        records.withColumn("__payload", F.when(F.is_valid_utf8(text), text))
+        .withColumns({
+            "__skeleton": F.regexp_replace(F.regexp_replace(payload, _ESCAPE, "?"), _PLAIN_STRING, '""'),
+            "__marked": _marked(payload),
+        })
+        .withColumn("__fields", F.from_json(marked, schema, _STANDARD))
+    )
+    # The optimizer copies an expression into every filter that reads it, but never one inside a
+    # generator. So the struct passes through ``explode``, and each payload is decoded only once.
+    return parts.select(*[F.col(f"`{c}`") for c in records.columns], F.explode(F.array(decoded)).alias("decoded"))
 
 
 def outcome(decoded: Column | None = None) -> Column:

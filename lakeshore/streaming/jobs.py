@@ -31,7 +31,6 @@ from lakeshore.streaming.decode import (
     PROCESSED_AT_FORMAT,
     outcome,
     spread,
-    typed_field,
     with_decoded,
 )
 
@@ -105,27 +104,27 @@ def order_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(outcome() == "order").select(
         *[n for n, _ in ENVELOPE_FIELDS],
         F.col("decoded.payload").alias("payload"),
-        *[typed_field(n).alias(n) for n in ("order_id", "customer_id", "status", "amount", "created_at")],
+        *[F.col(f"decoded.{n}") for n in ("order_id", "customer_id", "status", "amount", "created_at")],
         "processed_at",
     )
 
 
 def customer_records(decoded: DataFrame) -> DataFrame:
     """Routed customer records carrying an integer ``customer_id``."""
-    return decoded.where((outcome() == "customer") & typed_field("customer_id").isNotNull()).select(
-        typed_field("customer_id").alias("customer_id"),
+    return decoded.where((outcome() == "customer") & F.col("decoded.customer_id").isNotNull()).select(
+        F.col("decoded.customer_id"),
         *RECORD_ORDER,
-        *[typed_field(n).alias(n) for n in ("email", "first_name", "last_name", "updated_at")],
+        *[F.col(f"decoded.{n}") for n in ("email", "first_name", "last_name", "updated_at")],
         "processed_at",
     )
 
 
 def product_records(decoded: DataFrame) -> DataFrame:
     """Routed product records carrying an integer ``product_id``."""
-    return decoded.where((outcome() == "product") & typed_field("product_id").isNotNull()).select(
-        typed_field("product_id").alias("product_id"),
+    return decoded.where((outcome() == "product") & F.col("decoded.product_id").isNotNull()).select(
+        F.col("decoded.product_id"),
         *RECORD_ORDER,
-        *[typed_field(n).alias(n) for n in ("sku", "warehouse", "quantity", "updated_at")],
+        *[F.col(f"decoded.{n}") for n in ("sku", "warehouse", "quantity", "updated_at")],
         "processed_at",
     )
 

@@ -10,6 +10,7 @@ import datetime as dt
 import gzip
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,19 +203,87 @@ def test_archive_counts_come_from_the_files(spark, scratch_dir):
         assert found == {h: n for h, n in {"10": (2, 3), "11": (1, 1)}.items() if h <= hour}
 
 
-def test_very_long_numbers_are_valid():
-    decoded = decode.decode_one(b'{"type":"order","order_id":7,"amount":' + b"9" * 5000 + b"}")
-    assert (decoded["error_type"], decoded["record_type"], decoded["order_id"], decoded["amount"]) == (None, "order", 7, None)
+def _decoded(spark, payloads):
+    rows = decode.with_decoded(_records(spark, payloads)).orderBy("seq").select("decoded.*").collect()
+    assert len(rows) == len(payloads)
+    return rows
+
+
+def _python_fields(data: bytes) -> tuple:
+    """The type and the typed fields of a payload that is a JSON object, by Python's reader."""
+    value = json.loads(data)
+    kind = value.get("type", "unknown")
+    out = [kind if isinstance(kind, str) else None]
+    for name, wanted in decode.FIELDS:
+        v = value.get(name)
+        number = isinstance(v, (int, float)) and not isinstance(v, bool)
+        if wanted == "text":
+            out.append(v if isinstance(v, str) else None)
+        elif wanted == "int":
+            out.append(v if number and isinstance(v, int) and -(2**63) <= v < 2**63 else None)
+        else:
+            out.append(str(float(v)) if number else None)
+    return tuple(out)
+
+
+def _spark_fields(row) -> tuple:
+    return (row.record_type, *[str(row[n]) if k == "number" and row[n] is not None else row[n] for n, k in decode.FIELDS])
+
+
+def test_damaged_payloads_are_judged_like_python_json(spark):
+    """Payloads made up for this test, each with a few characters inserted, removed or swapped."""
+    samples = [
+        '{"type":"order","order_id":12,"amount":-1.50e2,"status":"a\\"b: \\\\","x":[1,{"y":null}]}',
+        '{"order_id":"12","type":12,"amount":"NaN","customer_id":true,"sku":["a", "b"],"email":"true"}',
+        '{"amount":NaN,"status":null,"type":"pro\\u0064uct","quantity":3.0,"product_id":9223372036854775808}',
+        ' {"amount":-Infinity,"type":{},"ts":"~é\u2028","t\\u0079pe":"customer"} ', "[1,2]", '"a"', "{}", "-0",
+    ]
+    rng = random.Random(7)
+    payloads = [s.encode() for s in samples]
+    for _ in range(4000):
+        text = list(rng.choice(samples))
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text[at : at + rng.randint(0, 1)] = rng.choice(["", *'"\\{}[],:0.+-eINFa~ \n\x01\x0b\ufeff', "true", '"k":', "Infinity", "+INF", "-INF"])
+        payloads.append("".join(text).encode())
+    valid = 0
+    for data, row in zip(payloads, _decoded(spark, payloads)):
+        expected = _python_outcome(data)
+        if expected in decode.ERROR_TYPES:
+            assert row.error_type == expected, data
+        else:
+            valid += 1
+            assert row.error_type is None, data
+            assert _spark_fields(row) == _python_fields(data), data
+    assert 300 < valid < 3000
+
+
+def test_very_long_parts_are_valid(spark):
+    number, long = b"9" * 5000, b"k" * 60_000
+    rows = _decoded(spark, [
+        b'{"type":"order","order_id":7,"amount":' + number + b"}",
+        b'{"type":"order","order_id":7,"' + long + b'":1,"status":"' + long + b'"}',
+        b'"' + b'\\"' * 400_000,
+    ])
+    assert [(r.error_type, r.record_type, r.order_id) for r in rows] == [(None, "order", 7)] * 2 + [("invalid_json", None, None)]
+    assert rows[0].amount is None
+    assert rows[1].status == long.decode()
 
 
 @pytest.mark.parametrize("depth", [10, 10_000, 200_000])
-def test_deeply_nested_values(depth):
+def test_deeply_nested_values(spark, depth):
     nested = '[{"k \\" ]":' * depth + '"}"' + "}]" * depth
-    decoded = decode.decode_one(f'{{"type":"order","deep":{nested},"order_id":7}}'.encode())
-    assert (decoded["error_type"], decoded["record_type"], decoded["order_id"]) == (None, "order", 7)
-    assert decode.decode_one(nested.encode())["error_type"] == "not_an_object"
-    for broken in (nested[:-1], nested + "]", nested + "1", nested.replace('"}"', "}"), nested.replace('"}"', '"}'), nested.replace('"}"', "1,")):
-        assert decode.decode_one(broken.encode())["error_type"] == "invalid_json"
+    broken = (nested[:-1], nested + "]", nested + "1", nested.replace('"}"', "}"), nested.replace('"}"', '"}'), nested.replace('"}"', "1,"))
+    texts = (f'{{"type":"order","deep":{nested},"order_id":7}}', f'{{"type":{nested}}}', f'{{"status":{nested}}}', nested, *broken)
+    rows = _decoded(spark, [t.encode() for t in texts])
+    assert [(r.error_type, r.record_type) for r in rows[:4]] == [(None, "order"), (None, None), (None, "unknown"), ("not_an_object", None)]
+    assert rows[0].order_id == 7
+    assert {r.error_type for r in rows[4:]} == {"invalid_json"}
+
+
+def test_decoding_needs_no_python(spark, capsys):
+    decode.decode_json(_records(spark, [b"{}"])).explain("formatted")
+    assert "EvalPython" not in capsys.readouterr().out
 
 
 def test_stream_queries_agree_on_table(spark, data_root):
