@@ -187,7 +187,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
     of three; ``kept`` is false then, or when a rule of its stratum rejects it.
 
     A NULL text has no words. Documents with a NULL stratum form a stratum of their own. Rows that
-    repeat a document get equal results, and repeated labels count once. Without labels no rule is
+    repeat a document get equal results, and copies of a labelled text count once in each stratum. Without labels no rule is
     learnt and only the fixed limits apply. An empty table gives an empty result. Other columns of
     ``docs`` are ignored.
 
@@ -198,7 +198,11 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", risk: Risk
     measured = measures(own).withColumn("steps", shares()).withColumn("text_hash", F.xxhash64(text_of())).drop("text")
     measured = stored(measured, "text-measures")
     quality = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = measured.join(quality, "doc_id").select("stratum", (F.col("quality") == 1).alias("good"), "steps", "text_hash")
+    # Copies prove no more than one document does; where their labels differ, the worst counts.
+    labelled = (
+        measured.join(quality, "doc_id").groupBy("stratum", "text_hash")
+        .agg((F.min("quality") == 1).alias("good"), F.first("steps").alias("steps"))
+    )
     limits = stored(cutoffs(labelled, risk), "quality-cutoffs")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rejecting = F.map_keys(F.map_filter("cutoffs", lambda rule, cutoff: F.element_at("steps", rule) > cutoff))
