@@ -3,7 +3,8 @@
 The decoding rules are those of a standard JSON reader: the bare words ``NaN``, ``Infinity`` and
 ``-Infinity`` count as numbers, the last of repeated keys wins, surrounding JSON white space is
 allowed, and empty text, a byte-order mark, single quotes, truncation and trailing text are
-rejected. Values may be nested to any depth. Half of a surrogate pair in a field reads as ``?``.
+rejected. Values may be nested to any depth. Half of a surrogate pair in a field reads as ``?``. A field
+whose value is nested over 1,000 levels is NULL, or keeps the value of an earlier repeat of its key.
 
 Everything is built-in Spark. ``from_json`` alone is too lenient: it ignores text after a complete
 value and reads the number 12 and the text "12" alike. So the verdict reads a payload twice, once as
