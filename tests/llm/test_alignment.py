@@ -88,3 +88,17 @@ def test_alignment_of_a_corpus(spark, monkeypatch, texts, part_bytes):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.align_corpus(docs, os.environ["TOKENIZER_DIR"]).count() == 0
+
+
+def test_rows_grow_with_their_own_document_only(spark):
+    docs = spark.createDataFrame([(i, f"word{i} and some more") for i in range(200)], "doc_id long, text string").coalesce(1)
+    rows = alignment.align_parts(docs, os.environ["TOKENIZER_DIR"]).collect()
+    assert [r.doc_id for r in rows] == list(range(200)) and len({r.part for r in rows}) == 1
+    assert max(len(r.pair) for r in rows) < 50 and sum(len(r.a) for r in rows) == len({p for r in rows for p in zip(r.a, r.b)})
+
+
+def test_text_without_spaces_is_not_remembered():
+    both = alignment.Tokenizers(os.environ["TOKENIZER_DIR"])
+    texts = ["日本語" * 1000 + str(i) for i in range(5)]
+    alignment.encode([f"a {t}" for t in texts], both)
+    assert set(both.a) | set(both.b) == {"a"}
