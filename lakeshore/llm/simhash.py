op7_near_duplicates: build one table of links per batch of cells

Symptom: Grouping close fingerprints took a third of the task time, though nearly all cells hold two or three fingerprints that are not close.
Evidence: On 0.51 GB the stage that searches the cells ran 53 s of task time, and the query 340 CPU seconds a GB (279 of them Python). Every cell built a pandas table of its own, and went through all 16 pivots after no candidate was left.
Fix: Stop at the first pivot that leaves no candidate, and collect the links of a batch of cells in one table.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 444 -> 361 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5674 -> 2307 s, shuffle 2.04 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 213 -> 55 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 406 -> 343 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -108,6 +108,8 @@ def linked_groups(members: np.ndarray, max_distance: int, pivots: np.ndarray) ->
             at = frontier.pop()
             near = np.arange(len(rest))
             for p in range(len(pivots)):
+                if not len(near):
+                    break
                 near = near[np.abs(table[rest[near], p] - table[at, p]) <= max_distance]
             near = near[np.bitwise_count(members[rest[near]] ^ members[at]) <= max_distance]
             if len(near):
@@ -161,13 +163,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            found = []
             for bits, nodes_ in zip(batch["bits"], batch["nodes"]):
                 group = linked_groups(np.asarray(bits, dtype=np.int64).view(np.uint64), max_distance, pivots)
-                owner = np.asarray(nodes_)
-                joined = group != np.arange(len(group))
-                out.append(pd.DataFrame({"node": owner[joined], "other": owner[group[joined]]}))
-            yield pd.concat(out) if out else pd.DataFrame({"node": [], "other": []})
+                joined = np.flatnonzero(group != np.arange(len(group)))
+                # Most cells hold a few fingerprints that are not close, and link nothing.
+                if len(joined):
+                    owner = np.asarray(nodes_)
+                    found.append((owner[joined], owner[group[joined]]))
+            if found:
+                node, other = map(np.concatenate, zip(*found))
+                yield pd.DataFrame({"node": node, "other": other})
 
     links = cells(nodes, max_distance).mapInPandas(link, f"node {node_type}, other {node_type}").distinct()
     # A link is the pair of fingerprints that share it as an attribute.
