op7_near_duplicates: join the words of each shingle directly

Symptom: Fingerprinting takes most of the query's CPU time, all of it in Python.
Evidence: On 0.51 GB the fingerprint stage ran 86 s of task time, and the query 228 CPU seconds a GB (174 of them Python). For each text, positions were computed and copied into lists only to cut the shingles out of the joined words again.
Fix: Join each run of words straight into a shingle, and unpack the bits of all hashes in one piece. Fingerprints stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 444 -> 361 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 5674 -> 2307 s, shuffle 2.04 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 6.25 GB, longest task 213 -> 55 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 406 -> 343 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -22,7 +22,7 @@ Connected groups are joined across cells by distributed label propagation.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -48,17 +48,12 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode("utf-8").lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
     size = min(shingle_words, len(words))
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))[: len(words) - size + 1]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array(
-        [digest(joined[a:b], HASH_SEED) for a, b in zip(starts.tolist(), ends[size - 1 :].tolist())], dtype="<u8"
-    )
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(size))))
+    hashes = np.array(list(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))), dtype="<u8")
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(hashes), 1 << 16):
-        bits = np.unpackbits(hashes[at : at + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        bits = np.unpackbits(hashes[at : at + (1 << 16)].view(np.uint8), bitorder="little").reshape(-1, 64)
         ones += bits.sum(axis=0, dtype=np.uint32)
     set_bits = np.packbits(2 * ones > len(hashes), bitorder="little")
     return int(set_bits.view("<i8")[0])
